@@ -1,4 +1,4 @@
-"""Lookups in small lists that are known when the plan is built."""
+"""Constants that are known when the plan is built, such as a model's parameters."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_double(value: float | None) -> str:
+    """A double, to its last bit, as Spark SQL. Long formulas are far quicker to build as text."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal. It is one expression however long it is, where `lit` builds one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

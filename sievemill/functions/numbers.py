@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sievemill.functions.literals import sql_double
+from sievemill.functions.names import quoted
+
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -25,6 +28,12 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_or(name: str, fill: float | None) -> Column:
+    """The named column as a double, with `fill` in place of null, NaN and infinity."""
+    number = f"CAST({quoted(name)} AS DOUBLE)"
+    return F.expr(f"coalesce(IF(abs({number}) < double('inf'), {number}, NULL), {sql_double(fill)})")
+
+
 def zero_if_tiny(value: Column, size: float = 1e-7) -> Column:
     """Report rounding noise around zero as zero."""
     return F.when(F.abs(value) < size, 0.0).otherwise(value)

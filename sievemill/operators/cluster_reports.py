@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sievemill.frames import in_parallel, local_frame
-from sievemill.functions.literals import constant_array
+from sievemill.functions.literals import constant_map, sql_double
 from sievemill.functions.names import column
-from sievemill.operators.clustering import ClusterModel, KMeansSettings, distance_scores, fit_clusters
+from sievemill.operators.clustering import ClusterModel, KMeansSettings, fit_clusters, with_squared_distances
 from sievemill.operators.scaling import Scaling
 from sievemill.schemas import PREDICTION
 
@@ -90,30 +90,10 @@ def score_clusters(rows: DataFrame, model: ClusterModel) -> list[ClusterScore]:
         )
         .collect()
     )
-    indexes = [cluster["_nearest"] for cluster in clusters]
-    silhouettes = {}
-    if len(clusters) > 1:
-        place, length = F.col("_place"), F.col("_length")
-        variances = [cluster.variance for cluster in clusters]
-        size = constant_array([cluster.n_rows for cluster in clusters], "bigint")[place]
-        to_own = length + F.col("_scores")[place] + constant_array(variances, "double")[place]
-        to_others = ", ".join(f"IF(_place = {at}, NULL, _scores[{at}] + {v!r}D)" for at, v in enumerate(variances))
-        own, other = F.col("_own"), F.col("_other")
-        silhouettes = dict(
-            points.select(
-                "_nearest",
-                (F.array_position(constant_array(indexes, "int"), F.col("_nearest")) - 1).alias("_place"),
-                F.expr(" + ".join(f"{name} * {name}" for name in coordinates)).alias("_length"),
-                distance_scores(coordinates, [cluster.mean for cluster in clusters]).alias("_scores"),
-            )
-            .withColumns({"_own": F.try_divide(to_own * size, size - 1), "_other": length + F.expr(f"least({to_others})")})
-            .groupBy("_nearest")
-            .agg(F.avg(F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))))
-            .collect()
-        )
+    silhouettes = _mean_silhouettes(points, coordinates, clusters) if len(clusters) > 1 else {}
     return [
-        ClusterScore(model.ids[index], cluster.n_rows, cluster.within_ss, silhouettes.get(index, 0.0))
-        for index, cluster in zip(indexes, clusters)
+        ClusterScore(model.ids[index], n_rows, within_ss, silhouettes.get(index, 0.0))
+        for index, n_rows, within_ss, *_ in clusters
     ]
 
 
@@ -153,3 +133,24 @@ def compare_cluster_counts(
         ),
         "k int, within_ss double, total_ss double, silhouette double, best boolean",
     )
+
+
+def _mean_silhouettes(points: DataFrame, coordinates: Sequence[str], clusters: Sequence[Row]) -> dict[int, float]:
+    """By centre index. A point alone in its cluster has no mean distance to the others, and scores 0."""
+    to_cluster = {
+        cluster["_nearest"]: f"_distances[{at}] + {sql_double(cluster.variance)}" for at, cluster in enumerate(clusters)
+    }
+
+    def nearest_of(comparison: str) -> Column:
+        among = (f"IF(_nearest {comparison} {index}, {distance}, NULL)" for index, distance in to_cluster.items())
+        return F.expr(f"least({', '.join(among)})")
+
+    sizes = constant_map({cluster["_nearest"]: cluster.n_rows for cluster in clusters}, "int", "bigint")
+    size, own, other = sizes[F.col("_nearest")], F.col("_own"), F.col("_other")
+    return dict(
+        with_squared_distances(points, coordinates, [cluster.mean for cluster in clusters])
+        .withColumns({"_own": F.try_divide(nearest_of("=") * size, size - 1), "_other": nearest_of("<>")})
+        .groupBy("_nearest")
+        .agg(F.avg(F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))))
+        .collect()
+    )

@@ -8,8 +8,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievemill.frames import cached, local_frame
-from sievemill.functions.literals import constant_array
+from sievemill.frames import cached, evaluated_once, local_frame
+from sievemill.functions.literals import constant_array, sql_double
 from sievemill.functions.names import column, quoted
 from sievemill.operators.scaling import Scaling
 from sievemill.schemas import PREDICTION
@@ -53,28 +53,21 @@ class ClusterModel:
         return [f"_z{at}" for at in range(len(self.scaling.columns))]
 
     def with_points(self, rows: DataFrame) -> DataFrame:
-        """Add each row's coordinates in standard units."""
-        return rows.withColumns({name: scale.standardized() for name, scale in zip(self.coordinates, self.scaling.columns)})
+        """Fill the features and add each row's coordinates in standard units."""
+        scaled = (scale.standardized() for scale in self.scaling.columns)
+        return self.scaling.fill(rows).withColumns(dict(zip(self.coordinates, scaled)))
 
     def with_nearest(self, points: DataFrame) -> DataFrame:
         """Add `_nearest`, the index of the nearest centre with ties to the first, and `squared_distance` to it."""
-        offsets = " + ".join(f"pow({name} - _centre[{at}], 2)" for at, name in enumerate(self.coordinates))
-        return (
-            points.withColumn("_scores", distance_scores(self.coordinates, self.centres))
-            .withColumn("_nearest", F.expr("CAST(array_position(_scores, array_min(_scores)) - 1 AS INT)"))
-            .withColumn("_centre", constant_array(self.centres, "array<double>")[F.col("_nearest")])
-            .withColumn("squared_distance", F.expr(offsets))
-            .drop("_scores", "_centre")
-        )
-
-    def cluster_id(self) -> Column:
-        """The id of the centre that `_nearest` points to."""
-        return constant_array(self.ids, "bigint")[F.col("_nearest")]
+        measured = with_squared_distances(points, self.coordinates, self.centres)
+        nearest = F.expr("CAST(array_position(_distances, squared_distance) - 1 AS INT)")
+        return evaluated_once(measured, "_nearest", nearest).drop("_distances")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Fill the features and add `prediction` and `squared_distance`. A projection, also on streams."""
-        assigned = self.with_nearest(self.with_points(rows)).withColumn(PREDICTION, self.cluster_id())
-        return self.scaling.fill(assigned.drop("_nearest", *self.coordinates))
+        """Fill the features and add `prediction` and `squared_distance`. No shuffle; works on streams too."""
+        cluster_id = constant_array(self.ids, "bigint")[F.col("_nearest")]
+        assigned = self.with_nearest(self.with_points(rows)).withColumn(PREDICTION, cluster_id)
+        return assigned.drop("_nearest", *self.coordinates)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre: `cluster_id` and its coordinates under the features' names."""
@@ -97,17 +90,21 @@ class ClusterModel:
         return cls.from_manifest(read_manifest(spark, path))
 
 
-def distance_scores(coordinates: Sequence[str], centres: Sequence[Point]) -> Column:
-    """An array with a point's squared distance to each centre, less the point's own squared length.
+def with_squared_distances(points: DataFrame, coordinates: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+    """Add `_distances`, each point's squared distance to each centre, and the least as `squared_distance`.
 
-    Written as |c|^2 - 2 x.c, this takes half the operations of a sum of squared differences.
+    Both columns spell out the same formulas on purpose. Spark evaluates a repeated formula once, in a
+    method of its own, whereas all of them inline would make one method too long for the JIT compiler.
     """
 
-    def score(centre: Point) -> str:
-        products = (f"{name} * {-2 * value!r}D" for name, value in zip(coordinates, centre, strict=True))
-        return " + ".join([*products, f"{math.fsum(value * value for value in centre)!r}D"])
+    def to_centre(centre: Point) -> str:
+        pairs = zip(coordinates, centre, strict=True)
+        return " + ".join(f"pow({name} - {sql_double(value)}, 2D)" for name, value in pairs)
 
-    return F.expr(f"array({', '.join(map(score, centres))})")
+    distances = ", ".join(map(to_centre, centres))
+    return points.withColumns(
+        {"_distances": F.expr(f"array({distances})"), "squared_distance": F.expr(f"least({distances}, double('inf'))")}
+    )
 
 
 def fit_clusters(rows: DataFrame, scaling: Scaling, settings: KMeansSettings = KMeansSettings()) -> ClusterModel:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sievemill.frames import local_frame
-from sievemill.functions.names import column
-from sievemill.functions.numbers import finite
+from sievemill.functions.literals import sql_double
+from sievemill.functions.names import column, quoted
+from sievemill.functions.numbers import finite, finite_or
 from sievemill.operators.profile import per_column
 from sievemill.sources.folders import read_manifest, write_manifest
 
@@ -27,14 +28,13 @@ class ColumnScale:
 
     def filled(self) -> Column:
         """The column as a double, with the fill value in place of null, NaN and infinity."""
-        return F.coalesce(finite(column(self.name)), F.lit(self.fill))
+        return finite_or(self.name, self.fill)
 
     def standardized(self) -> Column:
-        """The filled column in standard deviations from its mean; 0 if it is constant or has no values."""
+        """The column, once filled, in standard deviations from its mean; 0 if it is constant or has no values."""
         if self.std == 0:
             return F.lit(0.0)
-        at_fill = (self.fill - self.mean) / self.std
-        return F.coalesce((finite(column(self.name)) - self.mean) / self.std, F.lit(at_fill))
+        return F.expr(f"({quoted(self.name)} - {sql_double(self.mean)}) * {sql_double(1 / self.std)}")
 
 
 @dataclass(frozen=True)
@@ -85,10 +85,10 @@ class Scaling:
         """
         scaled = {scale.name: scale.standardized() for scale in self.columns}
         vectors = {
-            "raw_features": array_to_vector(F.array(*(scale.filled() for scale in self.columns))),
+            "raw_features": array_to_vector(F.array(*map(column, self.names))),
             "features": array_to_vector(F.array(*scaled.values())),
         }
-        return rows.withColumns(scaled | vectors)
+        return self.fill(rows).withColumns(scaled | vectors)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its place from 1, its mean and its deviation."""
