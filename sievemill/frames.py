@@ -1,6 +1,5 @@
 """Small helpers for caching, partitioning and running DataFrame work side by side."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,7 +16,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-MIN_ROWS_PER_TASK = 25_000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -55,16 +53,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give heavy per-row work to all cores when its input comes in too few splits.
 
-    An input with a split for every other core is returned as it is, so large tables are never shuffled.
-    A known `n_rows` keeps a small input from being cut into tasks too short to pay for themselves.
+    An input with more than a split for every other core is returned as it is, so a large one is never shuffled.
     """
-    wanted = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows is not None:
-        wanted = min(wanted, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return rows.repartition(wanted) if 0 < 2 * rows.rdd.getNumPartitions() <= wanted else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

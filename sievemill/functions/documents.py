@@ -1,7 +1,10 @@
-"""Strict, typed access to JSON of unknown shape, through Spark's variant type.
+"""Strict, typed access to JSON text.
 
-`from_json` cannot tell an absent key from a null one, or 1 from "1", and the jobs that validate
-requests and messages need both distinctions.
+`parse_object` is the quick way for text of a known shape. Text of unknown shape goes through Spark's
+variant type, which is slower but tells an absent key from a null one, and 1 from "1".
+
+Spark's parsers stop after the first value and ignore the rest. So a text is always parsed as an array
+element followed by its own hash: the hash comes second only if one value fills the whole text.
 """
 
 from collections.abc import Sequence
@@ -12,18 +15,37 @@ from pyspark.sql import functions as F
 from sievemill.frames import evaluated_once
 from sievemill.functions.names import quoted
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_fault",
+}
 # Everything from the previous match up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
-def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` parsed as a variant, which is null unless one JSON value fills the whole text.
+def parse_object(text: Column, fields: str) -> Column:
+    """`text` as a struct of these DDL fields; null unless it is exactly one JSON object that fits them.
+
+    Absent keys and JSON null give null fields, and other keys are ignored.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(sealed, f"parts array<struct<{fields}, _seal: bigint>>, _fault string", _STRICT_OPTIONS)
+
+    def checked(result: Column) -> Column:
+        whole = result["_fault"].isNull() & (F.get(result["parts"], 1)["_seal"] == seal)
+        return F.when(whole, F.get(result["parts"], 0).dropFields("_seal"))
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as an array
-    element followed by its own hash: the hash comes second only if nothing else follows the value.
+    # The lambda names the parse result, so that its three uses share one parse.
+    return F.transform(F.array(parsed), checked)[0]
 
-    JSON allows a key to be repeated, but the parser only does under a session setting. This function
-    turns that setting on, and the last value of a key counts.
+
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `text` parsed as a variant, which is null unless the text is exactly one JSON value.
+
+    JSON allows a key to be repeated, but the variant parser only does under a session setting. This
+    function turns that setting on, and the last value of a key counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
@@ -58,11 +80,6 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<any_key: boolean>").isNotNull()
 
 
-def is_absent(value: Column) -> Column:
-    """True for an absent key and for JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, quoted numbers and booleans included."""
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)

@@ -1,44 +1,37 @@
 """A many-to-one join that holds up when a few keys own most of the rows."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievemill.frames import shuffle_partitions
 from sievemill.functions.literals import constant_map
 
+# Any further key holds under a hundredth of the rows, and is left to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 100
+# Parts are hashed to partitions, so each should fill only a fraction of one.
+_PARTS_PER_PARTITION = 8
 
 
-def look_up(rows: DataFrame, row_id: str, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join each dimension on the key that it is listed under. The key must be unique in the dimension.
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+    """Join a dimension on a key that is unique in it.
 
-    A key that would fill more than a shuffle partition is salted by `row_id` into as many parts as it
-    needs, and only its dimension row is repeated. Null keys match nothing and are spread freely. Neither
-    side is assumed to be small: Spark broadcasts a dimension only if it finds it so.
+    A hot key is salted by `row_id` into as many parts as its share needs, and only its dimension row is
+    repeated. Null keys match nothing and are spread freely. Neither side is assumed to be small: Spark
+    broadcasts the dimension only if it finds it so.
     """
-    hot_keys = _hot_keys(rows, list(dimensions))
-    spray = F.xxhash64(row_id)
-    for key, dimension in dimensions.items():
-        parts = constant_map(hot_keys[key], rows.schema[key].dataType.simpleString(), "bigint")
-        n_parts = F.coalesce(F.try_element_at(parts, F.col(key)), F.lit(1))
-        salted = rows.withColumn("_salt", F.when(F.col(key).isNull(), spray).otherwise(F.pmod(spray, n_parts)))
-        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        rows = salted.join(repeated, [key, "_salt"], how).drop("_salt")
-    return rows
+    parts = constant_map(_hot_keys(rows, key), rows.schema[key].dataType.simpleString(), "bigint")
+    n_parts, spray = F.coalesce(F.try_element_at(parts, F.col(key)), F.lit(1)), F.xxhash64(row_id)
+    salted = rows.withColumn("_salt", F.when(F.col(key).isNull(), spray).otherwise(F.pmod(spray, n_parts)))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
-    """For each key column, its hot values and the number of parts for each, from one pass of sketches.
+def _hot_keys(rows: DataFrame, key: str) -> dict:
+    """The number of parts for each hot key, from one pass with a frequent-items sketch.
 
     An estimate that is off only changes how evenly the join runs, never its result.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    sketches = (F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys)
-    n_rows, *frequent = rows.agg(F.count("*"), *sketches).first()
-    hot = {}
-    for key, counts in zip(keys, frequent):
-        parts = {value: 1 + 2 * count * n_partitions // n_rows for value, count in counts if value is not None}
-        hot[key] = {value: n_parts for value, n_parts in parts.items() if n_parts > 1}
-    return hot
+    all_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_rows, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))).first()
+    parts = {value: 1 + all_parts * count // n_rows for value, count in frequent if value is not None}
+    return {value: n_parts for value, n_parts in parts.items() if n_parts > 1}

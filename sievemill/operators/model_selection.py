@@ -4,10 +4,11 @@ import functools
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievemill.frames import cached, in_parallel, local_frame
+from sievemill.functions.names import column
 from sievemill.operators.classifier import Boosting, Classifier
 from sievemill.operators.split import stratified_folds
 from sievemill.schemas import LABEL
@@ -20,14 +21,9 @@ def sides_of(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def accuracy_of(predicted: str = "predicted") -> Column:
-    """The aggregate share of rows whose prediction equals their label."""
-    return F.avg((F.col(predicted) == F.col(LABEL)).cast("double"))
-
-
 def accuracy(model: Classifier, rows: DataFrame) -> float | None:
     """The share of labelled rows that the model gets right; None if there are none."""
-    return model.predict(rows).agg(accuracy_of()).first()[0]
+    return model.predict(rows).agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("double"))).first()[0]
 
 
 def cross_validate(
@@ -53,10 +49,9 @@ def tune(split: DataFrame, features: Sequence[str], schedules: Sequence[Boosting
     """The classifier that does best on the test side, ties to the earlier schedule, and a report on all."""
     train, held_out = sides_of(split)
     models = Classifier.fit_each(train, features, schedules)
-    outputs = [f"_predicted_{at}" for at in range(len(models))]
-    for model, output in zip(models, outputs):
-        held_out = model.predict(held_out, output)
-    n_held_out, *accuracies = held_out.agg(F.count("*"), *map(accuracy_of, outputs)).first()
+    with cached(held_out.select(LABEL, *map(column, features))) as rows:
+        n_held_out = rows.count()
+        accuracies = in_parallel(split.sparkSession, lambda model: accuracy(model, rows), models)
     n_train, best = train.count(), accuracies.index(max(accuracies))
     report = local_frame(
         split.sparkSession,
@@ -79,19 +74,7 @@ def loss_curve(split: DataFrame, features: Sequence[str], boosting: Boosting, ev
     spark = split.sparkSession
     train, held_out = sides_of(split)
     model = Classifier.fit(train, features, boosting)
-
-    def losses(side: DataFrame) -> list[float]:
-        with cached(model.with_vector(side).drop(*features)) as prepared:
-
-            def of_class(at: int) -> list[float]:
-                binary = prepared.withColumn("label", (F.col(LABEL) == model.labels[at]).cast("double"))
-                return model.ensembles[at].evaluateEachIteration(binary)
-
-            by_class = in_parallel(spark, of_class, range(len(model.labels)))
-        # MLlib reports the deviance, which is twice the log loss.
-        return [sum(deviances) / (2 * len(deviances)) for deviances in zip(*by_class)]
-
-    train_loss, held_out_loss = in_parallel(spark, losses, [train, held_out])
+    train_loss, held_out_loss = in_parallel(spark, model.loss_by_round, [train, held_out])
     listed = sorted({1, *range(every, boosting.rounds, every), boosting.rounds})
     best = min(listed, key=lambda n: held_out_loss[n - 1])
     return local_frame(

@@ -14,7 +14,7 @@ from sievemill.schemas import LABEL
 
 def attach_labels(log: DataFrame, samples: DataFrame) -> DataFrame:
     """Every log row with its sample's `target`, if known, and whether the prediction is `correct`."""
-    labelled = look_up(log, "prediction_id", {"sample_id": _labels(samples)})
+    labelled = look_up(log, _labels(samples), "sample_id", row_id="prediction_id")
     return labelled.withColumn("correct", F.col("predicted") == F.col(LABEL))
 
 
@@ -37,18 +37,26 @@ def with_accuracy(counts: DataFrame) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n_judged"))
 
 
-def judged_predictions(log: DataFrame, samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """The log rows with a prediction, a known `target` and a known `model_name`."""
+def judged_outcomes(log: DataFrame, samples: DataFrame, runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `count` of each `target` and `predicted` per run of a known `model_name`.
+
+    Counting comes before the join with the runs, so a huge run reaches that join as a few rows.
+    """
     answered = log.dropna(subset=["predicted", "sample_id", "run_id"])
-    return look_up(answered, "prediction_id", {"sample_id": _labels(samples), "run_id": _models(runs)}, "inner")
+    return (
+        look_up(answered, _labels(samples), "sample_id", row_id="prediction_id", how="inner")
+        .groupBy("run_id", LABEL, "predicted", *by)
+        .count()
+        .join(_models(runs), "run_id")
+    )
 
 
 def daily_hits(log: DataFrame, samples: DataFrame, runs: DataFrame) -> DataFrame:
     """`n_judged` and `n_correct` for each UTC `score_date` and model."""
     return (
-        judged_predictions(_dated(log), samples, runs)
+        judged_outcomes(_dated(log), samples, runs, by=["score_date"])
         .groupBy("score_date", "model_name")
-        .agg(F.count("*").alias("n_judged"), F.count_if(F.col("predicted") == F.col(LABEL)).alias("n_correct"))
+        .agg(F.sum("count").alias("n_judged"), _count_where(F.col("predicted") == F.col(LABEL)).alias("n_correct"))
     )
 
 
@@ -59,9 +67,9 @@ def confusion_by_model(log: DataFrame, samples: DataFrame, runs: DataFrame) -> D
         return F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("model_name", side))
 
     return (
-        judged_predictions(log, samples, runs)
+        judged_outcomes(log, samples, runs)
         .groupBy("model_name", LABEL, "predicted")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
         .withColumns({"share_of_target": share_within(LABEL), "share_of_predicted": share_within("predicted")})
     )
 
@@ -74,7 +82,7 @@ def model_agreement(log: DataFrame, runs: DataFrame) -> DataFrame:
     """
     answered = log.dropna(subset=["predicted", "sample_id", "run_id"])
     patterns = (
-        look_up(answered, "prediction_id", {"run_id": _models(runs)}, "inner")
+        look_up(answered, _models(runs), "run_id", row_id="prediction_id", how="inner")
         .groupBy("sample_id", "model_name")
         .agg(F.max_by("predicted", "prediction_id").alias("answer"))
         .groupBy("sample_id")
@@ -89,7 +97,7 @@ def model_agreement(log: DataFrame, runs: DataFrame) -> DataFrame:
         patterns.select("*", F.posexplode("answers").alias("at", "a"))
         .select("count", "a", F.explode(later).alias("b"))
         .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
-        .agg(F.sum("count").alias("n_samples"), F.sum(F.when(agree, F.col("count")).otherwise(0)).alias("n_agree"))
+        .agg(F.sum("count").alias("n_samples"), _count_where(agree).alias("n_agree"))
         .withColumn("agreement", F.col("n_agree") / F.col("n_samples"))
     )
 
@@ -137,6 +145,10 @@ def distinct_samples_by_day(log: DataFrame) -> DataFrame:
     )
 
 
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def _labels(samples: DataFrame) -> DataFrame:
     return samples.where(F.col(LABEL).isNotNull()).select("sample_id", LABEL)
 

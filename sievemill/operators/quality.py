@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sievemill.functions.names import column
@@ -13,6 +13,9 @@ from sievemill.operators.profile import estimated_profile, exact_profile, numeri
 
 log = logging.getLogger(__name__)
 
+# Thirty times the relative standard error of the distinct-count sketch.
+_CLOSE_CALL = 0.25
+
 
 @dataclass(frozen=True)
 class QualityGate:
@@ -55,13 +58,19 @@ def quality_report(
 def good_columns(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] = ()) -> list[str]:
     """The columns that pass the gate, in table order. Every verdict is logged.
 
+    Counting distinct values exactly shuffles them, so sketches screen the columns first. Only a column
+    whose verdict could hinge on the sketch's error is then counted exactly.
+
     Raises ValueError if there is no row, no numeric column or no column that passes.
     """
-    verdicts = {verdict.column_name: verdict for verdict in quality_report(rows, gate, id_columns).collect()}
+    verdicts = {one.column_name: one for one in quality_report(rows, gate, id_columns, exact=False).collect()}
+    close = [name for name, verdict in verdicts.items() if _is_close_call(verdict, gate)]
+    if close:
+        verdicts |= {one.column_name: one for one in gate.judge(exact_profile(rows, close)).collect()}
     in_order = [verdicts[name] for name in rows.columns if name in verdicts]
     for verdict in in_order:
         outcome = "kept" if verdict.kept else f"rejected ({verdict.reason})"
-        ratios = f"missing {verdict.missing_ratio:.4f}, unique {verdict.unique_ratio:.6f}"
+        ratios = f"missing {verdict.missing_ratio:.4f}, unique {verdict.unique_ratio:.2g}"
         log.info("column %s: %s, %s", verdict.column_name, ratios, outcome)
     kept = [verdict.column_name for verdict in in_order if verdict.kept]
     if not kept:
@@ -99,5 +108,10 @@ def _candidates(rows: DataFrame, id_columns: Sequence[str]) -> list[str]:
     return candidates
 
 
+def _is_close_call(estimate: Row, gate: QualityGate) -> bool:
+    needed = gate.min_unique * estimate.n_rows
+    return estimate.missing_ratio < gate.max_missing and abs(estimate.n_distinct - needed) <= _CLOSE_CALL * needed + 2
+
+
 def _share(count: str) -> Column:
     return F.col(count) / F.col("n_rows")

@@ -10,8 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievemill.frames import evaluated_once
-from sievemill.functions.documents import as_integer, as_number, elements, is_object, member, objects, with_document
+from sievemill.functions.documents import (
+    as_integer,
+    as_number,
+    elements,
+    is_object,
+    member,
+    objects,
+    parse_object,
+    with_document,
+)
 from sievemill.functions.literals import constant_map
+from sievemill.functions.names import quoted
 from sievemill.operators.classifier import Classifier
 from sievemill.schemas import FEATURE_KEYS, FEATURES
 
@@ -26,31 +36,37 @@ EXPECTED_KEY = "Type"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add `document`, the typed `records`, `n_records`, `status` and the `reason` for a rejection.
+    """Add the typed `records`, `n_records`, `status` and the `reason` for a rejection.
 
-    In a record, a feature is null unless it is a JSON number.
+    In a record, a feature is null unless it is a JSON number. Only the bodies that do not fit the usual
+    shape are parsed a second time, to find out what is wrong with them.
     """
+    record_type = ", ".join(f"{quoted(key)}: double" for key in FEATURE_KEYS)
+    usual, unusual = F.col("_usual")["features"], F.col("_unusual")
+    parsed = evaluated_once(requests, "_usual", parse_object(F.col("body"), f"features: array<struct<{record_type}>>"))
+    parsed = with_document(parsed, "_unusual", F.when(usual.isNull(), F.col("body")))
 
-    def typed(record: Column) -> Column:
-        return F.struct(*(as_number(record[key]).alias(name) for key, name in zip(FEATURE_KEYS, FEATURES)))
+    def numbers_only(record: Column) -> Column:
+        return F.struct(*(as_number(record[key]).alias(key) for key in FEATURE_KEYS))
 
     def is_complete(record: Column) -> Column:
         return F.least(*(record[name].isNotNull() for name in FEATURES))
 
-    document, n_records = F.col("document"), F.array_size("records")
-    features = member(document, "features")
+    features, n_records = member(unusual, "features"), F.array_size("records")
+    records = F.coalesce(usual, F.transform(objects(features, FEATURE_KEYS), numbers_only))
     reason = (
-        F.when(document.isNull(), "not_json")
-        .when(features.isNull(), "no_features")
-        .when((n_records > 0) & F.forall("records", is_complete), None)
-        .otherwise("bad_features")
+        F.when((n_records > 0) & F.forall("records", is_complete), None)
+        .when(usual.isNotNull() | features.isNotNull(), "bad_features")
+        .when(unusual.isNotNull(), "no_features")
+        .otherwise("not_json")
     )
     statuses = constant_map({name: status for name, (status, _) in REJECTIONS.items()}, "string", "int")
-    parsed = with_document(requests, "document", F.col("body"))
+    stored_type = ", ".join(f"{name}: double" for name in FEATURES)
     return (
-        evaluated_once(parsed, "records", F.transform(objects(features, FEATURE_KEYS), typed))
+        parsed.withColumn("records", records.cast(f"array<struct<{stored_type}>>"))
         .withColumns({"n_records": n_records, "reason": reason})
         .withColumn("status", F.coalesce(statuses[F.col("reason")], F.lit(OK)))
+        .drop("_usual", "_unusual")
     )
 
 
@@ -89,8 +105,7 @@ def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
 def case_records(cases: DataFrame) -> DataFrame:
     """One row per record of each case file: `record_no`, its features and its `expected` label, if any."""
     return (
-        parse_requests(cases)
-        .select("file_name", _expected_labels().alias("labels"), "records")
+        _parse_cases(cases)
         .select("file_name", "labels", F.posexplode("records").alias("at", "record"))
         .select("file_name", (F.col("at") + 1).alias("record_no"), "record.*", F.get("labels", "at").alias("expected"))
     )
@@ -106,7 +121,7 @@ def check_cases(cases: DataFrame, model: Classifier) -> DataFrame:
         F.when(is_object(document) & member(document, EXPECTED_KEY).isNull(), F.array().cast("array<int>"))
         .when(F.forall(labels, F.isnotnull), labels)
     )
-    parsed = parse_requests(cases).withColumn("labels", _expected_labels()).withColumn("expected", expected)
+    parsed = _parse_cases(cases).withColumn("expected", expected)
     keys = ["file_name", "status", "expected"]
     return (
         score_records(parsed, model, keys)
@@ -116,11 +131,12 @@ def check_cases(cases: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
-def _expected_labels() -> Column:
-    """The entries of a case's `[[2], [1]]` as labels; null for an entry that is not exactly one integer."""
+def _parse_cases(cases: DataFrame) -> DataFrame:
+    """Cases as requests, plus their `[[2], [1]]` as `labels`. An entry that is not exactly one integer is null."""
 
     def label(entry: Column) -> Column:
         inside = elements(entry)
         return F.when(F.array_size(inside) == 1, as_integer(F.get(inside, 0)).try_cast("int"))
 
-    return F.transform(elements(member(F.col("document"), EXPECTED_KEY)), label)
+    parsed = parse_requests(with_document(cases, "document", F.col("body")))
+    return parsed.withColumn("labels", F.transform(elements(member(F.col("document"), EXPECTED_KEY)), label))

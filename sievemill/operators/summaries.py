@@ -17,6 +17,12 @@ SAMPLES_PER_RUN = 2
 HEAD_BYTES = 100
 # 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253_402_300_799
+_MESSAGE_FIELDS = """
+    timestamp: double,
+    num_predictions: bigint,
+    metadata: struct<producer: variant>,
+    sample_predictions: array<struct<target: variant, Area: variant, Compactness: variant>>
+"""
 
 
 def first_per_run(log: DataFrame, n: int = SAMPLES_PER_RUN) -> DataFrame:
@@ -77,35 +83,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     `kind` is null for a good message, and otherwise 'undecodable', 'non_json' or 'wrong_shape'. Any part
     of a summary may be absent or null, but a part that is there must have the right type.
     """
-    text, document = F.col("payload").cast("string"), F.col("_document")
-    is_text = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    time, count, metadata, samples = (
-        documents.member(document, key) for key in ("timestamp", "num_predictions", "metadata", "sample_predictions")
-    )
-    seconds, n_predictions = documents.as_number(time), documents.as_integer(count)
-    sample_objects = documents.objects(samples, [LABEL, "Area", "Compactness"])
-    well_shaped = (
-        documents.is_object(document)
-        & (documents.is_absent(time) | seconds.between(0, MAX_EPOCH_SECONDS))
-        & (documents.is_absent(count) | n_predictions.isNotNull())
-        & (documents.is_absent(metadata) | documents.is_object(metadata))
-        & (documents.is_absent(samples) | F.forall(sample_objects, F.isnotnull))
-    )
+    text, message = F.col("payload").cast("string"), F.col("_message")
+    text = F.when(F.is_valid_utf8(text), documents.bare_nan_to_null(text))
+    samples = F.coalesce(message["sample_predictions"], F.array())
+    in_range = F.coalesce(message["timestamp"], F.lit(0.0)).between(0, MAX_EPOCH_SECONDS)
     kind = (
-        F.when(~is_text, "undecodable")
-        .when(document.isNull(), "non_json")
-        .when(well_shaped, None)
-        .otherwise("wrong_shape")
+        F.when(message.isNotNull(), F.when(~(in_range & F.forall(samples, F.isnotnull)), "wrong_shape"))
+        .when(F.col("_other_json").isNotNull(), "wrong_shape")
+        .when(text.isNotNull(), "non_json")
+        .otherwise("undecodable")
     )
-    decoded = F.struct(
+    parsed = evaluated_once(messages, "_message", documents.parse_object(text, _MESSAGE_FIELDS))
+    return documents.with_document(parsed, "_other_json", F.when(message.isNull(), text)).select(
+        *messages.columns,
         kind.alias("kind"),
-        seconds.alias("epoch_seconds"),
-        F.coalesce(n_predictions, F.lit(0)).alias("num_predictions"),
-        or_unknown(documents.as_string(documents.member(metadata, "producer"))).alias("producer"),
-        F.coalesce(sample_objects, F.array()).alias("samples"),
+        message["timestamp"].alias("epoch_seconds"),
+        F.coalesce(message["num_predictions"], F.lit(0)).alias("num_predictions"),
+        or_unknown(documents.as_string(message["metadata"]["producer"])).alias("producer"),
+        samples.alias("samples"),
     )
-    parsed = documents.with_document(messages, "_document", F.when(is_text, documents.bare_nan_to_null(text)))
-    return evaluated_once(parsed, "_decoded", decoded).select(*messages.columns, "_decoded.*")
 
 
 def good_messages(decoded: DataFrame) -> DataFrame:

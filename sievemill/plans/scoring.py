@@ -29,8 +29,9 @@ class PublishError(RuntimeError):
 def publish_summaries(
     runs: DataFrame, predictions: DataFrame, topic: Topic, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Send one JSON summary per run, and return the summaries. The prediction log is only read."""
-    summaries = summarize_runs(runs, predictions, features)
+    """Send one JSON summary per run, and return the summaries as they were sent. The log is only read."""
+    outbox = new_work_folder(runs.sparkSession, "run-summaries")
+    summaries = materialize(summarize_runs(runs, predictions, features), outbox)
     try:
         topic.publish(encode_summaries(summaries))
     except Exception as error:

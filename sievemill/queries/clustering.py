@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sievemill.functions.numbers import zero_if_tiny
 from sievemill.operators import cluster_reports
 from sievemill.operators.clustering import ClusterModel, fit_clusters, refine_clusters
+from sievemill.operators.numbering import first_by_key
 from sievemill.operators.scaling import Scaling
 from sievemill.plans.cluster import assign_export, cluster_mart, cluster_table
 from sievemill.plans.load import RESULT_TABLE
@@ -96,8 +97,9 @@ def assign_to_saved_centres(spark: SparkSession, tables: str) -> DataFrame:
 def preview_cluster_results(spark: SparkSession, tables: str) -> DataFrame:
     """The first products' clusters and filled measures, as written to a CSV folder for a quick look."""
     products, model = products_and_centres(spark, tables)
-    first = products.orderBy("product_id").limit(PREVIEW_ROWS)
-    preview, folder = model.assign(first).select(PREDICTION, "product_id", *MEASURES), new_work_folder(spark, "preview")
+    first = first_by_key(products, "product_id", PREVIEW_ROWS)
+    preview = model.assign(first).select(PREDICTION, "product_id", *MEASURES)
+    folder = new_work_folder(spark, "preview")
     write_csv(preview, folder)
     return read_csv(spark, folder, preview.schema)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.frames import spread
 from sievemill.operators import requests
 from sievemill.queries.inputs import read, stream
 from sievemill.queries.training import save_classifier
@@ -13,7 +14,7 @@ from sievemill.streaming.scoring import follow_status_counts, serve_requests
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The status that each request would get, and why it would be turned down, without running a model."""
-    return requests.validate_requests(read(spark, tables, "scoring_requests"))
+    return requests.validate_requests(spread(read(spark, tables, "scoring_requests")))
 
 
 def serve_scoring_requests(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """A Spark session for the command line. As a library, the package uses whatever session it is given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-from sievemill.sources.folders import shared_folder
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not JIT-compile a longer method, so very wide stages are better off generated in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
-def get_session(**settings: str) -> SparkSession:
-    """A session without the web page. Master, sizes and `spark.checkpoint.dir` come from Spark's own settings."""
-    builder = SparkSession.builder.appName("sievemill").config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings).getOrCreate()
-    shared_folder(spark)
-    return spark
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session. Its master, its sizes and `spark.checkpoint.dir` come from `settings` or from Spark's own."""
+    return SparkSession.builder.appName("sievemill").config(map=SETTINGS | dict(settings or {})).getOrCreate()

@@ -33,6 +33,12 @@ def read_documents(spark: SparkSession, folder: str, suffix: str = ".json") -> D
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     bodies = files.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("body"))
     # A scan skips files of no bytes, so those are recovered from the listing that planned it.
-    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in files.inputFiles())
+    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in _listing(files))
     listed = local_frame(spark, names, "file_name string")
     return listed.join(bodies, "file_name", "left").fillna({"body": ""})
+
+
+def _listing(files: DataFrame) -> list[str]:
+    """`inputFiles()` in one call to the JVM instead of two per file."""
+    java = files.sparkSession._jvm.java
+    return java.lang.String.join("\n", java.util.Arrays.asList(files._jdf.inputFiles())).splitlines()

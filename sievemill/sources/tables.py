@@ -45,6 +45,11 @@ class Table(ABC):
         """All rows, for a block of code that scans them several times."""
         return nullcontext(self.read())
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that `append_once` stored under a load id."""
+        # Prefix and length instead of `=`, which some databases cannot apply to text stored as large objects.
+        return self.read().where(F.col(LOAD_ID).startswith(load_id) & (F.length(LOAD_ID) == len(load_id)))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows and keep the table's definition."""
         self._replace(rows, None)

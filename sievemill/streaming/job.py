@@ -1,17 +1,23 @@
 """Running a stream: its checkpoint, its trigger, its sinks and its progress reports."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sievemill.frames import cached
 from sievemill.streaming.tables import BatchLog, KeyedTable
 
 Report = Callable[[], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -24,6 +30,11 @@ class StreamJob:
     folder: str
     interval: str | None = None
     report_seconds: float = 60
+    state_on_disk: bool = False
+
+    def with_growing_state(self) -> "StreamJob":
+        """This job with its state in RocksDB instead of on the heap, unless the session has chosen a store."""
+        return replace(self, state_on_disk=True)
 
     def path(self, table: str) -> str:
         """Where one of the job's tables lies."""
@@ -32,8 +43,22 @@ class StreamJob:
     def for_each_batch(
         self, rows: DataFrame, store: Callable[[DataFrame, int], None], report: Report | None = None
     ) -> None:
-        """Pass each batch's new or changed rows to `store`, which must put up with a batch being replayed."""
-        self._run(rows.writeStream.outputMode("update").foreachBatch(store), report)
+        """Pass each batch's new or changed rows to `store`, which must put up with a batch being replayed.
+
+        `report` is called every `report_seconds` while the stream runs, and once at shutdown.
+        """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+        with _default_settings(rows.sparkSession, _STATE_ON_DISK if self.state_on_disk else {}):
+            query = writer.start(checkpointLocation=self.path("_checkpoint"))
+        try:
+            while not query.awaitTermination(self.report_seconds):
+                if report:
+                    report()
+        finally:
+            query.stop()
+            if report:
+                report()
 
     def append(self, rows: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
         """Append every row of a stream to a table exactly once, and return the table."""
@@ -59,19 +84,6 @@ class StreamJob:
         self.for_each_batch(totals, current.write)
         return current.read()
 
-    def _run(self, writer: DataStreamWriter, report: Report | None) -> None:
-        """Run to the end. `report` is called every `report_seconds` meanwhile, and once at shutdown."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.path("_checkpoint")).trigger(**trigger).start()
-        try:
-            while not query.awaitTermination(self.report_seconds):
-                if report:
-                    report()
-        finally:
-            query.stop()
-            if report:
-                report()
-
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Emit each key of a stream once, in the batch that first brings it, however late its copies come.
@@ -86,3 +98,16 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the block. A stream keeps those that it starts with."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

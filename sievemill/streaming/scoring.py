@@ -24,7 +24,7 @@ def serve_requests(requests: DataFrame, model_path: str, job: StreamJob) -> Data
     keys = ["request_id", "status", "reason"]
     scored = request_ops.score_records(request_ops.parse_requests(requests), model, keys)
     answered = first_arrivals(scored, keys, request_ops.ordered_predictions())
-    return job.append(request_ops.as_replies(answered), "replies", file_format="json")
+    return job.with_growing_state().append(request_ops.as_replies(answered), "replies", file_format="json")
 
 
 def follow_status_counts(requests: DataFrame, job: StreamJob) -> DataFrame:
@@ -46,7 +46,7 @@ def follow_status_counts(requests: DataFrame, job: StreamJob) -> DataFrame:
 
     schema = counted(statuses).schema
     counts = KeyedTable(requests.sparkSession, job.path("status_counts"), schema, keys, additive=True).create()
-    job.for_each_batch(distinct, lambda batch, batch_id: counts.write(counted(batch), batch_id))
+    job.with_growing_state().for_each_batch(distinct, lambda batch, batch_id: counts.write(counted(batch), batch_id))
     return counts.read()
 
 

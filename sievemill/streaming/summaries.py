@@ -40,7 +40,7 @@ def drop_resent(messages: DataFrame, job: StreamJob) -> DataFrame:
     """Append each distinct good payload once to the table `distinct_summaries`."""
     good = summaries.good_messages(summaries.decode_messages(messages))
     identified = good.select(F.sha2("payload", 256).alias("payload_sha256"), "producer", "num_predictions")
-    return job.append(first_arrivals(identified, identified.columns), "distinct_summaries")
+    return job.with_growing_state().append(first_arrivals(identified, identified.columns), "distinct_summaries")
 
 
 def follow_hourly_volume(messages: DataFrame, job: StreamJob) -> DataFrame:

@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sievemill.operators.classifier import Classifier
+from sievemill.schemas import FEATURES
 from sievemill.session import get_session
+from tests.kernels import QUICK, labelled_kernels
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -16,13 +19,15 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Many short queries finish sooner without the optimising JIT compiler and concurrent collection.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not by whole hours, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = get_session(**settings)
+    session = get_session(settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
@@ -30,3 +35,16 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def model_path(spark, tmp_path_factory) -> str:
+    """A saved classifier that tells small, medium and large kernels apart."""
+    path = str(tmp_path_factory.mktemp("classifier"))
+    Classifier.fit(labelled_kernels(spark), FEATURES, QUICK).save(spark, path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def model(spark, model_path) -> Classifier:
+    return Classifier.load(spark, model_path)

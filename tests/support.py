@@ -1,13 +1,15 @@
 """Building test inputs and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -15,9 +17,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
-def table_rows(tables: str, name: str) -> list[dict]:
+def pandas_table(tables: str, name: str) -> pd.DataFrame:
     """A standard table, read without Spark."""
-    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+    return pd.read_parquet(f"{tables}/{name}.parquet")
 
 
 def run_sql(sql: str, tables: str) -> pa.Table:
@@ -48,6 +50,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Use other settings within a block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write files by name into a folder, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
