@@ -89,7 +89,7 @@ def profile_export(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.field_profile(read_export(spark, args.export))
 
 
-@command(EXPORT, OUTPUT)
+@command(EXPORT, argument("output", "new folder for the bad lines"))
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set an export's incomplete lines aside and tell whether they break the error budget."""
     bad = load.quarantine_bad_lines(read_export(spark, args.export), args.output)
@@ -119,6 +119,13 @@ def profile_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return quality_report(open_database(spark, args.database).table(args.table).read(), _gate(args), args.id_columns)
 
 
+@command(DATABASE, argument("table", "table to prepare"), IDS, *GATE)
+def show_mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the model-ready view that the data mart makes of a table."""
+    view = DataMart(_gate(args), args.id_columns).publish(open_database(spark, args.database).table(args.table))
+    return spark.table(view.name)
+
+
 @command(EXPORT, OUTPUT, IDS, *GATE, *KMEANS)
 def cluster_export(spark: SparkSession, args: Namespace) -> None:
     """Cluster an export, and write the assignments as CSV with the model beside them."""

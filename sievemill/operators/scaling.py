@@ -119,5 +119,5 @@ def _scale_from(stats: Row, whole_fill: bool) -> ColumnScale:
     fill = float(math.trunc(stats.mean)) if whole_fill else stats.mean
     gap_share = 1 - stats.n_values / stats.n_rows
     offset = fill - stats.mean
-    squares = stats.n_values * (stats.variance + gap_share * offset**2)
-    return ColumnScale(stats.column_name, fill, stats.mean + gap_share * offset, math.sqrt(squares / (stats.n_rows - 1)))
+    variance = (stats.variance + gap_share * offset**2) * stats.n_values / (stats.n_rows - 1)
+    return ColumnScale(stats.column_name, fill, stats.mean + gap_share * offset, math.sqrt(variance))

@@ -13,6 +13,7 @@ from sievemill.operators.ingest import ErrorBudget
 from sievemill.operators.profile import column_stats
 from sievemill.schemas import EXPORT_POSITIONS, product_schema, result_schema
 from sievemill.sources.export import Export, read_export
+from sievemill.sources.folders import materialize
 from sievemill.sources.labelled import read_labelled
 from sievemill.sources.tables import LOAD_ID, Database, Table
 
@@ -46,8 +47,8 @@ def load_tolerant(
         products.append(parsed.where("_complete").drop("_complete"))
     log.info("loaded %d lines and skipped %d", n_lines - n_bad, n_bad)
     stats = column_stats(products.read()).collect()
-    for one in stats:
-        log.info("column %s (%s): %d non-null, %d distinct", one.column_name, one.column_type, one.n_non_null, one.n_distinct)
+    for name, kind, _, n_non_null, n_distinct in stats:
+        log.info("column %s (%s): %d non-null, %d distinct", name, kind, n_non_null, n_distinct)
     return stats
 
 
@@ -73,23 +74,22 @@ def load_by_position(
 
 
 def quarantine_bad_lines(export: Export, folder: str, budget: ErrorBudget = ErrorBudget()) -> DataFrame:
-    """Overwrite a folder with the lines that `load_tolerant` would skip, byte for byte and with their reason.
+    """Write the lines that `load_tolerant` would skip to a new folder, byte for byte and with their reason.
 
     Returns them with `budget_exceeded`, which tells whether that load would fail.
     """
-    seen, spark = Observation(), export.lines.sparkSession
-    bad = ingest.bad_lines(Export(export.header, export.lines.observe(seen, F.count("*").alias("n_lines"))))
-    bad.write.mode("overwrite").parquet(folder)
-    stored = spark.read.schema(bad.schema).parquet(folder)
+    seen = Observation()
+    counted = Export(export.header, export.lines.observe(seen, F.count("*").alias("n_lines")))
+    stored = materialize(ingest.bad_lines(counted), folder)
     return stored.withColumn("budget_exceeded", F.lit(budget.exceeded(stored.count(), seen.get["n_lines"])))
 
 
 def load_labelled(spark: SparkSession, path: str, table: Table, malformed_folder: str) -> None:
-    """Append the valid rows of labelled CSV files to a table, and overwrite a folder with the malformed lines."""
+    """Append the valid rows of labelled CSV files to a table, and the malformed lines to a folder of text files."""
     files = read_labelled(spark, path)
     table.create(files.rows.schema)
     table.append(files.rows)
-    files.malformed.write.mode("overwrite").text(malformed_folder)
+    files.malformed.write.mode("append").text(malformed_folder)
 
 
 def _load_leniently(

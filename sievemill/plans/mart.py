@@ -34,11 +34,14 @@ class DataMart:
 
         Null and NaN are filled with the mean of the column's other values, and no row is dropped.
         """
-        with table.reading() as rows:
-            features = good_columns(rows, self.gate, self.id_columns)
-            doubles = (nan_to_null(column(name)).alias(name) for name in features)
-            processed = fill_nulls(rows.select(*map(column, self.id_columns), *doubles), features)
-        view = MartView(quoted(f"{table.name}_processed"), features)
+        return self.publish_rows(table.name, table.read())
+
+    def publish_rows(self, table_name: str, rows: DataFrame) -> MartView:
+        """Like `publish`, for a table that has been read already."""
+        features = good_columns(rows, self.gate, self.id_columns)
+        doubles = (nan_to_null(column(name)).alias(name) for name in features)
+        processed = fill_nulls(rows.select(*map(column, self.id_columns), *doubles), features)
+        view = MartView(quoted(f"{table_name}_processed"), features)
         processed.createOrReplaceTempView(view.name)
         return view
 

@@ -40,10 +40,10 @@ def run_training(spark: SparkSession, config: TrainingConfig) -> TrainedModel:
     The first failure stops the job. Running it again replaces the split and the model, and appends
     the predictions again.
     """
-    database = open_database(spark, config.database)
+    database, topic = open_database(spark, config.database), open_topic(config.topic)
     stored = split_files(spark, config.split)
     reload_tables(stored, database)
     train, test = (database.table(name).read() for name in SIDE_TABLES.values())
     trained = train_and_evaluate(train, test, stored.feature_names, config.model)
-    score_and_log(stored.features("test"), config.model.path, database.table(PREDICTION_TABLE), open_topic(config.topic))
+    score_and_log(stored.features("test"), config.model.path, database.table(PREDICTION_TABLE), topic)
     return trained

@@ -7,7 +7,7 @@ from sievemill.functions.numbers import zero_if_tiny
 from sievemill.functions.text import or_unknown
 from sievemill.operators import profile
 from sievemill.operators.impute import fill_nulls, impute_missing
-from sievemill.operators.quality import QualityGate, gate_sweep, quality_report
+from sievemill.operators.quality import QualityGate, gate_sweep, good_columns, quality_report
 from sievemill.operators.scaling import Scaling
 from sievemill.plans.mart import DataMart
 from sievemill.queries.inputs import PRODUCT_IDS, STANDARD_GATE, read, stream, table
@@ -64,6 +64,13 @@ def stream_missing_profile(spark: SparkSession, tables: str) -> DataFrame:
     return follow_missing_profile(stream(spark, tables, "products"), MEASURES, job)
 
 
+def column_means(spark: SparkSession, tables: str) -> DataFrame:
+    """The value that the mart fills the gaps of each kept column with."""
+    products = read(spark, tables, "products")
+    kept = good_columns(products, STANDARD_GATE, PRODUCT_IDS)
+    return profile.missing_profile(products, kept).select("column_name", "mean")
+
+
 def impute_missing_with_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and counts with null and NaN replaced by their mean, each in its own type."""
     columns = [*MEASURES, "additives_n", "scans_n"]

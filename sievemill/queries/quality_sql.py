@@ -75,6 +75,12 @@ SELECT column_name, count(*) AS n_rows, count(*) FILTER (missing) AS n_missing,
 FROM cells WHERE place <= {len(MEASURES)} GROUP BY column_name
 """
 
+COLUMN_MEANS = f"""
+WITH {_PROFILE}
+SELECT column_name, avg(value) AS mean
+FROM cells WHERE NOT missing AND column_name IN (SELECT column_name FROM profile WHERE {_KEPT}) GROUP BY column_name
+"""
+
 IMPUTE_MISSING_WITH_MEAN = f"""
 SELECT product_id,
        {each(MEASURES, "if(NOT isnan({0}), {0}, avg({0}) FILTER (NOT isnan({0})) OVER ()) AS {0}")},

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sievemill.frames import spread
 from sievemill.operators import requests
+from sievemill.operators.classifier import SHORT_SCHEDULE, Classifier
 from sievemill.queries.inputs import read, stream
 from sievemill.queries.training import save_classifier
+from sievemill.schemas import FEATURES
 from sievemill.sources.folders import new_work_folder
 from sievemill.streaming.job import StreamJob
 from sievemill.streaming.scoring import follow_status_counts, serve_requests
@@ -17,6 +19,12 @@ def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     return requests.validate_requests(spread(read(spark, tables, "scoring_requests")))
 
 
+def score_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The replies that a newly fitted classifier would have given, from one batch over all captured requests."""
+    model = Classifier.fit(read(spark, tables, "kernels"), FEATURES, SHORT_SCHEDULE)
+    return requests.answer_requests(spread(read(spark, tables, "scoring_requests")), model)
+
+
 def serve_scoring_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The stored reply to each streamed request, from a classifier fitted on the kernels."""
     job = StreamJob(new_work_folder(spark, "replies"))

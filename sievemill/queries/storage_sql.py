@@ -1,6 +1,7 @@
 """The expected results of the queries that store rows, in DuckDB SQL."""
 
 from sievemill.queries.inputs_sql import each
+from sievemill.queries.storage import STORED_TABLES
 from sievemill.schemas import MEASURES
 
 
@@ -17,6 +18,8 @@ SELECT target, (whole + extra::INT)::BIGINT AS train_rows, n - train_rows AS tes
 """
 
 
+ROW_COUNTS = each(STORED_TABLES, "SELECT '{0}' AS table_name, count(*) AS n_rows FROM {0}", " UNION ALL ")
+
 APPEND_WITH_SERIAL_IDS = """
 SELECT prediction_id, row_number() OVER (ORDER BY batch_no, prediction_id) AS id, batch_no, predicted AS result
 FROM (SELECT *, if(scored_at < TIMESTAMPTZ '2026-03-15 00:00:00+00', 1, 2) AS batch_no FROM prediction_log)

@@ -5,6 +5,7 @@ pruned. The loaders must account for all three, so they take the lines byte for
 with column expressions.
 """
 
+import csv
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievemill.functions.text import byte_text, split_fields, unquote
+from sievemill.sources.files import file_stream, header_line
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,20 @@ class Export:
 
 
 def read_export(spark: SparkSession, path: str) -> Export:
-    """Read a file, folder or pattern of export files that all begin with the same header line."""
+    """Read a file, folder or pattern of export files that all begin with the same header line.
+
+    A line that equals the header is a header wherever it stands, so files may have been joined together.
+    """
     return _under_header(spark, path, spark.read.text(path, lineSep="\n"))
 
 
 def stream_export(spark: SparkSession, folder: str) -> Export:
     """Follow a folder of export files. One must be there already, to give the header."""
-    return _under_header(spark, folder, spark.readStream.text(folder, lineSep="\n"))
+    return _under_header(spark, folder, file_stream(spark).text(folder, lineSep="\n"))
 
 
 def _under_header(spark: SparkSession, path: str, text: DataFrame) -> Export:
-    line = F.col("value").cast("binary").alias("line")
-    names = F.transform(split_fields(F.rtrim("value", F.lit("\r")), quoted=True), unquote)
-    first = spark.read.text(path, lineSep="\n").select(line, names.alias("names")).first()
-    if first is None:
-        raise ValueError(f"{path} holds no header line")
-    return Export(tuple(first.names), text.select(line).where(F.col("line") != F.lit(first.line)))
+    header = header_line(spark, path)
+    (names,) = csv.reader([header.decode(errors="replace")], delimiter="\t")
+    lines = text.select(F.col("value").cast("binary").alias("line"))
+    return Export(tuple(names), lines.where(F.col("line") != F.lit(header)))

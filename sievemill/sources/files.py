@@ -1,9 +1,10 @@
-"""CSV folders, and folders of whole-file documents."""
+"""CSV folders, header lines, whole-file documents and streams of arriving files."""
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sievemill.frames import local_frame
@@ -15,6 +16,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A backlog is worked off in batches of bounded size, and a file counts however old it is when it arrives.
+_STREAM_OPTIONS = {"maxBytesPerTrigger": 128 << 30, "maxFileAge": "36500d"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -27,18 +30,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, inferSchema=schema is None)
 
 
+def header_line(spark: SparkSession, path: str) -> bytes:
+    """The first line of one of the files under `path`, without its line feed."""
+    file_starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    first = file_starts.select(F.col("value").cast("binary")).first()
+    if first is None:
+        raise ValueError(f"{path} holds no header line")
+    return first.value
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for files as they arrive."""
+    return spark.readStream.options(**_STREAM_OPTIONS)
+
+
 def read_documents(spark: SparkSession, folder: str, suffix: str = ".json") -> DataFrame:
     """One row of `file_name` and `body` for each file of a folder whose name ends in `suffix`."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     bodies = files.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("body"))
     # A scan skips files of no bytes, so those are recovered from the listing that planned it.
-    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in _listing(files))
+    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in files.inputFiles())
     listed = local_frame(spark, names, "file_name string")
     return listed.join(bodies, "file_name", "left").fillna({"body": ""})
-
-
-def _listing(files: DataFrame) -> list[str]:
-    """`inputFiles()` in one call to the JVM instead of two per file."""
-    java = files.sparkSession._jvm.java
-    return java.lang.String.join("\n", java.util.Arrays.asList(files._jdf.inputFiles())).splitlines()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from sievemill.frames import local_frame
 from sievemill.functions.names import column
 from sievemill.sources import folders
+from sievemill.sources.files import file_stream
 
 LOAD_ID = "load_id"
 _SEGMENT = "table_segment"
@@ -107,7 +108,7 @@ class ParquetTable(Table):
         """The present rows, and those appended later, as a stream."""
         # A pattern, unlike a plain path, may also name a single file.
         parent, _, last = self.path.rpartition("/")
-        reader = self.spark.readStream.schema(self.read().schema).option("recursiveFileLookup", True)
+        reader = file_stream(self.spark).schema(self.read().schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{parent}/{{{last}}}")
 
     def append(self, rows: DataFrame) -> None:
@@ -131,8 +132,10 @@ class ParquetTable(Table):
             stored.limit(0).write.mode("overwrite").parquet(self._segment_path(segment))
 
     def _segments(self) -> list[str]:
-        names = folders.child_names(self.spark, self.path)
-        return [name.split("=", 1)[1] for name in names if name.startswith(f"{_SEGMENT}=")]
+        partitions = [name.split("=", 1) for name in folders.child_names(self.spark, self.path) if "=" in name]
+        if any(key != _SEGMENT for key, _ in partitions):
+            raise ValueError(f"{self.path} is partitioned by its own columns, so it can only be read")
+        return [segment for _, segment in partitions]
 
     def _segment_path(self, segment: str) -> str:
         return f"{self.path}/{_SEGMENT}={segment}"

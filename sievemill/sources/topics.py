@@ -11,6 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.sources.files import file_stream
+
 _OFFSET_BITS = 48
 
 
@@ -34,7 +36,7 @@ class FolderTopic:
         messages.select("payload").write.mode("append").text(self.folder)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(spark.readStream.text(self.folder, lineSep="\n"))
+        return self._as_messages(file_stream(spark).text(self.folder, lineSep="\n"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""

@@ -66,9 +66,7 @@ class StreamJob:
         self.for_each_batch(rows, log.write)
         return log.read()
 
-    def route(
-        self, rows: DataFrame, routes: dict[BatchLog, Callable[[DataFrame], DataFrame]], report: Report | None = None
-    ) -> None:
+    def route(self, rows: DataFrame, routes: Mapping[BatchLog, Callable[[DataFrame], DataFrame]]) -> None:
         """Append to several tables what each route makes of a batch, which is computed only once."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +74,7 @@ class StreamJob:
                 for log, shape in routes.items():
                     log.write(shape(batch), batch_id)
 
-        self.for_each_batch(rows, store, report)
+        self.for_each_batch(rows, store)
 
     def keep_current(self, totals: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
         """Mirror a streaming aggregate in a table, writing only the keys that change, and return the table."""

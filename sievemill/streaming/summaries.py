@@ -17,12 +17,11 @@ def consume_summaries(messages: DataFrame, job: StreamJob) -> DataFrame:
     spark, decoded = messages.sparkSession, summaries.decode_messages(messages)
     good = BatchLog(spark, job.path("summaries"), summaries.summary_records(decoded).schema)
     bad = BatchLog(spark, job.path("dead_letters"), summaries.dead_letters(decoded).schema)
-
-    def report() -> None:
+    try:
+        job.route(decoded, {good: summaries.summary_records, bad: summaries.dead_letters})
+    finally:
         n_good, n_bad = good.read().count(), bad.read().count()
         log.info("consumed %d messages, of which %d were set aside", n_good + n_bad, n_bad)
-
-    job.route(decoded, {good: summaries.summary_records, bad: summaries.dead_letters}, report)
     return good.read()
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sievemill.operators.words import word_counts
+from sievemill.sources.files import file_stream
 from sievemill.streaming.job import StreamJob
 
 
 def follow_word_counts(spark: SparkSession, folder: str, job: StreamJob) -> DataFrame:
     """Count the files of a folder that were not counted yet into the table `word_counts`, and return it."""
-    lines = spark.readStream.text(folder).withColumnRenamed("value", "line")
+    lines = file_stream(spark).text(folder).withColumnRenamed("value", "line")
     return job.with_growing_state().keep_current(word_counts(lines), "word_counts", ["word"])

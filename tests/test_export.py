@@ -35,7 +35,11 @@ def test_the_tolerant_load_skips_incomplete_lines(spark, path, database):
     expected = [("007", 1.5, None), ("007", 1.5, None), ("", math.nan, None), ("1�2", None, None)]
     assert_rows(database.table("products").read(), expected)
     assert database.table("predicts").read().columns == ["code", "saturated_fat", "salt", "prediction"]
-    assert sorted(stats) == [("code", "string", 4, 4, 3), ("salt", "double", 4, 0, 0), ("saturated_fat", "double", 4, 3, 2)]
+    assert sorted(stats) == [
+        ("code", "string", 4, 4, 3),
+        ("salt", "double", 4, 0, 0),
+        ("saturated_fat", "double", 4, 3, 2),
+    ]
 
 
 def test_a_broken_budget_loads_nothing(spark, path, database):
@@ -45,7 +49,8 @@ def test_a_broken_budget_loads_nothing(spark, path, database):
 
 
 @pytest.mark.parametrize(
-    ("n_bad", "n_lines", "exceeded"), [(1000, 1000, False), (1001, 100_100, False), (1001, 100_099, True), (0, 0, False)]
+    ("n_bad", "n_lines", "exceeded"),
+    [(1000, 1000, False), (1001, 100_100, False), (1001, 100_099, True), (0, 0, False)],
 )
 def test_the_budget_breaks_only_past_both_limits(n_bad, n_lines, exceeded):
     assert ErrorBudget().exceeded(n_bad, n_lines) is exceeded

@@ -13,7 +13,7 @@ from sievemill.queries.requests_sql import VALIDATE_REQUESTS
 from sievemill.queries.storage_sql import class_quotas
 from sievemill.schemas import EXPORT_POSITIONS, FEATURES, MEASURES
 from tests import kmeans_by_hand as by_hand
-from tests.support import assert_matches_sql, pandas_table, run_sql
+from tests.support import assert_matches_sql, assert_rows, pandas_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -36,7 +36,8 @@ def assert_close_counts(estimates, true_counts) -> None:
 
 
 @pytest.mark.parametrize(
-    ("query", "gate"), [(clustering.cluster_table_to_table, "0.3, 0.001"), (clustering.cluster_through_mart, "0.5, 0.0001")]
+    ("query", "gate"),
+    [(clustering.cluster_table_to_table, "0.3, 0.001"), (clustering.cluster_through_mart, "0.5, 0.0001")],
 )
 def test_automatic_clustering(spark, tables, products, query, gate):
     result = query(spark, tables).toPandas().set_index("product_id", verify_integrity=True).loc[products.index]
@@ -165,3 +166,4 @@ def test_every_request_is_answered_in_full_or_refused(spark, tables):
     """
     shown = replies.selectExpr("request_id", "status", "n_predictions", "error IS NULL AS accepted")
     assert_matches_sql(shown, expected, tables)
+    assert_rows(requests.score_requests(spark, tables), rows_of(replies.drop("n_predictions")))

@@ -79,7 +79,8 @@ def test_a_final_line_end_starts_no_line(spark):
     assert_maps(spark, text.lines_of, "string", expected)
 
 
-NOT_JSON = ["", " ", "{} x", "{},{}", "{}]", '{}],"b":[1', "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":', None]
+MORE_THAN_JSON = ["{} x", "{},{}", "{}]", '{}],"b":[1']
+NOT_JSON = [*MORE_THAN_JSON, None, "", " ", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":']
 
 
 def test_json_must_fill_the_whole_text(spark):

@@ -81,7 +81,8 @@ def test_the_gate_fails_clearly(spark, query, message):
 
 
 def test_imputing_keeps_types_and_truncates_toward_zero(spark):
-    rows = local_frame(spark, [(1.0, -1, 2**62), (NAN, -2, 2**62 + 2), (None, None, None)], "x double, n int, big bigint")
+    values = [(1.0, -1, 2**62), (NAN, -2, 2**62 + 2), (None, None, None)]
+    rows = local_frame(spark, values, "x double, n int, big bigint")
     filled = impute_missing(rows, rows.columns)
     assert filled.dtypes == rows.dtypes
     assert_rows(filled, [(1.0, -1, 2**62), (1.0, -2, 2**62 + 2), (1.0, -1, 2**62 + 1)])
@@ -106,7 +107,8 @@ def test_one_pass_scaling_equals_mllib_imputer_and_scaler(spark):
 
 
 def test_constant_and_missing_features_scale_to_zero(spark, tmp_path):
-    rows = spark.range(30, numPartitions=7).selectExpr("IF(id = 0, double('inf'), 0.1D) AS `a-b`", "double(NULL) AS void")
+    constant = "IF(id = 0, double('inf'), 0.1D) AS `a-b`"
+    rows = spark.range(30, numPartitions=7).selectExpr(constant, "double(NULL) AS void")
     scaling = Scaling.fit(rows, rows.columns)
     assert_rows(scaling.standardize(rows).select(rows.columns).distinct(), [(0.0, 0.0)])
     with pytest.raises(ValueError, match="in: void"):
