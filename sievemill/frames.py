@@ -1,5 +1,6 @@
 """Small helpers for caching, partitioning and running DataFrame work side by side."""
 
+import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_of(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name."""
+    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk within the block. Lost partitions are recomputed from lineage."""

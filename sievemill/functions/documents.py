@@ -29,9 +29,9 @@ def parse_object(text: Column, fields: str) -> Column:
 
     Absent keys and JSON null give null fields, and other keys are ignored.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(sealed, f"parts array<struct<{fields}, _seal: bigint>>, _fault string", _STRICT_OPTIONS)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(sealed, f"parts array<struct<{fields}, _seal: string>>, _fault string", _STRICT_OPTIONS)
 
     def checked(result: Column) -> Column:
         whole = result["_fault"].isNull() & (F.get(result["parts"], 1)["_seal"] == seal)

@@ -109,6 +109,8 @@ def with_squared_distances(points: DataFrame, coordinates: Sequence[str], centre
 
 def fit_clusters(rows: DataFrame, scaling: Scaling, settings: KMeansSettings = KMeansSettings()) -> ClusterModel:
     """Fit centres to all rows with MLlib. There are fewer than k only if there are fewer distinct points."""
+    if all(scale.fill is None for scale in scaling.columns) and rows.isEmpty():
+        raise ValueError("the table has no rows")
     features = scaling.standardize(rows).select("features")
     estimator = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, tol=settings.tolerance)
     centres = estimator.fit(features).clusterCenters()

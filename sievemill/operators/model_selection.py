@@ -1,13 +1,12 @@
 """Judging classifiers on rows that they have not seen: accuracy, cross-validation, tuning and loss curves."""
 
-import functools
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievemill.frames import cached, in_parallel, local_frame
+from sievemill.frames import cached, in_parallel, local_frame, union_of
 from sievemill.functions.names import column
 from sievemill.operators.classifier import Boosting, Classifier
 from sievemill.operators.split import stratified_folds
@@ -41,8 +40,7 @@ def cross_validate(
         log.info("fold %d: accuracy %s", fold, accuracy(model, dealt.where(inside)))
         return model.predict(dealt.where(inside))
 
-    folds = in_parallel(rows.sparkSession, held_out, range(1, n_folds + 1))
-    return functools.reduce(lambda left, right: left.unionByName(right), folds)
+    return union_of(in_parallel(rows.sparkSession, held_out, range(1, n_folds + 1)))
 
 
 def tune(split: DataFrame, features: Sequence[str], schedules: Sequence[Boosting]) -> tuple[Classifier, DataFrame]:

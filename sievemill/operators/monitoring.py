@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sievemill.functions.numbers import finite
 from sievemill.functions.times import utc_date
 from sievemill.operators.lookup import look_up
-from sievemill.operators.profile import SKETCH_BITS, per_column
+from sievemill.operators.profile import SKETCH_BITS, finite_values, per_column
 from sievemill.schemas import LABEL
 
 
@@ -104,20 +103,13 @@ def model_agreement(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def feature_drift(log: DataFrame, samples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each day's feature means, and their `shift` from the labelled samples in those samples' deviations."""
-
-    def baseline_figures(value: Column) -> dict[str, Column]:
-        value = finite(value)
-        return {"usual": F.avg(value), "deviation": F.when(F.min(value) < F.max(value), F.stddev_samp(value))}
-
-    def daily_figures(value: Column) -> dict[str, Column]:
-        value = finite(value)
-        return {"n_rows": F.count("*"), "n_values": F.count(value), "mean": F.avg(value)}
-
-    # One row per feature.
-    baseline = F.broadcast(per_column(samples.where(F.col(LABEL).isNotNull()), features, baseline_figures))
+    labelled = finite_values(samples.where(F.col(LABEL).isNotNull()), features)
+    deviation = "IF(min({0}) < max({0}), stddev_samp({0}), NULL)"
+    one_row_per_feature = per_column(labelled, features, usual="avg({0})", deviation=deviation)
+    scored = finite_values(_dated(log), features)
     return (
-        per_column(_dated(log), features, daily_figures, by=["score_date"])
-        .join(baseline, "column_name")
+        per_column(scored, features, by=["score_date"], n_rows="count(*)", n_values="count({0})", mean="avg({0})")
+        .join(F.broadcast(one_row_per_feature), "column_name")
         .select(
             "score_date",
             F.col("column_name").alias("feature"),

@@ -1,20 +1,21 @@
 """Column profiles. Each takes one scan, however many columns the table has."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, NumericType
 
-from sievemill.frames import local_frame
-from sievemill.functions.literals import constant_array
+from sievemill.frames import local_frame, union_of
+from sievemill.functions.literals import constant_array, sql_double
 from sievemill.functions.names import column, quoted
-from sievemill.functions.numbers import finite, is_missing, nan_to_null
+from sievemill.functions.numbers import finite_or, is_missing
 
 # 2^14 registers: a relative standard error of 0.8% in at most 16 kB.
 SKETCH_BITS = 14
-# Quantiles are off by at most this fraction's inverse of the number of values.
+# The rank of a quantile is off by at most one in this many values.
 QUANTILE_ACCURACY = 4000
+_MISSING = "count_if({0} IS NULL OR isnan({0}))"
 
 
 def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
@@ -26,24 +27,27 @@ def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `n_rows` of several tables, counted in one job."""
     counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items()]
-    combined, *others = counts
-    for other in others:
-        combined = combined.unionByName(other)
-    return combined
-
-
-def per_column(
-    rows: DataFrame,
-    columns: Sequence[str],
-    figures: Callable[[Column], Mapping[str, Column]],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Aggregate the same figures for many columns at once: one row per group and `column_name`."""
-    entries = (
-        F.struct(F.lit(name).alias("column_name"), *(value.alias(key) for key, value in figures(column(name)).items()))
-        for name in columns
+    return union_of(counts)
+
+
+def per_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **figures: str) -> DataFrame:
+    """Aggregate the same figures for many columns at once: one row per group and `column_name`.
+
+    Each figure is a SQL aggregate in which `{0}` stands for the column.
+    """
+    struct = f"struct({', '.join(f'{figure} AS {name}' for name, figure in figures.items())})"
+    entries = F.expr(f"array({', '.join(struct.format(quoted(name)) for name in columns)})")
+    return (
+        rows.groupBy(*by)
+        .agg(entries.alias("_entries"))
+        .select(*by, F.posexplode("_entries").alias("_at", "_entry"))
+        .select(*by, constant_array(columns, "string")[F.col("_at")].alias("column_name"), "_entry.*")
     )
-    return rows.groupBy(*by).agg(F.array(*entries).alias("_entries")).select(*by, F.inline("_entries"))
+
+
+def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the columns doubles with null in place of NaN and infinity, which aggregates then skip."""
+    return rows.withColumns({name: finite_or(name, None) for name in columns})
 
 
 def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -84,31 +88,20 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `exact_profile`, but `n_distinct` comes from a sketch, so only sketches are shuffled."""
-
-    def figures(value: Column) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS)
-        return {
-            "n_rows": F.count("*"),
-            "n_missing": F.count_if(is_missing(value)),
-            "n_distinct": F.hll_sketch_estimate(sketch),
-        }
-
-    return per_column(rows, columns, figures)
+    sketch = f"hll_sketch_agg(xxhash64({{0}}), {SKETCH_BITS})"
+    return per_column(rows, columns, n_rows="count(*)", n_missing=_MISSING, n_distinct=f"hll_sketch_estimate({sketch})")
 
 
 def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: `n_rows`, `n_missing`, their ratio and the `mean` of the rest. Works on streams too."""
-
-    def figures(value: Column) -> dict[str, Column]:
-        n_rows, n_missing = F.count("*"), F.count_if(is_missing(value))
-        return {
-            "n_rows": n_rows,
-            "n_missing": n_missing,
-            "missing_ratio": F.try_divide(n_missing, n_rows),
-            "mean": F.avg(nan_to_null(value)),
-        }
-
-    return per_column(rows, columns, figures)
+    return per_column(
+        rows,
+        columns,
+        n_rows="count(*)",
+        n_missing=_MISSING,
+        missing_ratio=f"try_divide({_MISSING}, count(*))",
+        mean="avg(nanvl(double({0}), NULL))",
+    )
 
 
 def column_stats(rows: DataFrame) -> DataFrame:
@@ -125,18 +118,12 @@ def column_stats(rows: DataFrame) -> DataFrame:
 
 def quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Estimated percentiles of each column's finite values. Every estimate is a value that occurs."""
-    fractions = [percentile / 100 for percentile in percentiles]
-
-    def figures(value: Column) -> dict[str, Column]:
-        return {
-            "n_values": F.count(finite(value)),
-            "values": F.percentile_approx(finite(value), fractions, QUANTILE_ACCURACY),
-        }
-
+    fractions = ", ".join(sql_double(percentile / 100) for percentile in percentiles)
+    estimates = f"percentile_approx({{0}}, array({fractions}), {QUANTILE_ACCURACY})"
     return (
-        per_column(rows, columns, figures)
+        per_column(finite_values(rows, columns), columns, n_values="count({0})", estimates=estimates)
         .select("*", F.posexplode(constant_array(percentiles, "int")).alias("at", "percentile"))
-        .select("column_name", "percentile", "n_values", F.get("values", "at").alias("value"))
+        .select("column_name", "percentile", "n_values", F.get("estimates", "at").alias("value"))
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import IntegralType
 from sievemill.frames import local_frame
 from sievemill.functions.literals import sql_double
 from sievemill.functions.names import column, quoted
-from sievemill.functions.numbers import finite, finite_or
-from sievemill.operators.profile import per_column
+from sievemill.functions.numbers import finite_or
+from sievemill.operators.profile import finite_values, per_column
 from sievemill.sources.folders import read_manifest, write_manifest
 
 
@@ -46,20 +46,18 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str], truncate_integers: bool = False) -> "Scaling":
         """Fit on the finite values. With `truncate_integers`, integer columns are filled with whole numbers."""
-
-        def moments(value: Column) -> dict[str, Column]:
-            value = finite(value)
-            return {
-                "n_rows": F.count("*"),
-                "n_values": F.count(value),
-                "mean": F.avg(value),
-                "variance": F.var_pop(value),
-                "lowest": F.min(value),
-                "highest": F.max(value),
-            }
-
+        moments = per_column(
+            finite_values(rows, names),
+            names,
+            n_rows="count(*)",
+            n_values="count({0})",
+            mean="avg({0})",
+            variance="var_pop({0})",
+            lowest="min({0})",
+            highest="max({0})",
+        )
         whole = {field.name for field in rows.schema if truncate_integers and isinstance(field.dataType, IntegralType)}
-        found = {stats.column_name: stats for stats in per_column(rows, names, moments).collect()}
+        found = {stats.column_name: stats for stats in moments.collect()}
         return cls(tuple(_scale_from(found[name], name in whole) for name in names))
 
     @property

@@ -40,13 +40,19 @@ def publish_summaries(
 
 
 def score_and_log(rows: DataFrame, model_path: str, table: Table, topic: Topic, producer: str | None = None) -> None:
+    """Load a saved classifier and `log_predictions` with it."""
+    log_predictions(rows, Classifier.load(rows.sparkSession, model_path), table, topic, producer)
+
+
+def log_predictions(
+    rows: DataFrame, model: Classifier, table: Table, topic: Topic, producer: str | None = None
+) -> None:
     """Score rows keyed by `sample_id`, append them to the prediction table, and then announce the run.
 
     Every call appends again, under new serial ids. The summary is built from the stored rows, so it
     never announces a prediction that was not stored. `producer` defaults to this machine's name.
     """
     spark = rows.sparkSession
-    model = Classifier.load(spark, model_path)
     table.create(prediction_schema(model.features))
     scored = model.predict(rows.select("sample_id", *model.features), "result")
     first_id = append_numbered(table, scored, order_by="sample_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sievemill.operators.classifier import Classifier
 from sievemill.operators.model_selection import accuracy
 from sievemill.plans.config import ModelConfig, TrainingConfig
-from sievemill.plans.scoring import score_and_log
+from sievemill.plans.scoring import log_predictions
 from sievemill.plans.splits import PREDICTION_TABLE, SIDE_TABLES, reload_tables, split_files
 from sievemill.sources.locations import open_database, open_topic
 
@@ -45,5 +45,5 @@ def run_training(spark: SparkSession, config: TrainingConfig) -> TrainedModel:
     reload_tables(stored, database)
     train, test = (database.table(name).read() for name in SIDE_TABLES.values())
     trained = train_and_evaluate(train, test, stored.feature_names, config.model)
-    score_and_log(stored.features("test"), config.model.path, database.table(PREDICTION_TABLE), topic)
+    log_predictions(stored.features("test"), trained.classifier, database.table(PREDICTION_TABLE), topic)
     return trained

@@ -107,9 +107,9 @@ class ParquetTable(Table):
     def read_stream(self) -> DataFrame:
         """The present rows, and those appended later, as a stream."""
         # A pattern, unlike a plain path, may also name a single file.
-        parent, _, last = self.path.rpartition("/")
+        parent, slash, last = self.path.rstrip("/").rpartition("/")
         reader = file_stream(self.spark).schema(self.read().schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{parent}/{{{last}}}")
+        return reader.parquet(f"{parent}{slash}{{{last}}}")
 
     def append(self, rows: DataFrame) -> None:
         folder = self._segment_path(_MAIN_SEGMENT) if self._segments() else self.path

@@ -1,5 +1,6 @@
 """The ready-made queries that fit a model or estimate, against brute force and held-out accuracy."""
 
+import json
 import math
 from collections import Counter
 
@@ -11,7 +12,7 @@ from sievemill.queries import clustering, monitoring, quality, requests, trainin
 from sievemill.queries.quality_sql import COLUMN_QUALITY_REPORT, QUALITY_GATE_SWEEP
 from sievemill.queries.requests_sql import VALIDATE_REQUESTS
 from sievemill.queries.storage_sql import class_quotas
-from sievemill.schemas import EXPORT_POSITIONS, FEATURES, MEASURES
+from sievemill.schemas import EXPORT_POSITIONS, FEATURE_KEYS, FEATURES, MEASURES
 from tests import kmeans_by_hand as by_hand
 from tests.support import assert_matches_sql, assert_rows, pandas_table, rows_of, run_sql
 
@@ -167,3 +168,11 @@ def test_every_request_is_answered_in_full_or_refused(spark, tables):
     shown = replies.selectExpr("request_id", "status", "n_predictions", "error IS NULL AS accepted")
     assert_matches_sql(shown, expected, tables)
     assert_rows(requests.score_requests(spark, tables), rows_of(replies.drop("n_predictions")))
+
+    kernels = pandas_table(tables, "kernels").set_index("target")[list(FEATURES)]
+    class_means = kernels.groupby("target").mean() / kernels.std()
+    bodies = pandas_table(tables, "scoring_requests").drop_duplicates()
+    answered = replies.where("status = 200").toPandas().merge(bodies)
+    records = [[one[key] for key in FEATURE_KEYS] for body in answered.body for one in json.loads(body)["features"]]
+    nearest = by_hand.squared_distances(records / kernels.std().to_numpy(), class_means).argmin(axis=1)
+    assert (class_means.index[nearest] == np.concatenate(answered.predictions)).mean() >= 0.8

@@ -91,7 +91,7 @@ def test_json_must_fill_the_whole_text(spark):
 
 
 def test_an_object_must_fit_its_fields(spark):
-    fitting = {'{"a":1,"b":[]}': {"a": 1.0}, '{"A":1}': {"a": None}, '{"a":null}': {"a": None}}
+    fitting = {'{"a":1,"_seal":[]}': {"a": 1.0}, '{"A":1}': {"a": None}, '{"a":null}': {"a": None}}
     unfit = dict.fromkeys(['{"a":"1"}', '{"a":""}', '{"a":"NaN"}', '{"a":true}', '[{"a":1}]', "null", "1", *NOT_JSON])
 
     def parsed(value):
