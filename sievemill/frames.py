@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# Keeps work for a cluster that is still growing when the plan is built.
+MIN_FOLDED_TASKS = 2000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -68,6 +70,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
+def folded(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits of a huge table, without a shuffle. Smaller tables are unaffected.
+
+    Every task of an aggregate emits its own sketch or histogram, and one task merges them. Folding makes
+    that merge grow with the cluster instead of with the table.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(MIN_FOLDED_TASKS, 2 * n_cores))
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent items together, under the caller's job group and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

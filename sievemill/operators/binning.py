@@ -14,9 +14,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievemill.frames import folded
 from sievemill.functions.literals import constant_array
 from sievemill.functions.names import column
-from sievemill.functions.numbers import finite, finite_or
+from sievemill.functions.numbers import finite_or
+from sievemill.operators.profile import finite_values
 
 N_BINS = 32
 VECTOR = "_bins"
@@ -43,7 +45,8 @@ class Binning:
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Binning":
         """Fit on the finite values, in one pass."""
         fractions = constant_array([at / N_BINS for at in range(1, N_BINS)], "double")
-        found = rows.agg(*(F.percentile_approx(finite(column(name)), fractions, _QUANTILE_ACCURACY) for name in names))
+        values = folded(finite_values(rows, names))
+        found = values.agg(*(F.percentile_approx(column(name), fractions, _QUANTILE_ACCURACY) for name in names))
         edges = (quantiles or [0.0] for quantiles in found.first())
         return cls(tuple(FeatureBins(name, at[len(at) // 2], sorted(set(at))) for name, at in zip(names, edges)))
 

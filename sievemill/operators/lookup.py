@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievemill.frames import shuffle_partitions
+from sievemill.frames import folded, shuffle_partitions
 from sievemill.functions.literals import constant_map
 
 # Any further key holds under a hundredth of the rows, and is left to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 100
+_TRACKED_KEYS = 3000
 # Parts are hashed to partitions, so each should fill only a fraction of one.
 _PARTS_PER_PARTITION = 8
 
@@ -32,6 +33,7 @@ def _hot_keys(rows: DataFrame, key: str) -> dict:
     An estimate that is off only changes how evenly the join runs, never its result.
     """
     all_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_rows, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))).first()
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
+    n_rows, frequent = folded(rows).agg(F.count("*"), sketch).first()
     parts = {value: 1 + all_parts * count // n_rows for value, count in frequent if value is not None}
     return {value: n_parts for value, n_parts in parts.items() if n_parts > 1}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sievemill.frames import folded
 from sievemill.functions.times import utc_date
 from sievemill.operators.lookup import look_up
 from sievemill.operators.profile import SKETCH_BITS, finite_values, per_column
@@ -125,7 +126,7 @@ def distinct_samples_by_day(log: DataFrame) -> DataFrame:
     """Estimated distinct samples scored on each day and up to it. The window merges one sketch per day."""
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("score_date"))
     return (
-        _dated(log.where(F.col("sample_id").isNotNull()))
+        folded(_dated(log.where(F.col("sample_id").isNotNull())))
         .groupBy("score_date")
         .agg(F.count("*").alias("n_predictions"), F.hll_sketch_agg("sample_id", SKETCH_BITS).alias("sketch"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, NumericType
 
-from sievemill.frames import local_frame, union_of
+from sievemill.frames import folded, local_frame, union_of
 from sievemill.functions.literals import constant_array, sql_double
 from sievemill.functions.names import column, quoted
 from sievemill.functions.numbers import finite_or, is_missing
@@ -88,8 +88,8 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `exact_profile`, but `n_distinct` comes from a sketch, so only sketches are shuffled."""
-    sketch = f"hll_sketch_agg(xxhash64({{0}}), {SKETCH_BITS})"
-    return per_column(rows, columns, n_rows="count(*)", n_missing=_MISSING, n_distinct=f"hll_sketch_estimate({sketch})")
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({{0}}), {SKETCH_BITS}))"
+    return per_column(folded(rows), columns, n_rows="count(*)", n_missing=_MISSING, n_distinct=estimate)
 
 
 def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,7 +121,7 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int
     fractions = ", ".join(sql_double(percentile / 100) for percentile in percentiles)
     estimates = f"percentile_approx({{0}}, array({fractions}), {QUANTILE_ACCURACY})"
     return (
-        per_column(finite_values(rows, columns), columns, n_values="count({0})", estimates=estimates)
+        per_column(folded(finite_values(rows, columns)), columns, n_values="count({0})", estimates=estimates)
         .select("*", F.posexplode(constant_array(percentiles, "int")).alias("at", "percentile"))
         .select("column_name", "percentile", "n_values", F.get("estimates", "at").alias("value"))
     )

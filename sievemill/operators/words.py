@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sievemill.frames import folded
 from sievemill.functions.text import lines_of, tokens
 
 # A frequent-items sketch that tracks m items miscounts by at most this many m-ths of all tokens.
@@ -45,7 +46,7 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     tracked = math.ceil(_SKETCH_ERROR / (min_share / 4))
     sketch = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
     return (
-        words_of(lines)
+        folded(words_of(lines))
         .agg(sketch.alias("frequent"), F.count("*").alias("total_tokens"))
         .select(F.inline("frequent").alias("word", "approx_count"), "total_tokens")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("total_tokens"))
