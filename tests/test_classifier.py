@@ -18,7 +18,7 @@ from sievemill.schemas import FEATURES
 from sievemill.sources.tables import ParquetDatabase
 from sievemill.sources.topics import FolderTopic
 from tests.kernels import LARGE, MEDIUM, QUICK, SMALL, labelled_kernels, record
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_cells_are_few_and_account_for_every_row(spark):
@@ -37,6 +37,7 @@ def test_probabilities_sum_to_one_and_choose_the_prediction(spark, model):
     scored = model.predict_probabilities(labelled_kernels(spark))
     assert_rows(scored.groupBy("sample_id").agg(F.sum("probability")), [(at, 1.0) for at in range(90)])
     assert_rows(scored.where("chosen").select(F.col("label") == F.col("target")), [(True,)] * 90)
+    assert plan_of(scored.where("chosen")).count("bucketizer_0(") == 1
 
 
 def test_a_saved_model_is_replaced_whole_or_refused(spark, model, model_path, tmp_path):

@@ -66,8 +66,10 @@ def test_the_consumer_records_every_message_once(across_a_crash, spark, job, cap
     assert caplog.messages[-1] == "consumed 5 messages, of which 1 were set aside"
 
 
-def test_a_resent_summary_is_remembered_across_restarts(across_a_crash):
+def test_a_resent_summary_is_remembered_on_disk_across_restarts(across_a_crash, spark, job):
     assert_rows(across_a_crash(summaries.drop_resent, *MESSAGES).select("num_predictions"), [(1,), (2,), (5,)])
+    assert "RocksDBStateStoreProvider" in Path(job.path("_checkpoint/offsets/1")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_message_decades_late_corrects_its_hour(across_a_crash):
