@@ -3,6 +3,9 @@
 import argparse
 import importlib
 import logging
+import signal
+import threading
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -274,7 +277,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sievemill").setLevel(logging.INFO)
-    outcome = args.handler(get_session(), args)
+    spark = get_session()
+    if getattr(args, "interval", None):
+        _stop_streams_on_signal(spark)
+    outcome = args.handler(spark, args)
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS, truncate=False)
         return 0
@@ -291,3 +297,17 @@ def _kmeans(args: Namespace) -> KMeansSettings:
 
 def _stream_job(args: Namespace) -> StreamJob:
     return StreamJob(args.folder, args.interval)
+
+
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C and a termination request end a running stream in good order, with its final report."""
+
+    def stop_streams() -> None:
+        while not spark.streams.active:
+            time.sleep(0.5)
+        for stream in spark.streams.active:
+            stream.stop()
+
+    for number in (signal.SIGINT, signal.SIGTERM):
+        # In another thread, because the signal interrupts a call that is using this thread's link to the JVM.
+        signal.signal(number, lambda *_: threading.Thread(target=stop_streams, daemon=True).start())
