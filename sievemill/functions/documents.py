@@ -1,20 +1,16 @@
 """Strict, typed access to JSON text.
 
-`parse_object` is the quick way for text of a known shape. Text of unknown shape goes through Spark's
-variant type, which is slower but tells an absent key from a null one, and 1 from "1".
+Spark's parser stops after the first value and ignores the rest. So a text is parsed as an array element
+followed by its own hash: the hash comes second only if one value fills the whole text.
 
-Spark's parsers stop after the first value and ignore the rest. So a text is always parsed as an array
-element followed by its own hash: the hash comes second only if one value fills the whole text.
+A part whose type is not known is parsed as a variant, which tells 1 from "1" and from 1.0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sievemill.frames import evaluated_once
-from sievemill.functions.names import quoted
-
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,34 +20,24 @@ _STRICT_OPTIONS = {
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
+def is_json(text: Column) -> Column:
+    """True if the text is exactly one JSON value."""
+    return _parse_sealed(text, "string", _seal(text), lambda last: last).isNotNull()
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of these DDL fields; null unless it is exactly one JSON object that fits them.
 
-    Absent keys and JSON null give null fields, and other keys are ignored.
+    Absent keys and JSON null give null fields, other keys are ignored, and a repeated key has its last value.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    parsed = F.from_json(sealed, f"parts array<struct<{fields}, _seal: string>>, _fault string", _STRICT_OPTIONS)
-
-    def checked(result: Column) -> Column:
-        whole = result["_fault"].isNull() & (F.get(result["parts"], 1)["_seal"] == seal)
-        return F.when(whole, F.get(result["parts"], 0).dropFields("_seal"))
-
-    # The lambda names the parse result, so that its three uses share one parse.
-    return F.transform(F.array(parsed), checked)[0]
-
+    seal = F.concat(F.lit('{"_seal":'), _seal(text), F.lit("}"))
+    parts = _parse_sealed(text, f"struct<{fields}, _seal: string>", seal, lambda last: last["_seal"])
+    return F.transform(parts, lambda part: part.dropFields("_seal"))[0]
 
-def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` parsed as a variant, which is null unless the text is exactly one JSON value.
 
-    JSON allows a key to be repeated, but the variant parser only does under a session setting. This
-    function turns that setting on, and the last value of a key counts.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluated_once(rows, name, sealed).withColumn(name, whole)
+def has_key(text: Column, key: str) -> Column:
+    """Whether a JSON object has the key, even with a null value; null if the text is no JSON object."""
+    return F.when(is_json(text), F.array_contains(F.json_object_keys(text), key))
 
 
 def bare_nan_to_null(text: Column) -> Column:
@@ -69,17 +55,6 @@ def elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def objects(value: Column, keys: Sequence[str]) -> Column:
-    """A JSON array as structs of the variants under `keys`. Elements that are no objects are null."""
-    fields = ", ".join(f"{quoted(key)}: variant" for key in keys)
-    return value.try_cast(f"array<struct<{fields}>>")
-
-
-def is_object(value: Column) -> Column:
-    """True for a JSON object. No other value casts to a struct, whatever the struct's fields."""
-    return value.try_cast("struct<any_key: boolean>").isNotNull()
-
-
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, quoted numbers and booleans included."""
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
@@ -94,3 +69,20 @@ def as_integer(value: Column) -> Column:
 def as_string(value: Column) -> Column:
     """A JSON string; null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse_sealed(text: Column, kind: str, seal: Column, read_seal: Callable[[Column], Column]) -> Column:
+    """The text and the JSON of its seal as an array of this type; null if anything is amiss."""
+    sealed = F.concat(F.lit('{"parts":['), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(sealed, f"parts array<{kind}>, _fault string", _STRICT_OPTIONS)
+
+    def checked(result: Column) -> Column:
+        parts = result["parts"]
+        return F.when(result["_fault"].isNull() & (read_seal(F.get(parts, 1)) == _seal(text)), parts)
+
+    # The lambda names the parse result, so that its three uses share one parse.
+    return F.transform(F.array(parsed), checked)[0]

@@ -1,4 +1,4 @@
-"""Judging classifiers on rows that they have not seen: accuracy, cross-validation, tuning and loss curves."""
+"""Evaluating classifiers on rows that they have not seen: accuracy, cross-validation, tuning and loss curves."""
 
 import logging
 from collections.abc import Sequence

@@ -35,7 +35,7 @@ class QualityGate:
             F.when(_share("n_distinct") < self.min_unique, "unique"),
         )
 
-    def judge(self, profile: DataFrame) -> DataFrame:
+    def with_verdicts(self, profile: DataFrame) -> DataFrame:
         """Add `missing_ratio`, `unique_ratio`, `kept` and `reason` to a column profile."""
         return profile.withColumns(
             {
@@ -52,7 +52,7 @@ def quality_report(
 ) -> DataFrame:
     """The counts, ratios and verdict of every numeric column except the ids."""
     profile = exact_profile if exact else estimated_profile
-    return gate.judge(profile(rows, _candidates(rows, id_columns)).drop("n_null"))
+    return gate.with_verdicts(profile(rows, _candidates(rows, id_columns)).drop("n_null"))
 
 
 def good_columns(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] = ()) -> list[str]:
@@ -66,7 +66,7 @@ def good_columns(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] =
     verdicts = {one.column_name: one for one in quality_report(rows, gate, id_columns, exact=False).collect()}
     close = [name for name, verdict in verdicts.items() if _is_close_call(verdict, gate)]
     if close:
-        verdicts |= {one.column_name: one for one in gate.judge(exact_profile(rows, close)).collect()}
+        verdicts |= {one.column_name: one for one in gate.with_verdicts(exact_profile(rows, close)).collect()}
     in_order = [verdicts[name] for name in rows.columns if name in verdicts]
     for verdict in in_order:
         outcome = "kept" if verdict.kept else f"rejected ({verdict.reason})"

@@ -10,16 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievemill.frames import evaluated_once
-from sievemill.functions.documents import (
-    as_integer,
-    as_number,
-    elements,
-    is_object,
-    member,
-    objects,
-    parse_object,
-    with_document,
-)
+from sievemill.functions.documents import as_integer, as_number, elements, has_key, is_json, member, parse_object
 from sievemill.functions.literals import constant_map
 from sievemill.functions.names import quoted
 from sievemill.operators.classifier import Classifier
@@ -36,37 +27,27 @@ EXPECTED_KEY = "Type"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add the typed `records`, `n_records`, `status` and the `reason` for a rejection.
+    """Add `status`, the `reason` for a rejection, `n_records`, and the `records` if all their types fit.
 
-    In a record, a feature is null unless it is a JSON number. Only the bodies that do not fit the usual
-    shape are parsed a second time, to find out what is wrong with them.
+    Only rejected bodies are parsed more than once, to find out what is wrong with them.
     """
-    record_type = ", ".join(f"{quoted(key)}: double" for key in FEATURE_KEYS)
-    usual, unusual = F.col("_usual")["features"], F.col("_unusual")
-    parsed = evaluated_once(requests, "_usual", parse_object(F.col("body"), f"features: array<struct<{record_type}>>"))
-    parsed = with_document(parsed, "_unusual", F.when(usual.isNull(), F.col("body")))
-
-    def numbers_only(record: Column) -> Column:
-        return F.struct(*(as_number(record[key]).alias(key) for key in FEATURE_KEYS))
 
     def is_complete(record: Column) -> Column:
         return F.least(*(record[name].isNotNull() for name in FEATURES))
 
-    features, n_records = member(unusual, "features"), F.array_size("records")
-    records = F.coalesce(usual, F.transform(objects(features, FEATURE_KEYS), numbers_only))
+    body, n_typed = F.col("body"), F.array_size("records")
+    records = parse_object(body, f"features: {_records_type(FEATURE_KEYS)}")["features"]
+    n_records = F.coalesce(n_typed, F.array_size(parse_object(body, "features: array<string>")["features"]))
     reason = (
-        F.when((n_records > 0) & F.forall("records", is_complete), None)
-        .when(usual.isNotNull() | features.isNotNull(), "bad_features")
-        .when(unusual.isNotNull(), "no_features")
+        F.when((n_typed > 0) & F.forall("records", is_complete), None)
+        .when(has_key(body, "features"), "bad_features")
+        .when(is_json(body), "no_features")
         .otherwise("not_json")
     )
     statuses = constant_map({name: status for name, (status, _) in REJECTIONS.items()}, "string", "int")
-    stored_type = ", ".join(f"{name}: double" for name in FEATURES)
-    return (
-        parsed.withColumn("records", records.cast(f"array<struct<{stored_type}>>"))
-        .withColumns({"n_records": n_records, "reason": reason})
-        .withColumn("status", F.coalesce(statuses[F.col("reason")], F.lit(OK)))
-        .drop("_usual", "_unusual")
+    parsed = evaluated_once(requests, "records", records.cast(_records_type(FEATURES)))
+    return evaluated_once(parsed, "reason", reason).withColumns(
+        {"n_records": n_records, "status": F.coalesce(statuses[F.col("reason")], F.lit(OK))}
     )
 
 
@@ -103,10 +84,20 @@ def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
 
 
 def case_records(cases: DataFrame) -> DataFrame:
-    """One row per record of each case file: `record_no`, its features and its `expected` label, if any."""
+    """One row per record of each case file: `record_no`, its features and its `expected` label, if any.
+
+    A feature that is no JSON number is null, and leaves the others as they are.
+    """
+
+    def numbers_only(record: Column) -> Column:
+        return F.struct(*(as_number(member(record, key)).alias(name) for key, name in zip(FEATURE_KEYS, FEATURES)))
+
+    untyped = parse_object(F.col("body"), "features: array<variant>")["features"]
+    records = F.coalesce("records", F.transform(untyped, numbers_only))
     return (
-        _parse_cases(cases)
-        .select("file_name", "labels", F.posexplode("records").alias("at", "record"))
+        parse_requests(cases)
+        .withColumn("labels", _expected_labels())
+        .select("file_name", "labels", F.posexplode(records).alias("at", "record"))
         .select("file_name", (F.col("at") + 1).alias("record_no"), "record.*", F.get("labels", "at").alias("expected"))
     )
 
@@ -116,12 +107,9 @@ def check_cases(cases: DataFrame, model: Classifier) -> DataFrame:
 
     A case without expected labels expects none. If they are unreadable, `expected` is null.
     """
-    document, labels = F.col("document"), F.col("labels")
-    expected = (
-        F.when(is_object(document) & member(document, EXPECTED_KEY).isNull(), F.array().cast("array<int>"))
-        .when(F.forall(labels, F.isnotnull), labels)
-    )
-    parsed = _parse_cases(cases).withColumn("expected", expected)
+    labels, none_expected = F.col("labels"), F.array().cast("array<int>")
+    expected = F.when(F.forall(labels, F.isnotnull), labels).when(~has_key(F.col("body"), EXPECTED_KEY), none_expected)
+    parsed = parse_requests(cases).withColumn("labels", _expected_labels()).withColumn("expected", expected)
     keys = ["file_name", "status", "expected"]
     return (
         score_records(parsed, model, keys)
@@ -131,12 +119,15 @@ def check_cases(cases: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
-def _parse_cases(cases: DataFrame) -> DataFrame:
-    """Cases as requests, plus their `[[2], [1]]` as `labels`. An entry that is not exactly one integer is null."""
+def _expected_labels() -> Column:
+    """A case's `[[2], [1]]` as labels. An entry that is not exactly one integer is null."""
 
     def label(entry: Column) -> Column:
         inside = elements(entry)
         return F.when(F.array_size(inside) == 1, as_integer(F.get(inside, 0)).try_cast("int"))
 
-    parsed = parse_requests(with_document(cases, "document", F.col("body")))
-    return parsed.withColumn("labels", F.transform(elements(member(F.col("document"), EXPECTED_KEY)), label))
+    return F.transform(parse_object(F.col("body"), f"{EXPECTED_KEY}: array<variant>")[EXPECTED_KEY], label)
+
+
+def _records_type(names: Sequence[str]) -> str:
+    return f"array<struct<{', '.join(f'{quoted(name)}: double' for name in names)}>>"

@@ -89,12 +89,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     in_range = F.coalesce(message["timestamp"], F.lit(0.0)).between(0, MAX_EPOCH_SECONDS)
     kind = (
         F.when(message.isNotNull(), F.when(~(in_range & F.forall(samples, F.isnotnull)), "wrong_shape"))
-        .when(F.col("_other_json").isNotNull(), "wrong_shape")
+        .when(documents.is_json(text), "wrong_shape")
         .when(text.isNotNull(), "non_json")
         .otherwise("undecodable")
     )
-    parsed = evaluated_once(messages, "_message", documents.parse_object(text, _MESSAGE_FIELDS))
-    return documents.with_document(parsed, "_other_json", F.when(message.isNull(), text)).select(
+    return evaluated_once(messages, "_message", documents.parse_object(text, _MESSAGE_FIELDS)).select(
         *messages.columns,
         kind.alias("kind"),
         message["timestamp"].alias("epoch_seconds"),

@@ -11,7 +11,7 @@ from sievemill.functions.numbers import nan_to_null
 from sievemill.operators.impute import fill_nulls
 from sievemill.operators.quality import QualityGate, good_columns
 from sievemill.schemas import PREDICTION
-from sievemill.sources.tables import Table
+from sievemill.sources.tables import LOAD_ID, Table
 
 
 @dataclass(frozen=True)
@@ -52,4 +52,5 @@ class DataMart:
             table.create(rows.schema)
             table.append(rows)
         else:
+            table.create(rows.withColumn(LOAD_ID, F.lit(load_id)).schema)
             table.append_once(rows, load_id)

@@ -25,7 +25,7 @@ class TrainedModel:
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, features: Sequence[str], config: ModelConfig) -> TrainedModel:
-    """Fit on the train rows, save over any earlier model, and judge what was saved on the test rows."""
+    """Fit on the train rows, save over any earlier model, and evaluate what was saved on the test rows."""
     spark = train.sparkSession
     Classifier.fit(train, features, config.boosting).save(spark, config.path)
     saved = Classifier.load(spark, config.path)

@@ -1,4 +1,4 @@
-"""Clustering the products: fitting models, and applying and judging the saved centres."""
+"""Clustering the products: fitting models, and applying and evaluating the saved centres."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -38,8 +38,8 @@ def quality_gate_sweep(spark: SparkSession, tables: str) -> DataFrame:
 def quality_by_contributor(spark: SparkSession, tables: str) -> DataFrame:
     """The gate applied to each feed's own rows, to find who sends the gaps and the constant values."""
     products = read(spark, tables, "products").withColumn("contributor", or_unknown(F.col("contributor")))
-    judged = STANDARD_GATE.judge(profile.exact_profile(products, MEASURES, by=["contributor"]))
-    return judged.select("contributor", "column_name", "n_rows", "n_missing", "n_distinct", "kept")
+    verdicts = STANDARD_GATE.with_verdicts(profile.exact_profile(products, MEASURES, by=["contributor"]))
+    return verdicts.select("contributor", "column_name", "n_rows", "n_missing", "n_distinct", "kept")
 
 
 def column_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Splitting the labelled kernels, and training, judging and applying the variety classifier."""
+"""Splitting the labelled kernels, and training, evaluating and applying the variety classifier."""
 
 from dataclasses import replace
 

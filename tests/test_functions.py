@@ -80,14 +80,13 @@ def test_a_final_line_end_starts_no_line(spark):
 
 
 MORE_THAN_JSON = ["{} x", "{},{}", "{}]", '{}],"b":[1']
-NOT_JSON = [*MORE_THAN_JSON, None, "", " ", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":']
+BAD_STRINGS = ['{"b":"\t"}', '{"b":["\\x"]}']
+NOT_JSON = [*MORE_THAN_JSON, *BAD_STRINGS, None, "", " ", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":']
 
 
 def test_json_must_fill_the_whole_text(spark):
     valid = ["null", " 1 ", '"x"', "[1,2]", '{"a":1,"a":2}', '\r\n{"a":\n1}\n']
-    texts = local_frame(spark, zip(valid + NOT_JSON), "text string")
-    parsed = documents.with_document(texts, "document", F.col("text"))
-    assert_rows(parsed.where(F.col("document").isNotNull()).select("text"), list(zip(valid)))
+    assert_maps(spark, documents.is_json, "string", dict.fromkeys(valid, True) | dict.fromkeys(NOT_JSON, False))
 
 
 def test_an_object_must_fit_its_fields(spark):

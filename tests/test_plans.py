@@ -44,7 +44,8 @@ def test_a_report_reads_only_its_columns(spark, tables):
 
 
 def test_a_filter_on_the_status_does_not_parse_bodies_again(spark, tables):
-    assert plan_of(requests.validate_requests(spark, tables).where("status = 200")).count("from_json") == 1
+    statuses = requests.validate_requests(spark, tables)
+    assert plan_of(statuses.where("status = 200")).count("from_json") == plan_of(statuses).count("from_json")
 
 
 def test_assigning_clusters_stays_within_reach_of_the_jit_compiler(spark, tables, capsys):

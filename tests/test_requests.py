@@ -45,7 +45,7 @@ def test_replies_keep_record_order_and_stand_alone(spark, model):
 
 
 def test_a_bad_value_leaves_the_rest_of_a_case_record(spark):
-    case = json.dumps({"features": [record(1, Area="1"), 5, record(2)], "Type": [[3], [1, 2]]})
+    case = json.dumps({"features": [record(1, Area="1"), json.dumps(record(5)), record(2)], "Type": [[3], [1, 2]]})
     cases = local_frame(spark, [("a.json", case), ("b.json", "{")], "file_name string, body string")
     records = requests.case_records(cases).select("record_no", "area", "perimeter", "expected")
     assert_rows(records, [(1, None, 1.0, 3), (2, None, None, None), (3, 2.0, 2.0, None)])

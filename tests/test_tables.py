@@ -1,6 +1,7 @@
 """Parquet tables and database tables behave alike. The database is Derby, embedded in the session."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,6 +82,17 @@ def test_serial_ids_continue_across_appends_and_replacements(spark, table):
     assert_rows(table.read().select("id", "amount"), [(4, 7.0)])
 
 
+def test_tasks_that_fail_half_way_and_run_again_change_no_id(spark, table):
+    @F.udf("bigint")
+    def lost_once(key):
+        if key % 500 == 400 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is lost")
+        return key
+
+    append_numbered(table, spark.range(1000, numPartitions=2).select(lost_once("id").alias("amount")), "amount")
+    assert_rows(table.read().select("id", "amount"), [(key + 1, float(key)) for key in range(1000)])
+
+
 def test_a_folder_written_by_others_takes_appends_but_no_replacement(spark, tmp_path):
     table = ParquetDatabase(spark, str(tmp_path)).table("flat")
     amounts(spark, 1.0).write.parquet(table.path)
