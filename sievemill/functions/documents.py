@@ -28,7 +28,8 @@ def is_json(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of these DDL fields; null unless it is exactly one JSON object that fits them.
 
-    Absent keys and JSON null give null fields, other keys are ignored, and a repeated key has its last value.
+    Absent keys and JSON null give null fields, and other keys are ignored. A repeated key has its last
+    value, and all of its values must fit.
     """
     seal = F.concat(F.lit('{"_seal":'), _seal(text), F.lit("}"))
     parts = _parse_sealed(text, f"struct<{fields}, _seal: string>", seal, lambda last: last["_seal"])
