@@ -26,6 +26,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def write_manifest(spark: SparkSession, folder: str, content: dict) -> None:
     """Store a folder's one small JSON document, such as a model's parameters, over any earlier one."""
     file_system, hadoop_path = _resolve(spark, f"{folder}/{_MANIFEST}")
