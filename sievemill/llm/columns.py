@@ -23,10 +23,15 @@ def carry(rows: DataFrame, **working: Column) -> DataFrame:
 def release(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that `carry` set aside, then the results. A result replaces a given column of its name."""
     names = (name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED))
-    given = (column(_CARRIED + name).alias(name) for name in names if name.lower() not in results)
+    given = (carried(name).alias(name) for name in names if name.lower() not in results)
     return rows.select(*given, *named(results))
 
 
+def carried(name: str) -> Column:
+    """A column that `carry` set aside."""
+    return column(_CARRIED + name)
+
+
 def named(columns: dict[str, Column]) -> list[Column]:
     """The columns under their names."""
     return [value.alias(name) for name, value in columns.items()]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sievemill.frames import local_frame, spread
 from sievemill.llm.batches import flat_bytes, map_groups, sliced_udf, slices
 from sievemill.llm.columns import carry, once, release
-from sievemill.llm.text import whole_text
+from sievemill.llm.text import valid_text, whole_text
 from sievemill.sources.folders import materialize, temporary_work_folder
 
 UNDETERMINED = "und"
@@ -106,7 +106,7 @@ class LanguageModel:
         judge = sliced_udf(
             docs.sparkSession, lambda texts: shared.value.judge(texts), result_type, _BYTES_AT_ONCE, _ROWS_AT_ONCE
         )
-        verdict = F.when(has_letter(), judge(F.make_valid_utf8(whole_text())))
+        verdict = F.when(has_letter(), judge(valid_text()))
         return release(
             carry(spread(docs), verdict=once(verdict)),
             family=F.col("verdict.family"),

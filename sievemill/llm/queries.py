@@ -3,12 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.llm import bpe
 from sievemill.llm.decontamination import find_contamination
+from sievemill.llm.embedding_dedup import embedding_groups
 from sievemill.llm.language_id import LanguageModel
+from sievemill.llm.pieces import tokenizer_file
 from sievemill.llm.simhash import simhash_groups
 from sievemill.llm.substring_dedup import remove_repeated_passages
 from sievemill.llm.text import matches
+from sievemill.llm.token_counts import count_tokens
+from sievemill.llm.token_files import read_token_documents, write_token_files
+from sievemill.llm.url_filter import ALLOW, BLOCK, Reputation, Rule, filter_urls
+from sievemill.llm.warc import GAP, read_warc, write_warc
 from sievemill.queries.inputs import read
+from sievemill.sources.folders import new_work_folder
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
@@ -18,6 +34,19 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def embedding_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it stands for that group."""
+    return embedding_groups(read(spark, tables, "embeddings"), min_cosine=0.95)
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum as read back from them."""
+    folder = new_work_folder(spark, "token-files")
+    write_token_files(read(spark, tables, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    stored = read_token_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def language_id(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's predicted language. A fifth of them is held out of the training, to measure accuracy on."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -26,12 +55,46 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page is allowed. The labels with a page's id are its outcomes: bad if toxic or of low quality."""
+    pages = read(spark, tables, "pages").select("page_id", "url")
+    is_bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
+    labels = read(spark, tables, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(F.max(is_bad).alias("is_bad"))
+    return filter_urls(pages, URL_RULES, Reputation.fit(pages.join(labels, "page_id"))).drop("url")
+
+
 def simhash_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
     groups = simhash_groups(read(spark, tables, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
+    vocabulary = bpe.Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.encode(read(spark, tables, "documents").select("doc_id", "text"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that contain a benchmark item, with each item that they contain."""
     return find_contamination(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than 512 tokens."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), limit=512).drop("text")
+
+
+def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, and report each record as read back. Damage in so fresh an archive is an error."""
+    folder = new_work_folder(spark, "warc")
+    write_warc(read(spark, tables, "pages"), folder, min_revisit_bytes=1000)
+    damage = F.raise_error(F.format_string("%s is damaged at byte %d: %s", "file", "offset", "gap_reason"))
+    record_type = F.when(F.col("record_type") == GAP, damage).otherwise(F.col("record_type")).alias("record_type")
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", record_type, "refers_to")

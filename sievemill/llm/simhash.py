@@ -21,11 +21,10 @@ from sievemill.llm.batches import flat, map_groups, offsets_of, sliced_udf
 from sievemill.llm.columns import KEY, carry, document_key, let, named, once, release
 from sievemill.llm.components import LINKS, connected_components, stars_of
 from sievemill.llm.storage import stored
-from sievemill.llm.text import hashed, matches, shingles, whole_text
+from sievemill.llm.text import hashed, lower_ascii, matches, shingles, whole_text
 
 _BITS = 64
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -69,7 +68,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         is_short = F.size(words).between(1, shingle_words - 1)
         return F.when(is_short, F.array(F.array_join(words, " "))).otherwise(shingles(words, shingle_words))
 
-    words = matches(F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower()))
+    words = matches(lower_ascii(whole_text()))
     rows = carry(docs, hashes=once(hashed(let(words, all_shingles))))
     majority_bits = sliced_udf(docs.sparkSession, _majority_bits, "bigint", max_size=1 << 17, max_rows=2000)
     return release(rows, fingerprint=majority_bits(F.col("hashes")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sievemill.frames import spread
 from sievemill.llm.batches import expand, flat, map_batches, slices
-from sievemill.llm.columns import KEY, carry, document_key, let, named, once, release
+from sievemill.llm.columns import KEY, carried, carry, document_key, let, named, once, release
 from sievemill.llm.rolling import RollingHash
 from sievemill.llm.storage import stored
 from sievemill.llm.text import WORD, hashed, matches, whole_text
@@ -66,6 +66,20 @@ def remove_repeated_passages(
     return release(cut, **{name: F.col("cut")[name] for name in ("n_words", "n_removed", "kept_spans", "kept_text")})
 
 
+def cut_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
+    """The rows of `docs` with their kept text as `text`, and its length as `n_chars` if they have that column.
+
+    A document that loses all its words is dropped. One that loses none, even an empty one, stays as it is.
+    """
+    rows = carry(docs, doc_id=F.col("doc_id"), text=F.col("text")).drop(carried("text"))
+    cut = remove_repeated_passages(rows, window_words)
+    is_changed = F.col("n_removed") > 0
+    n_chars = F.when(is_changed, F.length("kept_text")).otherwise(carried("n_chars"))
+    changed = {"text": F.col("kept_text"), "n_chars": n_chars}
+    left = cut.where(~is_changed | (F.col("n_removed") < F.col("n_words")))
+    return left.select(*(changed.get(name, carried(name)).alias(name) for name in docs.columns))
+
+
 def estimated_repeated(rows: DataFrame, key: str, depth: int, cells_per_row: float) -> DataFrame:
     """The rows whose key a count-min sketch estimates at two or more: all that repeat, and a few others.
 
@@ -102,11 +116,10 @@ def _cut(ranges: Column, window_words: int) -> Column:
         spans = F.filter(gaps, lambda gap: gap["start"] < gap["end"])
         kept = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
         kept_text = F.array_join(F.transform(kept, lambda at: words[at]), "")
+        n_words = F.size(words).cast("bigint")
         return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.aggregate(spans, F.size(words).cast("bigint"), lambda n, span: n - span["end"] + span["start"]).alias(
-                "n_removed"
-            ),
+            n_words.alias("n_words"),
+            F.aggregate(spans, n_words, lambda n, span: n - (span["end"] - span["start"])).alias("n_removed"),
             spans.alias("kept_spans"),
             F.when(ranges.isNull(), F.col("text")).otherwise(kept_text).alias("kept_text"),
         )

@@ -1,5 +1,7 @@
 """Column expressions for the words and shingles of a text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`whole_text` with U+FFFD for bytes that are not UTF-8, as Python code needs it."""
+    return F.make_valid_utf8(whole_text())
+
+
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def matches(text: Column, pattern: str = WORD) -> Column:
     """All matches of a pattern; by default the words between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
