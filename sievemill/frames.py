@@ -1,6 +1,8 @@
-"""Small helpers for caching, partitioning and running DataFrame work side by side."""
+"""Small helpers for caching, timing, partitioning and running DataFrame work side by side."""
 
 import functools
+import logging
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -47,6 +51,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def timed(stage: str) -> Iterator[None]:
+    """Log how many seconds the block took."""
+    started = time.perf_counter()
+    yield
+    log.info("%s took %.2f seconds", stage, time.perf_counter() - started)
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

@@ -27,6 +27,12 @@ def byte_text(raw: Column) -> Column:
     return F.decode(raw, _ONE_CHARACTER_PER_BYTE)
 
 
+def binary_lines(raw: Column) -> Column:
+    """Bytes cut at line feeds, each line byte for byte. A final line feed starts no further line."""
+    lines = F.split(F.regexp_replace(byte_text(raw), r"\n\z", ""), "\n")
+    return F.transform(lines, lambda line: F.encode(line, _ONE_CHARACTER_PER_BYTE))
+
+
 def from_byte_text(text: Column) -> Column:
     """Read a piece of `byte_text` as UTF-8, mended by `repair_utf8`."""
     return repair_utf8(F.encode(text, _ONE_CHARACTER_PER_BYTE))

@@ -69,7 +69,7 @@ def strict_products(export: Export, columns: Sequence[str], *carried: Column | s
     return texts.select(*carried, *(value.alias(name) for name, value in values.items()))
 
 
-def lenient_products(export: Export, positions: Mapping[str, int]) -> DataFrame:
+def lenient_products(export: Export, positions: Mapping[str, int], *carried: str) -> DataFrame:
     """Every line as a barcode and float measures, honouring quotes. Any text counts as some number."""
 
     def typed(name: str) -> Column:
@@ -78,7 +78,8 @@ def lenient_products(export: Export, positions: Mapping[str, int]) -> DataFrame:
             return F.when(text != "", F.substring(from_byte_text(text), 1, MAX_CODE_LENGTH))
         return leading_number(text).cast("float")
 
-    return export.with_fields(positions, quoted=True).select(*(typed(name).alias(name) for name in positions))
+    texts = export.with_fields(positions, quoted=True)
+    return texts.select(*(typed(name).alias(name) for name in positions), *carried)
 
 
 def infer_fields(export: Export) -> list[InferredField]:

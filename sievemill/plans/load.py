@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from sievemill.frames import cached
+from sievemill.frames import cached, union_of
 from sievemill.operators import ingest
 from sievemill.operators.ingest import ErrorBudget
 from sievemill.operators.profile import column_stats
 from sievemill.schemas import EXPORT_POSITIONS, product_schema, result_schema
-from sievemill.sources.export import Export, read_export
+from sievemill.sources.export import Export, read_export, read_exports
 from sievemill.sources.folders import materialize
+from sievemill.sources.headers import SOURCE_FILE
 from sievemill.sources.labelled import read_labelled
-from sievemill.sources.tables import LOAD_ID, Database, Table
+from sievemill.sources.tables import LOAD_ID, Database, Table, conform
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +33,14 @@ def load_tolerant(
 ) -> list[Row]:
     """Append the barcode and the selected measures of all complete lines to the product table.
 
-    Incomplete lines are skipped. If they exceed the budget, nothing is appended. Logs and returns the
-    type, non-null count and distinct count of each column of the table.
+    Each file is read under its own header. Incomplete lines are skipped. If they exceed the budget, nothing
+    is appended. Logs and returns the type, non-null count and distinct count of each column of the table.
     """
     columns = ingest.loaded_columns(selected)
-    export = read_export(spark, path)
-    parsed = ingest.strict_products(export, columns, ingest.is_complete(export).alias("_complete"))
+    parsed = union_of(
+        ingest.strict_products(export, columns, ingest.is_complete(export).alias("_complete"))
+        for export in read_exports(spark, path)
+    )
     products = _create_product_tables(database, product_schema(columns, DoubleType()))
     # The typed rows are far smaller than the text, which is thus read once for both the check and the load.
     with cached(parsed):
@@ -52,11 +55,32 @@ def load_tolerant(
     return stats
 
 
-def load_by_header(spark: SparkSession, path: str, selected: Sequence[str], database: Database) -> Table:
-    """Append every line of a quoted export to the product table, taking the selected fields by name."""
-    columns = sorted(ingest.loaded_columns(selected))
-    export = read_export(spark, path)
-    return _load_leniently(export, {name: export.position_of(name) for name in columns}, database)
+def load_by_header(
+    spark: SparkSession, path: str, selected: Sequence[str], database: Database, keep_source: bool = False
+) -> Table:
+    """Append every line of quoted exports to the product table in one load, taking the selected fields by name.
+
+    Each file is read under its own header, and a field that it lacks is null. Raises ValueError for a name
+    that no file has, and for a file that has none of them. `keep_source` also stores each row's `source_file`.
+    """
+    columns, exports = sorted(ingest.loaded_columns(selected)), read_exports(spark, path)
+    for name in columns:
+        if not any(export.find(name) for export in exports):
+            raise ValueError(f"{path} has no field named {name!r}")
+    schema, carried = product_schema(columns, FloatType()), [SOURCE_FILE] if keep_source else []
+    for name in carried:
+        schema.add(name, StringType())
+
+    def rows_of(export: Export) -> DataFrame:
+        positions = {name: position for name in columns if (position := export.find(name))}
+        if not positions:
+            raise ValueError(f"{export.example_file} has none of the selected fields")
+        return conform(ingest.lenient_products(export, positions, *carried), schema)
+
+    rows = union_of(map(rows_of, exports))
+    products = _create_product_tables(database, schema)
+    products.append(rows)
+    return products
 
 
 def load_by_position(
@@ -68,9 +92,18 @@ def load_by_position(
 ) -> Table:
     """Append every line of a quoted export to the product table, taking fields by position.
 
-    With a `load_id`, the tables get a column for it, and repeating the load stores no row twice.
+    The files must share one header. With a `load_id`, the tables get a column for it, and repeating the
+    load stores no row twice.
     """
-    return _load_leniently(read_export(spark, path), positions, database, load_id)
+    rows = ingest.lenient_products(read_export(spark, path), positions)
+    schema = product_schema(list(positions), FloatType())
+    if load_id is None:
+        products = _create_product_tables(database, schema)
+        products.append(rows)
+    else:
+        products = _create_product_tables(database, schema.add(LOAD_ID, StringType()))
+        products.append_once(rows, load_id)
+    return products
 
 
 def quarantine_bad_lines(export: Export, folder: str, budget: ErrorBudget = ErrorBudget()) -> DataFrame:
@@ -92,19 +125,6 @@ def load_labelled(spark: SparkSession, path: str, table: Table, malformed_folder
     files.malformed.write.mode("append").text(malformed_folder)
 
 
-def _load_leniently(
-    export: Export, positions: Mapping[str, int], database: Database, load_id: str | None = None
-) -> Table:
-    rows, schema = ingest.lenient_products(export, positions), product_schema(list(positions), FloatType())
-    if load_id is None:
-        products = _create_product_tables(database, schema)
-        products.append(rows)
-    else:
-        products = _create_product_tables(database, schema.add(LOAD_ID, StringType()))
-        products.append_once(rows, load_id)
-    return products
-
-
 def _create_product_tables(database: Database, schema: StructType) -> Table:
     products = database.table(PRODUCT_TABLE)
     products.create(schema)

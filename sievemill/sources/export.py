@@ -7,13 +7,15 @@ with column expressions.
 
 import csv
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.frames import union_of
 from sievemill.functions.text import byte_text, split_fields, unquote
-from sievemill.sources.files import file_stream, header_line
+from sievemill.sources.files import file_stream
+from sievemill.sources.headers import SOURCE_FILE, layouts, located_lines
 
 
 @dataclass(frozen=True)
@@ -22,14 +24,20 @@ class Export:
 
     header: tuple[str, ...]
     lines: DataFrame
+    example_file: str = "the export"
 
-    def position_of(self, name: str) -> int:
-        """The position, from 1, of the first field of this name. Hyphen and underscore are alike."""
+    def find(self, name: str) -> int | None:
+        """The position, from 1, of the first field of this name, if any. Hyphen and underscore are alike."""
         names = [field.replace("-", "_") for field in self.header]
         wanted = name.replace("-", "_")
-        if wanted not in names:
-            raise ValueError(f"the export has no field named {name!r}")
-        return names.index(wanted) + 1
+        return names.index(wanted) + 1 if wanted in names else None
+
+    def position_of(self, name: str) -> int:
+        """Like `find`, for a field that must be there."""
+        position = self.find(name)
+        if position is None:
+            raise ValueError(f"{self.example_file} has no field named {name!r}")
+        return position
 
     def with_fields(self, positions: Mapping[str, int], quoted: bool) -> DataFrame:
         """The lines, with the fields at these positions as columns of `byte_text`; null where absent."""
@@ -40,21 +48,36 @@ class Export:
         return self.lines.withColumn("_fields", fields).withColumns(texts).drop("_fields")
 
 
-def read_export(spark: SparkSession, path: str) -> Export:
-    """Read a file, folder or pattern of export files that all begin with the same header line.
+def read_exports(spark: SparkSession, path: str) -> list[Export]:
+    """Read a file, folder or pattern of export files, as one export for each header that they begin with.
 
-    A line that equals the header is a header wherever it stands, so files may have been joined together.
+    A file's first line is its header and every other line is data, even one that equals it. The lines
+    come with their `source_file`.
     """
-    return _under_header(spark, path, spark.read.text(path, lineSep="\n"))
+    exports = exports_in(located_lines(spark.read.text(path, lineSep="\n")))
+    if not exports:
+        raise ValueError(f"{path} holds no header line")
+    return exports
 
 
-def stream_export(spark: SparkSession, folder: str) -> Export:
-    """Follow a folder of export files. One must be there already, to give the header."""
-    return _under_header(spark, folder, file_stream(spark).text(folder, lineSep="\n"))
-
-
-def _under_header(spark: SparkSession, path: str, text: DataFrame) -> Export:
-    header = header_line(spark, path)
-    (names,) = csv.reader([header.decode(errors="replace")], delimiter="\t")
-    lines = text.select(F.col("value").cast("binary").alias("line"))
-    return Export(tuple(names), lines.where(F.col("line") != F.lit(header)))
+def read_export(spark: SparkSession, path: str) -> Export:
+    """Read export files that must share one header. Raises ValueError naming two files that do not."""
+    first, *others = read_exports(spark, path)
+    if others:
+        raise ValueError(f"{others[0].example_file} has another header than {first.example_file}")
+    return replace(first, lines=first.lines.drop(SOURCE_FILE))
+
+
+def stream_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of export files as they arrive in a folder. `exports_in` takes a batch of them."""
+    return located_lines(file_stream(spark).text(folder, lineSep="\n"))
+
+
+def exports_in(lines: DataFrame) -> list[Export]:
+    """One export for each list of field names that heads a file, however it is quoted or its line is ended."""
+    exports: dict[tuple[str, ...], Export] = {}
+    for layout in layouts(lines):
+        (names,) = map(tuple, csv.reader([layout.header.decode(errors="replace")], delimiter="\t"))
+        same_names = [exports[names].lines] if names in exports else []
+        exports[names] = Export(names, union_of([*same_names, layout.lines]), layout.example_file)
+    return list(exports.values())

@@ -1,4 +1,4 @@
-"""CSV folders, header lines, whole-file documents and streams of arriving files."""
+"""CSV folders, whole-file documents and streams of arriving files."""
 
 from urllib.parse import unquote
 
@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from sievemill.frames import local_frame
+from sievemill.frames import local_frame, union_of
+from sievemill.sources.folders import file_sizes, read_bytes
+
+BATCH_BYTES = 128 << 30
+MAX_HIDDEN_BYTES = 64 << 20
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values when writing.
 _CSV_OPTIONS = {
@@ -16,8 +20,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A backlog is worked off in batches of bounded size, and a file counts however old it is when it arrives.
-_STREAM_OPTIONS = {"maxBytesPerTrigger": 128 << 30, "maxFileAge": "36500d"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -30,26 +32,38 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, inferSchema=schema is None)
 
 
-def header_line(spark: SparkSession, path: str) -> bytes:
-    """The first line of one of the files under `path`, without its line feed."""
-    file_starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    first = file_starts.select(F.col("value").cast("binary")).first()
-    if first is None:
-        raise ValueError(f"{path} holds no header line")
-    return first.value
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader for files as they arrive, however old they are. A batch is whole files of about `batch_bytes`."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for files as they arrive."""
-    return spark.readStream.options(**_STREAM_OPTIONS)
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, lengths and modification times of the files under `path`. No content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return (digest or "0").lower()
 
 
 def read_documents(spark: SparkSession, folder: str, suffix: str = ".json") -> DataFrame:
-    """One row of `file_name` and `body` for each file of a folder whose name ends in `suffix`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    bodies = files.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("body"))
-    # A scan skips files of no bytes, so those are recovered from the listing that planned it.
-    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in files.inputFiles())
-    listed = local_frame(spark, names, "file_name string")
-    return listed.join(bodies, "file_name", "left").fillna({"body": ""})
+    """One row of `file_name` and `body` for each file of a folder whose name ends in `suffix`.
+
+    A scan skips files of no bytes and files whose names begin with '_' or '.', so those are added to it.
+    Spark cannot read the hidden ones, and beyond `MAX_HIDDEN_BYTES` of them this raises ValueError.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    documents = [files.select(name, F.col("content").cast("string").alias("body"))]
+
+    hidden = file_sizes(spark, f"{folder}/[_.]*{suffix}")
+    if sum(hidden.values()) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"rename the hidden files of {folder}, such as {min(hidden)}, so that Spark can read them")
+    if hidden:
+        bodies = ((path.rpartition("/")[2], read_bytes(spark, path).decode(errors="replace")) for path in hidden)
+        documents.append(local_frame(spark, bodies, "file_name string, body string"))
+
+    # Only if the listing is longer than the scan do its names have to be fetched.
+    if len(files._jdf.inputFiles()) > files.count():
+        names = ((unquote(uri.rpartition("/")[2]), "") for uri in files.inputFiles())
+        listed = local_frame(spark, names, "file_name string, body string")
+        documents.append(listed.join(files.select(name), "file_name", "left_anti"))
+    return union_of(documents)

@@ -26,6 +26,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The length of each file that matches a pattern, hidden ones included. Meant for a few files."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    statuses = file_system.globStatus(hadoop_path) or []
+    return {status.getPath().toString(): status.getLen() for status in statuses if status.isFile()}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -39,20 +46,33 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes()
+
+
 def write_manifest(spark: SparkSession, folder: str, content: dict) -> None:
-    """Store a folder's one small JSON document, such as a model's parameters, over any earlier one."""
-    file_system, hadoop_path = _resolve(spark, f"{folder}/{_MANIFEST}")
-    with closing(file_system.create(hadoop_path, True)) as stream:
-        stream.write(json.dumps(content, indent=1).encode())
+    """Store a folder's one small JSON document, such as a model's parameters.
+
+    It is written under another name and then renamed, so a failed write leaves the earlier one as it was.
+    """
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(content, indent=1).encode())
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, f"{folder}/{_MANIFEST}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     """Read what `write_manifest` stored."""
-    file_system, hadoop_path = _resolve(spark, f"{folder}/{_MANIFEST}")
-    if not file_system.exists(hadoop_path):
+    if not exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileNotFoundError(f"nothing was saved in {folder}")
-    with closing(file_system.open(hadoop_path)) as stream:
-        return json.loads(stream.readAllBytes())
+    return json.loads(read_bytes(spark, f"{folder}/{_MANIFEST}"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,8 +103,13 @@ def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, hadoop_path = _resolve(spark, folder)
-        file_system.delete(hadoop_path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Only for one that the caller itself made in this run."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:

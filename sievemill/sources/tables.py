@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from sievemill.frames import local_frame
 from sievemill.functions.names import column
 from sievemill.sources import folders
-from sievemill.sources.files import file_stream
+from sievemill.sources.files import BATCH_BYTES, file_stream
 
 LOAD_ID = "load_id"
 _SEGMENT = "table_segment"
@@ -104,11 +104,11 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(_SEGMENT)
 
-    def read_stream(self) -> DataFrame:
-        """The present rows, and those appended later, as a stream."""
+    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The present rows, and those appended later, as a stream in batches of whole files of about this size."""
         # A pattern, unlike a plain path, may also name a single file.
         parent, slash, last = self.path.rstrip("/").rpartition("/")
-        reader = file_stream(self.spark).schema(self.read().schema).option("recursiveFileLookup", True)
+        reader = file_stream(self.spark, batch_bytes).schema(self.read().schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{parent}{slash}{{{last}}}")
 
     def append(self, rows: DataFrame) -> None:

@@ -11,9 +11,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.functions.text import binary_lines
 from sievemill.sources.files import file_stream
 
 _OFFSET_BITS = 48
+_LINES_PER_FILE = 50_000
 
 
 class Topic(Protocol):
@@ -28,27 +30,31 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Text files with one message per line. A message's id is a hash of its file and its content."""
+    """Text files with one message per line. A message's id is a hash of its file's name plus its line number.
+
+    Each file is read whole, which is what numbers its lines, so publishing keeps the files small.
+    """
 
     folder: str
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("payload").write.mode("append").text(self.folder)
+        messages.select("payload").write.mode("append").option("maxRecordsPerFile", _LINES_PER_FILE).text(self.folder)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(file_stream(spark).text(self.folder, lineSep="\n"))
+        return self._as_messages(file_stream(spark).text(self.folder, wholetext=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""
-        return self._as_messages(spark.read.text(self.folder, lineSep="\n"))
+        return self._as_messages(spark.read.text(self.folder, wholetext=True))
 
     @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+    def _as_messages(files: DataFrame) -> DataFrame:
+        lines = files.select(
+            F.shiftright(F.xxhash64("_metadata.file_name"), 1).alias("first_id"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").cast("binary").alias("payload"),
+            F.posexplode(binary_lines(F.col("value").cast("binary"))).alias("at", "payload"),
         )
+        return lines.select((F.col("first_id") + F.col("at")).alias("message_id"), "arrived_at", "payload")
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,9 @@ from sievemill.operators import ingest
 from sievemill.operators.ingest import ErrorBudget
 from sievemill.plans import load
 from sievemill.sources.export import read_export
+from sievemill.sources.labelled import read_labelled
 from sievemill.sources.tables import ParquetDatabase
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, session_settings, write_files
 
 HEADER = b"code\tname\tsaturated-fat\tsalt\tscans\n"
 FILES = {
@@ -115,3 +116,43 @@ def test_the_field_profile_counts_bytes_of_complete_lines(spark, path):
 def test_the_audit_shows_what_junk_turns_into(spark, path):
     audit = ingest.number_audit(read_export(spark, path), ["salt"])
     assert_rows(audit, [("salt", "n/a", 2, 0.0), ("salt", "1,5", 1, 1.0), ("salt", " 4", 1, 4.0)])
+
+
+def test_a_data_line_that_equals_the_header_is_loaded(spark, tmp_path, database):
+    path = write_files(tmp_path / "in", {"a.tsv": "code\tfat\n1\t2\ncode\tfat\ncode\tfat", "b.tsv": "code\tfat\n"})
+    products = load.load_by_position(spark, path, database, {"code": 1, "fat": 2})
+    assert_rows(products.read(), [("1", 2.0), ("code", 0.0), ("code", 0.0)])
+    strict = ParquetDatabase(spark, str(tmp_path / "strict"))
+    load.load_tolerant(spark, path, ["fat"], strict)
+    assert_rows(strict.table("products").read(), [("1", 2.0), ("code", None), ("code", None)])
+
+
+def test_files_with_other_headers_are_mapped_by_name_or_refused(spark, tmp_path, database):
+    files = {"a.tsv": "code\tfat\tsalt\na\t1\t2\n", "b 1.tsv": "code\tsalt\tfat\nb\t4\t3\ncode\tfat\tsalt\n"}
+    path, strict = write_files(tmp_path / "in", files), ParquetDatabase(spark, str(tmp_path / "strict"))
+    load.load_tolerant(spark, path, ["fat", "salt"], strict)
+    assert_rows(strict.table("products").read(), [("a", 1.0, 2.0), ("b", 3.0, 4.0), ("code", None, None)])
+    with pytest.raises(ValueError, match=r"a\.tsv has another header than .*b%201\.tsv"):
+        load.load_by_position(spark, path, database, {"code": 1, "fat": 2})
+
+    write_files(tmp_path / "in", {"c.tsv": "fat\tcode\n5\tc\n"})
+    with pytest.raises(ValueError, match=r"c\.tsv has no field named 'salt'"):
+        load.load_tolerant(spark, path, ["fat", "salt"], strict)
+    products = load.load_by_header(spark, path, ["fat", "salt"], database, keep_source=True).read()
+    expected = [("a", 1.0, 2.0, "a"), ("b", 3.0, 4.0, "1"), ("code", 0.0, 0.0, "1"), ("c", 5.0, None, "c")]
+    assert_rows(products.selectExpr("code", "fat", "salt", "substr(source_file, -5, 1)"), expected)
+
+
+def test_labelled_files_must_agree_on_their_header_but_not_on_line_ends(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "x,y,Type\n1,2,3\n", "b.csv": "x,y,Type\r\n4,5,6\r\n"})
+    assert_rows(read_labelled(spark, path).rows, [(1.0, 2.0, 3), (4.0, 5.0, 6)])
+    with pytest.raises(ValueError, match=r"swapped\.csv.* begin with different headers"):
+        read_labelled(spark, write_files(tmp_path, {"swapped.csv": "y,x,Type\n1,2,3\n"}))
+
+
+def test_a_large_file_is_split_over_tasks_and_loses_only_its_first_line(spark, tmp_path):
+    path = write_files(tmp_path, {"a.tsv": "code\tfat\n" * 1000 + "1\t2\n" * 1000})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = read_export(spark, path).lines
+        assert lines.where("line = binary('1\t2')").selectExpr("spark_partition_id()").distinct().count() > 1
+        assert_rows(lines.groupBy("line").count(), [(b"code\tfat", 999), (b"1\t2", 1000)])

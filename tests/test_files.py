@@ -1,5 +1,6 @@
 """Work folders, CSV, document folders and topics."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from sievemill.sources import folders
 from sievemill.sources.files import read_csv, read_documents, write_csv
 from sievemill.sources.locations import open_topic
 from sievemill.sources.topics import FolderTopic, KafkaTopic, kafka_messages
-from tests.support import assert_rows, instant, write_files
+from tests.support import assert_rows, instant, plan_of, write_files
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -48,11 +49,26 @@ def test_csv_keeps_awkward_text_and_overwrites(spark, tmp_path):
 
 
 def test_every_json_file_is_one_document(spark, tmp_path):
-    wanted = {"two lines.json": "{\r\n}", "empty.json": "", "50%+é.json": "1"}
-    folder = write_files(tmp_path, wanted | {"upper.JSON": "1", "old.json.bak": "1"})
+    wanted = {"two lines.json": "{\r\n}", "empty.json": "", "50%+é.json": "1", "_b é.json": "é", ".c.json": ""}
+    folder = write_files(tmp_path, wanted | {"upper.JSON": "1", "old.json.bak": "1", "_SUCCESS": ""})
     assert_rows(read_documents(spark, folder), list(wanted.items()))
 
 
+def test_ordinary_documents_are_a_plain_scan_and_too_many_hidden_ones_are_named(spark, tmp_path, monkeypatch):
+    ordinary = read_documents(spark, write_files(tmp_path, {"a.json": "1"}))
+    assert not re.search("Join|Union|LocalTable", plan_of(ordinary))
+    monkeypatch.setattr("sievemill.sources.files.MAX_HIDDEN_BYTES", 1)
+    with pytest.raises(ValueError, match=r"_b\.json"):
+        read_documents(spark, write_files(tmp_path, {"_b.json": "{}"}))
+
+
+def test_equal_messages_of_a_folder_have_different_ids(spark, tmp_path):
+    # The last line is corrupted on purpose.
+    topic = FolderTopic(write_files(tmp_path, {"a": b"{}\n{}\n\n\xff\r\n", "b": b"{}"}))
+    assert_rows(topic.read(spark).select("payload"), [(b"{}",)] * 3 + [(b"",), (b"\xff\r",)])
+    assert topic.read(spark).select("message_id").distinct().count() == 5
+
+
 def test_topics_by_address():
     assert open_topic("kafka://a:9092,b:9092/runs") == KafkaTopic("a:9092,b:9092", "runs")
     assert open_topic("some/folder") == FolderTopic("some/folder")
