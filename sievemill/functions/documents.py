@@ -28,12 +28,17 @@ def is_json(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of these DDL fields; null unless it is exactly one JSON object that fits them.
 
-    Absent keys and JSON null give null fields, and other keys are ignored. A repeated key has its last
-    value, and all of its values must fit.
+    Absent keys and JSON null give null fields, and other keys are ignored. A repeated key, at any depth, has
+    its last value. Spark's parser can trip over the earlier ones, so a rejected text is tried again without them.
     """
-    seal = F.concat(F.lit('{"_seal":'), _seal(text), F.lit("}"))
-    parts = _parse_sealed(text, f"struct<{fields}, _seal: string>", seal, lambda last: last["_seal"])
-    return F.transform(parts, lambda part: part.dropFields("_seal"))[0]
+
+    def attempt(candidate: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":'), _seal(candidate), F.lit("}"))
+        parts = _parse_sealed(candidate, f"struct<{fields}, _seal: string>", seal, lambda last: last["_seal"])
+        return F.transform(parts, lambda part: part.dropFields("_seal"))[0]
+
+    second_attempt = F.transform(F.array(_without_repeated_keys(text)), attempt)[0]
+    return F.coalesce(attempt(text), F.when(is_json(text), second_attempt))
 
 
 def has_key(text: Column, key: str) -> Column:
@@ -72,6 +77,11 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def _without_repeated_keys(text: Column) -> Column:
+    """JSON as Gson, which ships with Spark, reads and prints it: last values win, and numbers keep their digits."""
+    return F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), text)
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 

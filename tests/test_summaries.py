@@ -60,3 +60,8 @@ def test_a_run_without_anything_still_has_every_key(spark):
         "metadata": {"producer": None, "service": "train_model"},
         "sample_predictions": [],
     }
+
+
+def test_a_repeated_key_counts_with_its_last_value(spark):
+    payloads = [b'{"metadata": {"producer": {"a": 1, "a": 2}}}', b'{"metadata": 1, "metadata": {"producer": "<w>"}}']
+    assert_rows(decoded(spark, payloads).select("kind", "producer"), [(None, "unknown"), (None, "<w>")])
