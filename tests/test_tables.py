@@ -1,5 +1,8 @@
 """Parquet tables and database tables behave alike. The database is Derby, embedded in the session."""
 
+import math
+from dataclasses import replace
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -8,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from sievemill.frames import local_frame
 from sievemill.operators.numbering import append_numbered, replace_numbered
+from sievemill.plans.splits import StoredSplit, reload_tables
 from sievemill.sources.jdbc import JdbcDatabase
 from sievemill.sources.locations import open_database
 from sievemill.sources.tables import ParquetDatabase
@@ -107,10 +111,45 @@ def test_a_parallel_read_gives_every_row_once(spark, derby):
     table = derby.table("spread")
     table.create(StructType.fromDDL("id bigint"))
     table.append(local_frame(spark, ids, "id bigint"))
-    assert table.read().rdd.getNumPartitions() == derby.max_connections
+    assert table.read().where("id IS NOT NULL").select(F.spark_partition_id()).distinct().count() == 8
     assert_rows(table.read(), ids)
 
 
+@pytest.mark.parametrize("value", ["IF(id = 0, 1e300, exp(id / 40))", "IF(id = 0, -9223372036854775808L, id * id * 8)"])
+def test_a_skewed_table_is_read_in_even_parts(spark, derby, tmp_path, value):
+    rows, table = spark.range(2000).selectExpr(f"{value} AS amount"), derby.table(tmp_path.name)
+    table.create(rows.schema)
+    table.insert(rows)
+    sizes = [row["count"] for row in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 1.3 * 2000 / derby.max_connections
+
+
+def test_a_table_without_numbers_is_read_in_the_given_parts(spark, derby):
+    table = derby.table("names", parts=['"name" LIKE \'a%\'', '"name" NOT LIKE \'a%\''])
+    table.create(StructType.fromDDL("name string"))
+    table.insert(local_frame(spark, [("ab",), ("b",)], "name string"))
+    assert_rows(table.read().select("name", F.spark_partition_id()), [("ab", 0), ("b", 1)])
+
+
+def test_a_direct_append_only_inserts(spark, derby, monkeypatch):
+    table = replace(derby, direct_appends=True).table("direct")
+    table.create(StructType.fromDDL(SCHEMA))
+    monkeypatch.delattr(JdbcDatabase, "transact")
+    monkeypatch.delattr(JdbcDatabase, "table")
+    table.append(amounts(spark, 1.0, math.nan, -math.inf))
+    assert_rows(table.read().select("amount"), [(1.0,), (None,), (None,)])
+
+
+def test_a_split_with_nan_features_is_reloaded_into_a_database(spark, derby, tmp_path):
+    rows = [(7, math.nan, 1, "train"), (8, 2.5, 2, "train"), (9, None, 1, "test")]
+    split = local_frame(spark, rows, "sample_id bigint, area double, target int, split string")
+    stored = StoredSplit.write(split, ["area"], str(tmp_path))
+    for _ in range(2):
+        reload_tables(stored, derby)
+    assert_rows(derby.table("train_data").read(), [(3, None, 1), (4, 2.5, 2)])
+    assert_rows(derby.table("test_data").read(), [(2, None, 1)])
+
+
 def test_a_task_that_commits_twice_stores_its_rows_once(spark, derby, monkeypatch):
     table, save, repeats = derby.table("retried"), JdbcDatabase.save, [2, 1]
     table.create(StructType.fromDDL("amount double"))
