@@ -11,6 +11,7 @@ MAX_HOT_KEYS = 100
 _TRACKED_KEYS = 3000
 # Parts are hashed to partitions, so each should fill only a fraction of one.
 _PARTS_PER_PARTITION = 8
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
@@ -27,6 +28,12 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: s
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def rows_needed_by(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The dimension cut down, without a shuffle, to the keys that `rows` hold; or whole, if those are too many."""
+    keys = rows.select(key).distinct()
+    return dimension.join(F.broadcast(keys), key, "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else dimension
+
+
 def _hot_keys(rows: DataFrame, key: str) -> dict:
     """The number of parts for each hot key, from one pass with a frequent-items sketch.
 

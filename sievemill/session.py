@@ -11,8 +11,13 @@ SETTINGS = {
     # The JVM does not JIT-compile a longer method, so very wide stages are better off generated in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session. Its master, its sizes and `spark.checkpoint.dir` come from `settings` or from Spark's own."""
-    return SparkSession.builder.appName("sievemill").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("sievemill").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Every partition of a stream's state commits a file per batch, and adaptive execution cannot merge them.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

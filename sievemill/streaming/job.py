@@ -49,7 +49,7 @@ class StreamJob:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        with _default_settings(rows.sparkSession, self._settings(rows.sparkSession)):
+        with _default_settings(rows.sparkSession, _STATE_ON_DISK if self.state_on_disk else {}):
             query = writer.start(checkpointLocation=self.path("_checkpoint"))
         try:
             while not query.awaitTermination(self.report_seconds):
@@ -80,14 +80,7 @@ class StreamJob:
         """Mirror a streaming aggregate in a table, writing only the keys that change, and return the table."""
         current = KeyedTable(totals.sparkSession, self.path(table), totals.schema, tuple(keys)).create()
         self.for_each_batch(totals, current.write)
-        return current.read()
-
-    def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings, context = dict(_STATE_ON_DISK) if self.state_on_disk else {}, spark.sparkContext
-        if context.master.startswith("local"):
-            # Every state partition commits a file per batch, and adaptive execution cannot merge them.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        return settings
+        return current.publish()
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

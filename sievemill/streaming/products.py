@@ -6,33 +6,37 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from sievemill.frames import local_frame
+from sievemill.frames import local_frame, union_of
 from sievemill.operators import ingest
 from sievemill.operators.clustering import ClusterModel, cluster_means
 from sievemill.operators.profile import missing_profile
-from sievemill.schemas import CODE, PREDICTION
-from sievemill.sources.export import Export
+from sievemill.schemas import CODE, PREDICTION, product_schema
+from sievemill.sources.export import Export, exports_in
 from sievemill.sources.folders import read_manifest, write_manifest
+from sievemill.sources.headers import SOURCE_FILE
 from sievemill.streaming.job import StreamJob
 from sievemill.streaming.tables import BatchLog, KeyedTable, batch_folder, stored_batches
 
 
-def follow_export(export: Export, selected: Sequence[str], job: StreamJob) -> tuple[DataFrame, DataFrame]:
-    """Load arriving export lines into `products` and the incomplete ones into `quarantine`; returns both."""
-    spark, columns = export.lines.sparkSession, ingest.loaded_columns(selected)
-    # Only bad lines keep their bytes, so the batch that is held between the two writes is narrow.
-    rows = ingest.strict_products(export, columns, F.when(~ingest.is_complete(export), F.col("line")).alias("line"))
+def follow_export(lines: DataFrame, selected: Sequence[str], job: StreamJob) -> tuple[DataFrame, DataFrame]:
+    """Load a `stream_export` into `products` and its incomplete lines into `quarantine`; returns both.
 
-    def good(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("line").isNull()).drop("line")
-
-    def bad(batch: DataFrame) -> DataFrame:
-        return ingest.bad_lines(Export(export.header, batch.select("line")))
-
-    products = BatchLog(spark, job.path("products"), good(rows).schema)
-    quarantine = BatchLog(spark, job.path("quarantine"), bad(rows).schema)
-    job.route(rows, {products: good, quarantine: bad})
+    Each file is read under its own header. One that lacks a selected field stops the stream and is named.
+    """
+    spark, columns = lines.sparkSession, ingest.loaded_columns(selected)
+    products = BatchLog(spark, job.path("products"), product_schema(columns, DoubleType()))
+    quarantine = BatchLog(spark, job.path("quarantine"), ingest.bad_lines(Export((), lines.select("line"))).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        exports = exports_in(batch)
+        if exports:
+            complete = (replace(export, lines=export.lines.where(ingest.is_complete(export))) for export in exports)
+            products.write(union_of(ingest.strict_products(export, columns) for export in complete), batch_id)
+            quarantine.write(union_of(map(ingest.bad_lines, exports)).drop(SOURCE_FILE), batch_id)
+
+    job.for_each_batch(lines, store)
     return products.read(), quarantine.read()
 
 
@@ -51,7 +55,7 @@ def follow_product_clusters(products: DataFrame, model: ClusterModel, job: Strea
     path = job.path("product_clusters")
     clusters = KeyedTable(products.sparkSession, path, revisions.schema, (CODE,), newest_by=newest_by).create()
     job.for_each_batch(revisions, lambda batch, batch_id: clusters.write(clusters.merge(batch), batch_id))
-    return clusters.read()
+    return clusters.publish()
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from sievemill.functions.text import or_unknown
 from sievemill.functions.times import utc_date
 from sievemill.operators import requests as request_ops
 from sievemill.operators.classifier import Classifier
+from sievemill.operators.lookup import rows_needed_by
 from sievemill.operators.monitoring import daily_hits, with_accuracy
+from sievemill.schemas import LABEL
 from sievemill.streaming.job import StreamJob, first_arrivals
 from sievemill.streaming.tables import KeyedTable
 
@@ -47,21 +49,25 @@ def follow_status_counts(requests: DataFrame, job: StreamJob) -> DataFrame:
     schema = counted(statuses).schema
     counts = KeyedTable(requests.sparkSession, job.path("status_counts"), schema, keys, additive=True).create()
     job.with_growing_state().for_each_batch(distinct, lambda batch, batch_id: counts.write(counted(batch), batch_id))
-    return counts.read()
+    return counts.publish()
 
 
 def follow_daily_accuracy(log: DataFrame, samples: DataFrame, runs: DataFrame, job: StreamJob) -> DataFrame:
     """Keep each model's hits per UTC date in `daily_hits`, and return them with their accuracy.
 
-    The joins run inside each batch, where that batch's hot samples and runs can be found and salted.
+    The joins run inside each batch, where that batch's hot samples and runs can be found and salted. The two
+    lookup tables are cached for the run, and cut down to a batch's keys before they are shuffled.
     """
     schema = StructType.fromDDL("score_date date, model_name string, n_judged bigint, n_correct bigint")
     keys = ("score_date", "model_name")
     hits = KeyedTable(log.sparkSession, job.path("daily_hits"), schema, keys, additive=True).create()
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            hits.write(daily_hits(batch, samples, runs), batch_id)
+    with cached(samples.select("sample_id", LABEL)) as labels, cached(runs.select("run_id", "model_name")) as models:
 
-    job.for_each_batch(log.select("prediction_id", "run_id", "sample_id", "scored_at", "predicted"), store)
-    return with_accuracy(hits.read())
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                needed = rows_needed_by(batch, labels, "sample_id"), rows_needed_by(batch, models, "run_id")
+                hits.write(daily_hits(batch, *needed), batch_id)
+
+        job.for_each_batch(log.select("prediction_id", "run_id", "sample_id", "scored_at", "predicted"), store)
+    return with_accuracy(hits.publish())

@@ -65,4 +65,4 @@ def follow_throughput(messages: DataFrame, job: StreamJob) -> DataFrame:
         log.info("consumed %d messages at %.4f per second", total or 0, total / seconds if seconds else 0)
 
     job.for_each_batch(minutes, arrivals.write, report)
-    return summaries.cumulative_throughput(arrivals.read())
+    return summaries.cumulative_throughput(arrivals.publish())

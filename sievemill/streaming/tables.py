@@ -1,7 +1,7 @@
 """Tables that streams write batch by batch. Each batch has its own folder, so a replay changes nothing."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from sievemill.frames import local_frame
 from sievemill.sources import folders
 
 _BATCH = "batch_id"
+_CHANGES = "_changes"
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,7 +39,11 @@ class KeyedTable:
     A batch stores only its own rows, at most one per key, so its cost does not grow with the table.
     Reading merges the stored versions of a key: they are summed if the table is `additive`, and otherwise
     the highest by `newest_by`, then by batch, wins. Every `snapshot_every`-th batch stores the whole merged
-    table instead, which bounds the work of a read. Folders before the last snapshot are no longer read.
+    table instead, which bounds the work of a read. A writer then removes the folders that it wrote itself
+    before the snapshot ahead of that one, so that a read or a replay that is under way loses nothing.
+
+    The batches lie in `<path>_changes`. `path` itself is for other readers: `publish` puts the merged table there
+    as plain Parquet, which every job does when its stream stops.
     """
 
     spark: SparkSession
@@ -48,27 +53,39 @@ class KeyedTable:
     additive: bool = False
     newest_by: tuple[str, ...] = ()
     snapshot_every: int = 50
+    _own_batches: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def create(self) -> "KeyedTable":
         """Store this definition unless the table has one, and return the table as it is defined."""
         if not folders.exists(self.spark, self._folder(0)):
             rules = {name: getattr(self, name) for name in ("keys", "additive", "newest_by", "snapshot_every")}
-            folders.write_manifest(self.spark, self.path, rules | {"schema": self.schema.jsonValue()})
+            folders.write_manifest(self.spark, self.path + _CHANGES, rules | {"schema": self.schema.jsonValue()})
         return self.open(self.spark, self.path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """An existing table, from any session, also while its stream is running."""
-        rules = folders.read_manifest(spark, path)
+        rules = folders.read_manifest(spark, path + _CHANGES)
         schema, keys, newest_by = StructType.fromJson(rules["schema"]), tuple(rules["keys"]), tuple(rules["newest_by"])
         return cls(spark, path, schema, keys, rules["additive"], newest_by, rules["snapshot_every"])
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self.snapshot_every == 0:
+        is_snapshot = batch_id > 0 and batch_id % self.snapshot_every == 0
+        if is_snapshot:
             earlier = self._versions(range(batch_id - self.snapshot_every, batch_id))
             changes = self.merge(earlier.unionByName(changes.withColumn(_BATCH, F.lit(batch_id))))
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(batch_id))
+        self._own_batches.add(batch_id)
+        if is_snapshot:
+            for superseded in [own for own in self._own_batches if own < batch_id - self.snapshot_every]:
+                folders.remove_own_folder(self.spark, self._folder(superseded))
+                self._own_batches.remove(superseded)
+
+    def publish(self) -> DataFrame:
+        """Replace the plain copy at `path` by the table as it is now, and return that copy."""
+        self.read().write.mode("overwrite").parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         last = self._last_batch()
@@ -90,15 +107,16 @@ class KeyedTable:
         return by_key.select(*self.keys, "_merged.*").select(*self.schema.names)
 
     def _last_batch(self) -> int | None:
-        stored = stored_batches(self.spark, self.path)
+        stored = stored_batches(self.spark, self.path + _CHANGES)
         complete = (at for at in reversed(stored) if folders.exists(self.spark, f"{self._folder(at)}/_SUCCESS"))
         return next(complete, None)
 
     def _versions(self, batch_ids: range) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path + _CHANGES)
+        return reader.parquet(*map(self._folder, batch_ids))
 
     def _folder(self, batch_id: int) -> str:
-        return batch_folder(self.path, batch_id)
+        return batch_folder(self.path + _CHANGES, batch_id)
 
 
 def batch_folder(path: str, batch_id: int) -> str:

@@ -15,7 +15,7 @@ from sievemill.sources.export import stream_export
 from sievemill.sources.tables import ParquetDatabase
 from sievemill.streaming import products, scoring, summaries
 from sievemill.streaming.job import StreamJob
-from sievemill.streaming.tables import KeyedTable
+from sievemill.streaming.tables import KeyedTable, stored_batches
 from sievemill.streaming.words import follow_word_counts
 from tests.kernels import LARGE, MESSAGE_SCHEMA, REQUEST_SCHEMA, SMALL, body, message
 from tests.support import assert_rows, instant, write_files
@@ -72,6 +72,22 @@ def test_a_resent_summary_is_remembered_on_disk_across_restarts(across_a_crash,
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_samples_are_unpacked_once(across_a_crash):
+    payload = b'{"sample_predictions": [{"target": 1}, {"target": 2}]}'
+    samples = across_a_crash(summaries.follow_samples, MESSAGE_SCHEMA, [(1, EARLY, payload)], [(2, LATE, payload)])
+    assert_rows(samples.select("message_id", "sample_no"), [(1, 1), (1, 2), (2, 1), (2, 2)])
+
+
+def test_dead_letters_are_kept_once(across_a_crash):
+    letters = across_a_crash(summaries.follow_dead_letters, *MESSAGES[:2], [(6, LATE, b"[]")])
+    assert_rows(letters.select("message_id", "kind"), [(2, "non_json"), (6, "wrong_shape")])
+
+
+def test_producer_totals_count_each_message_once_and_are_plain_parquet(across_a_crash, spark, job):
+    assert_rows(across_a_crash(summaries.follow_producer_totals, *MESSAGES), [("worker", 4, 13, 0)])
+    assert_rows(spark.read.parquet(job.path("producer_totals")), [("worker", 4, 13, 0)])
+
+
 def test_a_message_decades_late_corrects_its_hour(across_a_crash):
     expected = [(instant("1970-01-01T02:00"), "worker", 3, 12), (instant("2001-09-09T01:00"), "worker", 1, 1)]
     assert_rows(across_a_crash(summaries.follow_hourly_volume, *MESSAGES), expected)
@@ -147,9 +163,9 @@ def test_export_files_are_loaded_once_as_they_arrive(spark, job, tmp_path):
     folder = write_files(tmp_path / "in", {"a.tsv": "code\tfat\n1\t2\ncut short\n"})
     products.follow_export(stream_export(spark, folder), ["fat"], job)
     forget_first_commit(job)
-    write_files(tmp_path / "in", {"b.tsv": "code\tfat\n1\t2\n3\tn/a\n"})
+    write_files(tmp_path / "in", {"b.tsv": "code\tfat\n1\t2\n3\tn/a\ncode\tfat\n", "c.tsv": "fat\tcode\n5\t4\n"})
     loaded, quarantine = products.follow_export(stream_export(spark, folder), ["fat"], job)
-    assert_rows(loaded, [("1", 2.0), ("1", 2.0), ("3", None)])
+    assert_rows(loaded, [("1", 2.0), ("1", 2.0), ("3", None), ("code", None), ("4", 5.0)])
     assert_rows(quarantine.select("line", "reason"), [(b"cut short", "too_few_fields")])
 
 
@@ -159,16 +175,18 @@ def test_a_batch_of_words_stores_only_the_counts_that_changed(spark, job, tmp_pa
     for name, text in [("a.txt", "rye oats"), ("b.txt", "rye")]:
         counts = follow_word_counts(spark, write_files(tmp_path / "in", {name: text}), job)
     assert_rows(counts, [("rye", 2), ("oats", 1)])
-    assert_rows(spark.read.parquet(job.path("word_counts/batch_id=1")), [("rye", 2)])
+    assert_rows(spark.read.parquet(job.path("word_counts")), [("rye", 2), ("oats", 1)])
+    assert_rows(spark.read.parquet(job.path("word_counts_changes/batch_id=1")), [("rye", 2)])
 
 
-def test_a_keyed_table_reads_from_its_last_complete_snapshot(spark, tmp_path):
-    schema = StructType.fromDDL("key string, n bigint")
-    table = KeyedTable(spark, str(tmp_path), schema, ("key",), additive=True, snapshot_every=2).create()
+def test_a_keyed_table_reads_from_its_last_complete_snapshot_and_prunes_superseded_ones(spark, tmp_path):
+    schema, path = StructType.fromDDL("key string, n bigint"), str(tmp_path / "sums")
+    table = KeyedTable(spark, path, schema, ("key",), additive=True, snapshot_every=2).create()
     for batch_id in [0, 1, 2, 2, 3, 3, 4, 5]:
         table.write(local_frame(spark, [("all", 1), (f"odd {batch_id % 2}", batch_id)], schema), batch_id)
-    (tmp_path / "batch_id=6").mkdir()
-    current = KeyedTable.open(spark, str(tmp_path)).read()
+    assert stored_batches(spark, f"{path}_changes") == [2, 3, 4, 5]
+    (tmp_path / "sums_changes/batch_id=6").mkdir()
+    current = KeyedTable.open(spark, path).read()
     assert_rows(current, [("all", 6), ("odd 0", 6), ("odd 1", 9)])
     assert {Path(file).parent.name for file in current.inputFiles()} == {"batch_id=4", "batch_id=5"}
 
