@@ -1,5 +1,7 @@
 """Column profiles. Each takes one scan, however many columns the table has."""
 
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,17 @@ SKETCH_BITS = 14
 # The rank of a quantile is off by at most one in this many values.
 QUANTILE_ACCURACY = 4000
 _MISSING = "count_if({0} IS NULL OR isnan({0}))"
+_MEAN_OF_PRESENT = "avg(nanvl(double({0}), NULL))"
+_FINITE = "IF(abs(double({0})) < double('inf'), double({0}), NULL)"
+# Figures for `per_column`. All but the last are of the finite values.
+MOMENTS = {
+    "n_values": f"count({_FINITE})",
+    "mean": f"avg({_FINITE})",
+    "variance": f"var_pop({_FINITE})",
+    "lowest": f"min({_FINITE})",
+    "highest": f"max({_FINITE})",
+    "mean_of_present": _MEAN_OF_PRESENT,
+}
 
 
 def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
@@ -24,6 +37,11 @@ def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]
     return [name for name in numeric if name not in excluding]
 
 
+def integer_columns(rows: DataFrame) -> list[str]:
+    """The columns of an integer type."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `n_rows` of several tables, counted in one job."""
     counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items()]
@@ -86,10 +104,11 @@ def exact_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
-def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like `exact_profile`, but `n_distinct` comes from a sketch, so only sketches are shuffled."""
+def estimated_profile(rows: DataFrame, columns: Sequence[str], more: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `exact_profile`, but `n_distinct` comes from a sketch, so only sketches are shuffled. Takes more figures."""
     estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({{0}}), {SKETCH_BITS}))"
-    return per_column(folded(rows), columns, n_rows="count(*)", n_missing=_MISSING, n_distinct=estimate)
+    figures = {"n_rows": "count(*)", "n_missing": _MISSING, "n_distinct": estimate}
+    return per_column(folded(rows), columns, **figures, **(more or {}))
 
 
 def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +119,7 @@ def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         n_rows="count(*)",
         n_missing=_MISSING,
         missing_ratio=f"try_divide({_MISSING}, count(*))",
-        mean="avg(nanvl(double({0}), NULL))",
+        mean=_MEAN_OF_PRESENT,
     )
 
 
@@ -127,6 +146,33 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int
     )
 
 
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every two columns, in the given order: the `n_pairs` rows where both are finite, and their `correlation`.
+
+    It is null unless both vary on those rows. A first scan brings each column near 1 by a power of two, so that no
+    square overflows. In the second, each row's pairs are generated and summed up within its task.
+    """
+    largest = rows.agg(*(F.max(F.abs(finite_or(name, None))) for name in columns)).first()
+    units = (math.ldexp(0.5, math.frexp(size or 1)[1]) for size in largest)
+    values = F.array(*(finite_or(name, None) / unit for name, unit in zip(columns, units)))
+    x, y = F.col("x"), F.col("y")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    found = (
+        rows.select(values.alias("values"))
+        .select("values", F.posexplode("values").alias("a", "x"))
+        .where(x.isNotNull())
+        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        .where((F.col("a") < F.col("b")) & y.isNotNull())
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
+    )
+    places = itertools.combinations(range(len(columns)), 2)
+    schema = "a int, b int, column_a string, column_b string"
+    pairs = local_frame(rows.sparkSession, ([a, b, columns[a], columns[b]] for a, b in places), schema)
+    return pairs.join(found, ["a", "b"], "left").drop("a", "b").fillna(0, "n_pairs")
+
+
 def rows_with_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that lack any of the columns, with `n_missing` and the names in `missing_columns`."""
     flags = {name: is_missing(column(name)) for name in columns}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sievemill.functions.names import column
 from sievemill.functions.numbers import is_missing
-from sievemill.operators.profile import estimated_profile, exact_profile, numeric_columns
+from sievemill.operators.profile import MOMENTS, estimated_profile, exact_profile, numeric_columns
 
 log = logging.getLogger(__name__)
 
@@ -55,27 +55,59 @@ def quality_report(
     return gate.with_verdicts(profile(rows, _candidates(rows, id_columns)).drop("n_null"))
 
 
-def good_columns(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] = ()) -> list[str]:
-    """The columns that pass the gate, in table order. Every verdict is logged.
+@dataclass(frozen=True)
+class Verdict:
+    """What the gate found in one column. The unique ratio is exact unless it is marked as `estimated`."""
+
+    column_name: str
+    missing_ratio: float
+    unique_ratio: float
+    kept: bool
+    reason: str
+    estimated: bool
+
+
+@dataclass(frozen=True)
+class Assessment:
+    """The verdict on each numeric column, in table order, and the `MOMENTS` of those that are kept."""
+
+    report: list[Verdict]
+    moments: list[Row]
 
-    Counting distinct values exactly shuffles them, so sketches screen the columns first. Only a column
-    whose verdict could hinge on the sketch's error is then counted exactly.
+    @property
+    def features(self) -> list[str]:
+        return [stats.column_name for stats in self.moments]
+
+
+def assess(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] = (), screen: bool = False) -> Assessment:
+    """Apply the gate and log every verdict. The same scan finds all that filling and scaling the columns needs.
+
+    Counting distinct values exactly shuffles them. With `screen`, sketches estimate them instead, and only a
+    column whose verdict could hinge on the sketch's error is counted exactly. The verdicts are the same.
 
     Raises ValueError if there is no row, no numeric column or no column that passes.
     """
-    verdicts = {one.column_name: one for one in quality_report(rows, gate, id_columns, exact=False).collect()}
-    close = [name for name, verdict in verdicts.items() if _is_close_call(verdict, gate)]
-    if close:
-        verdicts |= {one.column_name: one for one in gate.with_verdicts(exact_profile(rows, close)).collect()}
-    in_order = [verdicts[name] for name in rows.columns if name in verdicts]
-    for verdict in in_order:
+    candidates = _candidates(rows, id_columns)
+    found = {one.column_name: one for one in gate.with_verdicts(estimated_profile(rows, candidates, MOMENTS)).collect()}
+    to_count = [name for name in candidates if not screen or _is_close_call(found[name], gate)]
+    counted = gate.with_verdicts(exact_profile(rows, to_count)).collect() if to_count else []
+    final = found | {one.column_name: one for one in counted}
+    report = [
+        Verdict(name, one.missing_ratio, one.unique_ratio, one.kept, one.reason, name not in to_count)
+        for name, one in zip(candidates, map(final.get, candidates))
+    ]
+    for verdict in report:
+        unique = f"about {verdict.unique_ratio:.2g}" if verdict.estimated else f"{verdict.unique_ratio:.6g}"
         outcome = "kept" if verdict.kept else f"rejected ({verdict.reason})"
-        ratios = f"missing {verdict.missing_ratio:.4f}, unique {verdict.unique_ratio:.2g}"
-        log.info("column %s: %s, %s", verdict.column_name, ratios, outcome)
-    kept = [verdict.column_name for verdict in in_order if verdict.kept]
-    if not kept:
+        log.info("column %s: missing %.6g, unique %s, %s", verdict.column_name, verdict.missing_ratio, unique, outcome)
+    if not any(verdict.kept for verdict in report):
         raise ValueError(f"no column passes {gate}")
-    return kept
+    return Assessment(report, [found[verdict.column_name] for verdict in report if verdict.kept])
+
+
+def good_columns(rows: DataFrame, gate: QualityGate, id_columns: Sequence[str] = ()) -> list[str]:
+    """The columns that pass the gate, in table order."""
+    return assess(rows, gate, id_columns, screen=True).features
 
 
 def gate_sweep(rows: DataFrame, gates: Sequence[QualityGate], id_columns: Sequence[str] = ()) -> DataFrame:

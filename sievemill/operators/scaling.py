@@ -1,19 +1,18 @@
 """Filling and standardising features, fitted in one pass and reusable on any later table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from sievemill.frames import local_frame
 from sievemill.functions.literals import sql_double
 from sievemill.functions.names import column, quoted
 from sievemill.functions.numbers import finite_or
-from sievemill.operators.profile import finite_values, per_column
+from sievemill.operators.profile import MOMENTS, integer_columns, per_column
 from sievemill.sources.folders import read_manifest, write_manifest
 
 
@@ -46,19 +45,13 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str], truncate_integers: bool = False) -> "Scaling":
         """Fit on the finite values. With `truncate_integers`, integer columns are filled with whole numbers."""
-        moments = per_column(
-            finite_values(rows, names),
-            names,
-            n_rows="count(*)",
-            n_values="count({0})",
-            mean="avg({0})",
-            variance="var_pop({0})",
-            lowest="min({0})",
-            highest="max({0})",
-        )
-        whole = {field.name for field in rows.schema if truncate_integers and isinstance(field.dataType, IntegralType)}
-        found = {stats.column_name: stats for stats in moments.collect()}
-        return cls(tuple(_scale_from(found[name], name in whole) for name in names))
+        found = {stats.column_name: stats for stats in per_column(rows, names, n_rows="count(*)", **MOMENTS).collect()}
+        return cls.from_moments([found[name] for name in names], integer_columns(rows) if truncate_integers else ())
+
+    @classmethod
+    def from_moments(cls, moments: Sequence[Row], whole: Collection[str] = ()) -> "Scaling":
+        """The scaling of columns whose `MOMENTS` are known. Those named in `whole` are filled with whole numbers."""
+        return cls(tuple(_scale_from(stats, stats.column_name in whole) for stats in moments))
 
     @property
     def names(self) -> list[str]:

@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 
 from sievemill.functions.names import column, quoted
 from sievemill.functions.numbers import nan_to_null
-from sievemill.operators.impute import fill_nulls
-from sievemill.operators.quality import QualityGate, good_columns
+from sievemill.operators.quality import QualityGate, Verdict, assess
+from sievemill.operators.scaling import Scaling
 from sievemill.schemas import PREDICTION
 from sievemill.sources.tables import LOAD_ID, Table
 
 
 @dataclass(frozen=True)
 class MartView:
-    """A published view, as `spark.table` names it, and its feature columns."""
+    """A published view, as `spark.table` names it, with its features, their scales and every column's verdict."""
 
     name: str
     features: list[str]
+    scaling: Scaling
+    report: list[Verdict]
 
 
 @dataclass(frozen=True)
 class DataMart:
-    """Prepares tables for models and stores their results. Id columns pass through and are never features."""
+    """Prepares tables for models and stores their results. Id columns pass through and are never features.
+
+    A job that needs only the verdicts may set `screen`, which saves the shuffle of exact unique ratios.
+    """
 
     gate: QualityGate = QualityGate()
     id_columns: Sequence[str] = ()
+    screen: bool = False
 
     def publish(self, table: Table) -> MartView:
         """Publish `<table>_processed`, over any earlier view: the ids, and the good numeric columns as doubles.
@@ -38,12 +44,14 @@ class DataMart:
 
     def publish_rows(self, table_name: str, rows: DataFrame) -> MartView:
         """Like `publish`, for a table that has been read already."""
-        features = good_columns(rows, self.gate, self.id_columns)
-        doubles = (nan_to_null(column(name)).alias(name) for name in features)
-        processed = fill_nulls(rows.select(*map(column, self.id_columns), *doubles), features)
-        view = MartView(quoted(f"{table_name}_processed"), features)
-        processed.createOrReplaceTempView(view.name)
-        return view
+        found = assess(rows, self.gate, self.id_columns, self.screen)
+        filled = (
+            F.coalesce(nan_to_null(column(stats.column_name)), F.lit(stats.mean_of_present)).alias(stats.column_name)
+            for stats in found.moments
+        )
+        name = quoted(f"{table_name}_processed")
+        rows.select(*map(column, self.id_columns), *filled).createOrReplaceTempView(name)
+        return MartView(name, found.features, Scaling.from_moments(found.moments), found.report)
 
     def store(self, assignments: DataFrame, table: Table, load_id: str | None = None) -> None:
         """Append cluster assignments, with the cluster as a float, to a table that is created if need be."""

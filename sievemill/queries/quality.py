@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievemill.frames import local_frame
 from sievemill.functions.numbers import zero_if_tiny
 from sievemill.functions.text import or_unknown
 from sievemill.operators import profile
 from sievemill.operators.impute import fill_nulls, impute_missing
-from sievemill.operators.quality import QualityGate, gate_sweep, good_columns, quality_report
+from sievemill.operators.quality import QualityGate, assess, gate_sweep, quality_report
 from sievemill.operators.scaling import Scaling
 from sievemill.plans.mart import DataMart
 from sievemill.queries.inputs import PRODUCT_IDS, STANDARD_GATE, read, stream, table
@@ -52,6 +53,13 @@ def approx_measure_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return profile.quantiles(read(spark, tables, "products"), MEASURES, [1, 25, 50, 75, 99])
 
 
+def column_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """The correlation of every two numeric columns, to find features that would count twice in a clustering."""
+    products = read(spark, tables, "products")
+    pairs = profile.correlations(products, profile.numeric_columns(products, excluding=PRODUCT_IDS))
+    return pairs.withColumn("correlation", zero_if_tiny(F.col("correlation")))
+
+
 def rows_with_missing_measures(spark: SparkSession, tables: str) -> DataFrame:
     """The products that lack a measure, and which ones they lack."""
     incomplete = profile.rows_with_missing(read(spark, tables, "products"), MEASURES)
@@ -66,9 +74,9 @@ def stream_missing_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_means(spark: SparkSession, tables: str) -> DataFrame:
     """The value that the mart fills the gaps of each kept column with."""
-    products = read(spark, tables, "products")
-    kept = good_columns(products, STANDARD_GATE, PRODUCT_IDS)
-    return profile.missing_profile(products, kept).select("column_name", "mean")
+    kept = assess(read(spark, tables, "products"), STANDARD_GATE, PRODUCT_IDS, screen=True).moments
+    means = ([stats.column_name, stats.mean_of_present] for stats in kept)
+    return local_frame(spark, means, "column_name string, mean double")
 
 
 def impute_missing_with_mean(spark: SparkSession, tables: str) -> DataFrame:

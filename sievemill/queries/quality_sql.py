@@ -110,3 +110,15 @@ SELECT product_id, code, column_name,
        if(missing, avg(value) FILTER (NOT missing) OVER (PARTITION BY column_name), value) AS value
 FROM cells WHERE column_name IN (SELECT column_name FROM profile WHERE {_KEPT})
 """
+
+COLUMN_CORRELATIONS = f"""
+WITH {_CELLS},
+pairs AS (
+    SELECT a.column_name AS column_a, b.column_name AS column_b, isfinite(a.value) AND isfinite(b.value) AS usable,
+           if(usable, a.value, NULL) AS x, if(usable, b.value, NULL) AS y
+    FROM cells a JOIN cells b ON a.product_id = b.product_id AND a.place < b.place
+)
+SELECT column_a, column_b, count(x) AS n_pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN if(abs(corr(x, y)) < 1e-7, 0, corr(x, y)) END AS correlation
+FROM pairs GROUP BY column_a, column_b
+"""

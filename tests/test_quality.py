@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sievemill.frames import local_frame
 from sievemill.operators import profile
 from sievemill.operators.impute import fill_nulls, impute_missing
-from sievemill.operators.quality import QualityGate, gate_sweep, good_columns, quality_report
+from sievemill.operators.quality import QualityGate, Verdict, gate_sweep, good_columns, quality_report
 from sievemill.operators.scaling import Scaling
 from sievemill.plans.mart import DataMart
 from sievemill.sources.tables import ParquetDatabase
@@ -124,3 +124,21 @@ def test_the_mart_publishes_over_its_earlier_view(spark, tmp_path):
     assert_rows(spark.sql("SELECT * FROM stock_processed"), [(1, 1.0, 5.0), (2, 2.0, 5.0), (3, 1.5, 5.0)])
     DataMart(QualityGate(max_missing=0.5), ["id"]).publish(table)
     assert spark.table("stock_processed").columns == ["id", "n"]
+
+
+def test_the_mart_reports_exact_ratios_unless_it_is_told_to_screen(spark):
+    rows = spark.range(200_000).selectExpr("id % 197777 AS varied", "nullif(id % 8, 0) AS dull")
+    assert DataMart().publish_rows("wide", rows).report == [
+        Verdict("varied", 0.0, 197_777 / 200_000, kept=True, reason="", estimated=False),
+        Verdict("dull", 1 / 8, 8 / 200_000, kept=False, reason="unique", estimated=False),
+    ]
+    screened = DataMart(screen=True).publish_rows("wide", rows)
+    assert [(verdict.kept, verdict.estimated) for verdict in screened.report] == [(True, True), (False, True)]
+    assert screened.scaling == Scaling.fit(rows, ["varied"])
+
+
+def test_correlations_use_the_rows_where_both_are_finite_at_any_scale(spark):
+    rows = [(1.0, -1e300, 0.1, None), (2.0, -2e300, 0.1, None), (4.0, -4e300, 0.1, 1), (NAN, INF, 7.0, 2)]
+    found = profile.correlations(local_frame(spark, rows, "a double, b double, c double, d int"), list("abcd"))
+    constant = [("a", "c", 3, None), ("b", "c", 3, None), ("a", "d", 1, None), ("b", "d", 1, None)]
+    assert_rows(found, [("a", "b", 3, -1.0), ("c", "d", 2, 1.0), *constant])
