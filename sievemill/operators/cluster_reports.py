@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
-from sievemill.frames import in_parallel, local_frame
+from sievemill.frames import cached, in_parallel, local_frame
 from sievemill.functions.literals import constant_map, sql_double
 from sievemill.functions.names import column
-from sievemill.operators.clustering import ClusterModel, KMeansSettings, fit_clusters, with_squared_distances
+from sievemill.operators.clustering import ClusterModel, KMeansSettings, fit_vectors, with_squared_distances
 from sievemill.operators.scaling import Scaling
 from sievemill.schemas import PREDICTION
 
+_CLEAR_WEIGHT = 1e-6
+
 
 @dataclass(frozen=True)
 class ClusterScore:
@@ -72,28 +76,54 @@ def cluster_outliers(rows: DataFrame, model: ClusterModel, key: str, n: int = 10
     )
 
 
-def score_clusters(rows: DataFrame, model: ClusterModel) -> list[ClusterScore]:
-    """The cost and the exact mean silhouette, under squared Euclidean distance, of each non-empty cluster.
+def project_to_plane(rows: DataFrame, model: ClusterModel) -> DataFrame:
+    """Assign the rows and add `pc1` and `pc2`, their place on the first two principal components of their points.
 
-    A point's mean squared distance to a cluster's points is its squared distance to their mean plus
-    their variance. So two passes replace all pairs: one for those moments and one for the scores.
+    One aggregate gives the scatter matrix, of a row per feature. Each direction's first clear weight is positive.
     """
-    coordinates = model.coordinates
-    points = model.with_nearest(model.with_points(rows))
-    clusters = sorted(
-        points.groupBy("_nearest")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("squared_distance").alias("within_ss"),
-            F.array(*map(F.avg, coordinates)).alias("mean"),
-            sum(map(F.var_pop, coordinates)).alias("variance"),
-        )
-        .collect()
+    names = model.coordinates
+    upper = np.triu_indices(len(names))
+    covariances = (f"covar_pop({names[a]}, {names[b]})" for a, b in zip(*upper))
+    scatter = np.zeros((len(names), len(names)))
+    scatter[upper] = [value or 0.0 for value in model.with_points(rows).selectExpr(*covariances).first()]
+
+    places = {"pc1": F.lit(0.0), "pc2": F.lit(0.0)}
+    for place, direction in zip(list(places), np.linalg.eigh(scatter, "U").eigenvectors.T[::-1]):
+        weights = direction * np.sign(direction[np.abs(direction) > _CLEAR_WEIGHT][0])
+        places[place] = F.expr(" + ".join(f"{name} * {sql_double(weight)}" for name, weight in zip(names, weights)))
+    return model.with_points(model.assign(rows)).withColumns(places).drop(*names)
+
+
+def score_clusters(points: DataFrame, models: Sequence[ClusterModel]) -> list[list[ClusterScore]]:
+    """Per model, the cost and the exact mean silhouette, under squared Euclidean distance, of each non-empty cluster.
+
+    A point's mean squared distance to a cluster's points is its squared distance to their mean plus their variance.
+    So two passes replace all pairs, for all models together: one for those moments and one for the scores.
+    """
+    coordinates = models[0].coordinates
+    for at, model in enumerate(models):
+        renamed = {"_nearest": f"_nearest_{at}", "squared_distance": f"_cost_{at}"}
+        points = model.with_nearest(points).withColumnsRenamed(renamed)
+
+    def by_cluster(rows: DataFrame, figure: str) -> GroupedData:
+        entries = ", ".join(f"{at}, _nearest_{at}, {figure}_{at}" for at in range(len(models)))
+        stacked = F.expr(f"stack({len(models)}, {entries})").alias("model", "centre", "figure")
+        return rows.select(*coordinates, stacked).groupBy("model", "centre")
+
+    moments = by_cluster(points, "_cost").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("figure").alias("within_ss"),
+        F.array(*map(F.avg, coordinates)).alias("mean"),
+        sum(map(F.var_pop, coordinates)).alias("variance"),
     )
-    silhouettes = _mean_silhouettes(points, coordinates, clusters) if len(clusters) > 1 else {}
+    found = sorted(moments.collect())
+    clusters = [[cluster for cluster in found if cluster.model == at] for at in range(len(models))]
+    for at, own_clusters in enumerate(clusters):
+        points = _with_silhouette(points, coordinates, own_clusters, at)
+    means = {(at, centre): mean for at, centre, mean in by_cluster(points, "_silhouette").avg("figure").collect()}
     return [
-        ClusterScore(model.ids[index], n_rows, within_ss, silhouettes.get(index, 0.0))
-        for index, n_rows, within_ss, *_ in clusters
+        [ClusterScore(model.ids[one.centre], one.n_rows, one.within_ss, means[one.model, one.centre]) for one in own]
+        for model, own in zip(models, clusters)
     ]
 
 
@@ -104,7 +134,7 @@ def overall_silhouette(scores: Sequence[ClusterScore]) -> float:
 
 def silhouette_report(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """One row per non-empty cluster with its mean silhouette, beside that of all rows."""
-    scores = score_clusters(rows, model)
+    (scores,) = score_clusters(model.with_points(rows), [model])
     return local_frame(
         rows.sparkSession,
         ([score.cluster_id, score.n_rows, score.silhouette, overall_silhouette(scores)] for score in scores),
@@ -115,12 +145,17 @@ def silhouette_report(rows: DataFrame, model: ClusterModel) -> DataFrame:
 def compare_cluster_counts(
     rows: DataFrame, scaling: Scaling, counts: Sequence[int], settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
-    """Fit a model for each k and compare cost and silhouette. `best` marks the highest silhouette."""
+    """Fit a model for each k and compare cost and silhouette. `best` marks the highest silhouette.
 
-    def trial(k: int) -> list[ClusterScore]:
-        return score_clusters(rows, fit_clusters(rows, scaling, replace(settings, k=k)))
-
-    trials = dict(zip(counts, in_parallel(rows.sparkSession, trial, counts)))
+    The source is read once. All fits share one cache of its vectors, and the models are scored together.
+    """
+    if rows.isEmpty():
+        raise ValueError("the table has no rows")
+    with cached(scaling.standardize(rows).select("features")) as vectors:
+        models = in_parallel(rows.sparkSession, lambda k: fit_vectors(vectors, scaling, replace(settings, k=k)), counts)
+        point = vector_to_array(F.col("features"))
+        points = vectors.select(*(point[at].alias(name) for at, name in enumerate(models[0].coordinates)))
+        trials = dict(zip(counts, score_clusters(points, models)))
     best = max(trials, key=lambda k: (overall_silhouette(trials[k]), -k))
     # The squares of a standardised column that varies add up to the number of rows less one.
     n_rows = sum(score.n_rows for score in trials[best])
@@ -135,22 +170,22 @@ def compare_cluster_counts(
     )
 
 
-def _mean_silhouettes(points: DataFrame, coordinates: Sequence[str], clusters: Sequence[Row]) -> dict[int, float]:
-    """By centre index. A point alone in its cluster has no mean distance to the others, and scores 0."""
-    to_cluster = {
-        cluster["_nearest"]: f"_distances[{at}] + {sql_double(cluster.variance)}" for at, cluster in enumerate(clusters)
-    }
+def _with_silhouette(points: DataFrame, coordinates: Sequence[str], clusters: Sequence[Row], model: int) -> DataFrame:
+    """Add a model's `_silhouette_<n>`. It is 0 for a point that is alone in its cluster or has no other cluster."""
+    name, nearest = f"_silhouette_{model}", f"_nearest_{model}"
+    if len(clusters) < 2:
+        return points.withColumn(name, F.lit(0.0))
+    to_cluster = {one.centre: f"_distances[{at}] + {sql_double(one.variance)}" for at, one in enumerate(clusters)}
 
     def nearest_of(comparison: str) -> Column:
-        among = (f"IF(_nearest {comparison} {index}, {distance}, NULL)" for index, distance in to_cluster.items())
+        among = (f"IF({nearest} {comparison} {index}, {distance}, NULL)" for index, distance in to_cluster.items())
         return F.expr(f"least({', '.join(among)})")
 
-    sizes = constant_map({cluster["_nearest"]: cluster.n_rows for cluster in clusters}, "int", "bigint")
-    size, own, other = sizes[F.col("_nearest")], F.col("_own"), F.col("_other")
-    return dict(
+    sizes = constant_map({cluster.centre: cluster.n_rows for cluster in clusters}, "int", "bigint")
+    size, own, other = sizes[F.col(nearest)], F.col("_own"), F.col("_other")
+    return (
         with_squared_distances(points, coordinates, [cluster.mean for cluster in clusters])
         .withColumns({"_own": F.try_divide(nearest_of("=") * size, size - 1), "_other": nearest_of("<>")})
-        .groupBy("_nearest")
-        .agg(F.avg(F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))))
-        .collect()
+        .withColumn(name, F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0)))
+        .drop("_distances", "squared_distance", "_own", "_other")
     )

@@ -111,7 +111,11 @@ def fit_clusters(rows: DataFrame, scaling: Scaling, settings: KMeansSettings = K
     """Fit centres to all rows with MLlib. There are fewer than k only if there are fewer distinct points."""
     if all(scale.fill is None for scale in scaling.columns) and rows.isEmpty():
         raise ValueError("the table has no rows")
-    features = scaling.standardize(rows).select("features")
+    return fit_vectors(scaling.standardize(rows).select("features"), scaling, settings)
+
+
+def fit_vectors(features: DataFrame, scaling: Scaling, settings: KMeansSettings) -> ClusterModel:
+    """Fit centres to the standardised vectors `features`. MLlib caches them unless the caller has."""
     estimator = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, tol=settings.tolerance)
     centres = estimator.fit(features).clusterCenters()
     if len(centres) < settings.k:

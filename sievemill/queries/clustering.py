@@ -48,7 +48,8 @@ def cluster_through_mart(spark: SparkSession, tables: str) -> DataFrame:
     """Cluster the mart's view of the products under the loose gate; the assignments as the mart stored them."""
     work = new_work_folder(spark, "cluster-mart")
     result = table(spark, work, RESULT_TABLE)
-    model = cluster_mart(DataMart(LOOSE_GATE, PRODUCT_IDS), table(spark, tables, "products"), result, f"{work}/model")
+    mart = DataMart(LOOSE_GATE, PRODUCT_IDS, screen=True)
+    model = cluster_mart(mart, table(spark, tables, "products"), result, f"{work}/model")
     return _stored_assignments(result, model)
 
 
@@ -120,6 +121,13 @@ def cluster_silhouette(spark: SparkSession, tables: str) -> DataFrame:
     return _counting_products(cluster_reports.silhouette_report(*products_and_centres(spark, tables)))
 
 
+def project_clusters_to_plane(spark: SparkSession, tables: str) -> DataFrame:
+    """Every product's saved cluster and its place on the two principal components, to draw the clustering."""
+    projected = cluster_reports.project_to_plane(*products_and_centres(spark, tables))
+    places = (zero_if_tiny(F.col(name)).alias(name) for name in ("pc1", "pc2"))
+    return projected.select("product_id", PREDICTION, *places)
+
+
 def stream_upsert_product_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Each barcode's current cluster, kept up to date as revisions stream in."""
     _, model = products_and_centres(spark, tables)
@@ -127,11 +135,14 @@ def stream_upsert_product_clusters(spark: SparkSession, tables: str) -> DataFram
     return follow_product_clusters(stream(spark, tables, "products"), model, job)
 
 
-def stream_update_centres(spark: SparkSession, tables: str) -> DataFrame:
-    """The saved centres after adapting to the stream of products, and how far each has moved."""
+def stream_update_centres(spark: SparkSession, tables: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The saved centres after adapting to the stream of products, and how far each has moved.
+
+    The centres take one step per batch, which is whole files of about `batch_bytes`, so that size shapes the result.
+    """
     _, model = products_and_centres(spark, tables)
     job = StreamJob(new_work_folder(spark, "adaptive-centres"))
-    return _counting_products(follow_centres(stream(spark, tables, "products"), model, job))
+    return _counting_products(follow_centres(table(spark, tables, "products").read_stream(batch_bytes), model, job))
 
 
 def _stored_assignments(result: Table, model: ClusterModel) -> DataFrame:
