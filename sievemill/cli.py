@@ -22,6 +22,8 @@ from sievemill.schemas import CODE, MEASURES
 from sievemill.session import get_session
 from sievemill.sources.export import read_export, stream_export
 from sievemill.sources.files import write_csv
+from sievemill.sources.folders import temporary_work_folder
+from sievemill.sources.jdbc import JdbcDatabase
 from sievemill.sources.locations import open_database, open_topic
 from sievemill.sources.tables import ParquetTable
 from sievemill.streaming import products, summaries, words
@@ -104,6 +106,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     DATABASE,
     argument("--mode", "how fields are found", choices=["tolerant", "by-header", "by-position"], default="tolerant"),
     COLUMNS,
+    argument("--keep-source", "with by-header, store each row's file too", action="store_true"),
 )
 def load_export(spark: SparkSession, args: Namespace) -> None:
     """Append an export to the product table."""
@@ -111,7 +114,7 @@ def load_export(spark: SparkSession, args: Namespace) -> None:
     if args.mode == "tolerant":
         load.load_tolerant(spark, args.export, args.columns, database)
     elif args.mode == "by-header":
-        load.load_by_header(spark, args.export, args.columns, database)
+        load.load_by_header(spark, args.export, args.columns, database, args.keep_source)
     else:
         load.load_by_position(spark, args.export, database)
 
@@ -155,11 +158,34 @@ def cluster_table(spark: SparkSession, args: Namespace) -> None:
         cluster.cluster_table(source, result, args.model, _gate(args), args.id_columns, _kmeans(args))
 
 
-@command(EXPORT, DATABASE, MODEL, argument("--load-id", "name of this delivery, for safe retries"), *GATE, *KMEANS)
+@command(
+    EXPORT,
+    DATABASE,
+    MODEL,
+    argument("--load-id", "name of this delivery; by default a digest of its files' names, sizes and times"),
+    argument("--latest-only", "replace the assignments of the last such run instead of adding", action="store_true"),
+    *GATE,
+    *KMEANS,
+)
 def load_and_cluster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load an export, cluster the stored products and show the size of each cluster."""
     database = open_database(spark, args.database)
-    return cluster.load_and_cluster(spark, args.export, database, args.model, _gate(args), _kmeans(args), args.load_id)
+    return cluster.load_and_cluster(
+        spark, args.export, database, args.model, _gate(args), _kmeans(args), args.load_id, args.latest_only
+    )
+
+
+@command(
+    argument("url", "jdbc: URL of the database"),
+    argument("source", "table to label"),
+    argument("result", "existing table to append the assignments to"),
+    argument("centres", "Parquet table of cluster_id and one coordinate per feature"),
+    IDS,
+)
+def assign_in_database(spark: SparkSession, args: Namespace) -> None:
+    """Label a database table with saved centres, using only the rights to read and to insert."""
+    database, centres = JdbcDatabase.from_environment(spark, url=args.url), spark.read.parquet(args.centres)
+    cluster.assign_in_database(database, args.source, args.result, centres, args.id_columns)
 
 
 @command(EXPORT, MODEL, OUTPUT)
@@ -214,9 +240,10 @@ def run_training(spark: SparkSession, args: Namespace) -> None:
 @command(argument("cases", "folder of .json case files"), MODEL)
 def check_model(spark: SparkSession, args: Namespace) -> int:
     """Check a saved classifier against regression cases. Shows the failed ones, and exits with 1 if there are any."""
-    failed = scoring.check_model(spark, args.cases, args.model).where("NOT passed")
-    failed.show(SHOWN_ROWS, truncate=False)
-    return int(not failed.isEmpty())
+    with temporary_work_folder(spark, "case-verdicts") as report_folder:
+        failed = scoring.check_model(spark, args.cases, args.model, report_folder).where("NOT passed")
+        failed.show(SHOWN_ROWS, truncate=False)
+        return int(not failed.isEmpty())
 
 
 @command(argument("requests", "Parquet folder that captured requests arrive in"), MODEL, *STREAM)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievemill.frames import cached, in_parallel, local_frame, union_of
@@ -11,6 +11,7 @@ from sievemill.functions.names import column
 from sievemill.operators.classifier import Boosting, Classifier
 from sievemill.operators.split import stratified_folds
 from sievemill.schemas import LABEL
+from sievemill.sources.folders import materialize, new_work_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,25 +23,30 @@ def sides_of(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def accuracy(model: Classifier, rows: DataFrame) -> float | None:
     """The share of labelled rows that the model gets right; None if there are none."""
-    return model.predict(rows).agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("double"))).first()[0]
+    return model.predict(rows).agg(_share_correct()).first()[0]
 
 
 def cross_validate(
     rows: DataFrame, key: str, features: Sequence[str], boosting: Boosting = Boosting(), n_folds: int = 5
 ) -> DataFrame:
-    """The labelled rows with their `fold` and what the model fitted on the other folds `predicted`.
+    """The key and label of each labelled row, its `fold`, and what the model fitted on the other folds `predicted`.
 
-    The accuracy of each fold is logged.
+    The folds share one cache of the needed columns. Each row is predicted once, into a work folder, and the
+    accuracy of each fold is logged from there.
     """
-    dealt = stratified_folds(rows, key, n_folds=n_folds, seed=boosting.seed)
+    spark = rows.sparkSession
+    narrow = rows.select(*map(column, [key, LABEL, *features]))
+    with cached(stratified_folds(narrow, key, n_folds=n_folds, seed=boosting.seed)) as dealt:
 
-    def held_out(fold: int) -> DataFrame:
-        inside = F.col("fold") == fold
-        model = Classifier.fit(dealt.where(~inside), features, boosting)
-        log.info("fold %d: accuracy %s", fold, accuracy(model, dealt.where(inside)))
-        return model.predict(dealt.where(inside))
+        def held_out(fold: int) -> DataFrame:
+            inside = F.col("fold") == fold
+            return Classifier.fit(dealt.where(~inside), features, boosting).predict(dealt.where(inside))
 
-    return union_of(in_parallel(rows.sparkSession, held_out, range(1, n_folds + 1)))
+        predicted = union_of(in_parallel(spark, held_out, range(1, n_folds + 1)))
+        stored = materialize(predicted.select(key, LABEL, "fold", "predicted"), new_work_folder(spark, "folds"))
+    for fold, share in sorted(stored.groupBy("fold").agg(_share_correct()).collect()):
+        log.info("fold %d: accuracy %s", fold, share)
+    return stored
 
 
 def tune(split: DataFrame, features: Sequence[str], schedules: Sequence[Boosting]) -> tuple[Classifier, DataFrame]:
@@ -80,3 +86,7 @@ def loss_curve(split: DataFrame, features: Sequence[str], boosting: Boosting, ev
         ([n, train_loss[n - 1], held_out_loss[n - 1], n == best] for n in listed),
         "n_rounds int, train_loss double, held_out_loss double, best boolean",
     )
+
+
+def _share_correct() -> Column:
+    return F.avg((F.col("predicted") == F.col(LABEL)).cast("double"))

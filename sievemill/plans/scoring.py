@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from sievemill.frames import local_frame
 from sievemill.operators.classifier import Classifier
-from sievemill.operators.numbering import append_numbered
+from sievemill.operators.numbering import next_serial_id, with_serial_ids
 from sievemill.operators.requests import check_cases
 from sievemill.operators.summaries import encode_summaries, summarize_runs
 from sievemill.schemas import FEATURES, prediction_schema
 from sievemill.sources.files import read_documents
-from sievemill.sources.folders import materialize, new_work_folder
+from sievemill.sources.folders import materialize, temporary_work_folder
 from sievemill.sources.tables import Table
 from sievemill.sources.topics import Topic
 
@@ -27,10 +27,9 @@ class PublishError(RuntimeError):
 
 
 def publish_summaries(
-    runs: DataFrame, predictions: DataFrame, topic: Topic, features: Sequence[str] = FEATURES
+    runs: DataFrame, predictions: DataFrame, topic: Topic, outbox: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Send one JSON summary per run, and return the summaries as they were sent. The log is only read."""
-    outbox = new_work_folder(runs.sparkSession, "run-summaries")
+    """Send one JSON summary per run, and return them as stored in the new folder `outbox`. The log is only read."""
     summaries = materialize(summarize_runs(runs, predictions, features), outbox)
     try:
         topic.publish(encode_summaries(summaries))
@@ -54,8 +53,10 @@ def log_predictions(
     """
     spark = rows.sparkSession
     table.create(prediction_schema(model.features))
-    scored = model.predict(rows.select("sample_id", *model.features), "result")
-    first_id = append_numbered(table, scored, order_by="sample_id")
+    # Numbering comes first, so that its preparing passes read only the key and the model runs once.
+    first_id = next_serial_id(table)
+    numbered = with_serial_ids(rows.select("sample_id", *model.features), "sample_id", first_id)
+    table.append(model.predict(numbered, "result"))
 
     run = [first_id, datetime.now(UTC), producer or socket.gethostname()]
     stored = (
@@ -65,13 +66,17 @@ def log_predictions(
         .withColumn("run_id", F.lit(first_id).cast("bigint"))
     )
     runs = local_frame(spark, [run], "run_id bigint, finished_at timestamp, producer string")
-    publish_summaries(runs, stored, topic, model.features)
+    with temporary_work_folder(spark, "run-summaries") as outbox:
+        publish_summaries(runs, stored, topic, outbox, model.features)
 
 
-def check_model(spark: SparkSession, cases_folder: str, model_path: str) -> DataFrame:
-    """Check a saved classifier against a folder of `.json` cases. Logs the tally and returns every verdict."""
+def check_model(spark: SparkSession, cases_folder: str, model_path: str, report_folder: str) -> DataFrame:
+    """Check a saved classifier against a folder of `.json` cases.
+
+    Logs the tally, and returns every verdict as stored in the new `report_folder`.
+    """
     checked = check_cases(read_documents(spark, cases_folder), Classifier.load(spark, model_path))
-    verdicts = materialize(checked, new_work_folder(spark, "case-verdicts"))
+    verdicts = materialize(checked, report_folder)
     n_passed, n_failed = verdicts.agg(F.count_if("passed"), F.count_if(~F.col("passed"))).first()
     log.info("%d cases passed and %d failed", n_passed, n_failed)
     return verdicts

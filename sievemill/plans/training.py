@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sievemill.frames import timed
 from sievemill.operators.classifier import Classifier
 from sievemill.operators.model_selection import accuracy
 from sievemill.plans.config import ModelConfig, TrainingConfig
@@ -15,6 +16,8 @@ from sievemill.sources.locations import open_database, open_topic
 
 log = logging.getLogger(__name__)
 
+_REPORT_EVERY = 100
+
 
 @dataclass(frozen=True)
 class TrainedModel:
@@ -25,9 +28,18 @@ class TrainedModel:
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, features: Sequence[str], config: ModelConfig) -> TrainedModel:
-    """Fit on the train rows, save over any earlier model, and evaluate what was saved on the test rows."""
+    """Fit on the train rows, save over any earlier model, and evaluate what was saved on the test rows.
+
+    Logs the training time, the training loss after every hundred rounds, and the accuracy.
+    """
     spark = train.sparkSession
-    Classifier.fit(train, features, config.boosting).save(spark, config.path)
+    with timed("training"):
+        fitted = Classifier.fit(train, features, config.boosting)
+    fitted.save(spark, config.path)
+    if config.boosting.rounds >= _REPORT_EVERY:
+        losses = fitted.loss_by_round(train)
+        for n_rounds in range(_REPORT_EVERY, len(losses) + 1, _REPORT_EVERY):
+            log.info("training loss after %d rounds: %.6f", n_rounds, losses[n_rounds - 1])
     saved = Classifier.load(spark, config.path)
     trained = TrainedModel(saved, accuracy(saved, test))
     log.info("saved the classifier to %s; its test accuracy is %s", config.path, trained.accuracy)

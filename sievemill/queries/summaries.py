@@ -19,14 +19,13 @@ def first_predictions_per_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_run_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """Send a summary of every recorded run to a new topic; the content of the messages."""
-    topic = FolderTopic(new_work_folder(spark, "topic"))
-    return publish_summaries(read(spark, tables, "scoring_runs"), read(spark, tables, "prediction_log"), topic)
+    return _publish_all_runs(spark, tables, FolderTopic(new_work_folder(spark, "topic")))
 
 
 def publish_then_consume_totals(spark: SparkSession, tables: str) -> DataFrame:
     """What a consumer receives per producer once every run's summary is sent, to show that none is lost."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
-    publish_summaries(read(spark, tables, "scoring_runs"), read(spark, tables, "prediction_log"), topic)
+    _publish_all_runs(spark, tables, topic)
     return consumers.follow_producer_totals(topic.subscribe(spark), StreamJob(new_work_folder(spark, "consumer")))
 
 
@@ -60,5 +59,10 @@ def stream_drop_resent_summaries(spark: SparkSession, tables: str) -> DataFrame:
     return consumers.drop_resent(*_subscription(spark, tables))
 
 
+def _publish_all_runs(spark: SparkSession, tables: str, topic: FolderTopic) -> DataFrame:
+    runs, log = read(spark, tables, "scoring_runs"), read(spark, tables, "prediction_log")
+    return publish_summaries(runs, log, topic, new_work_folder(spark, "run-summaries"))
+
+
 def _subscription(spark: SparkSession, tables: str) -> tuple[DataFrame, StreamJob]:
     return stream(spark, tables, "summary_messages"), StreamJob(new_work_folder(spark, "consumer"))

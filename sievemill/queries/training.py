@@ -16,9 +16,6 @@ from sievemill.schemas import FEATURES, LABEL
 from sievemill.sources.folders import new_work_folder
 from sievemill.sources.topics import FolderTopic
 
-# Covers the same ground as the default 1000 rounds at rate 0.01.
-CURVE_SCHEDULE = Boosting(rounds=200, learning_rate=0.05)
-
 
 def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
     """The side, train or test, of every labelled kernel."""
@@ -36,8 +33,7 @@ def train_and_evaluate_classifier(spark: SparkSession, tables: str, boosting: Bo
 
 def cross_validate_classifier(spark: SparkSession, tables: str, boosting: Boosting = SHORT_SCHEDULE) -> DataFrame:
     """For every labelled kernel, the prediction of the one of five models that did not see it."""
-    predicted = model_selection.cross_validate(read(spark, tables, "kernels"), KEY, FEATURES, boosting)
-    return predicted.select(KEY, LABEL, "fold", "predicted")
+    return model_selection.cross_validate(read(spark, tables, "kernels"), KEY, FEATURES, boosting)
 
 
 def tune_classifier(spark: SparkSession, tables: str, boosting: Boosting = SHORT_SCHEDULE) -> DataFrame:
@@ -48,9 +44,11 @@ def tune_classifier(spark: SparkSession, tables: str, boosting: Boosting = SHORT
     return report.withColumn("learning_rate", F.col("learning_rate").cast("decimal(3,2)"))
 
 
-def boosting_loss_curve(spark: SparkSession, tables: str, boosting: Boosting = CURVE_SCHEDULE) -> DataFrame:
-    """Training and held-out loss every hundred boosting rounds, to see how many are worth paying for."""
-    return model_selection.loss_curve(_split_kernels(spark, tables), FEATURES, boosting)
+def boosting_loss_curve(
+    spark: SparkSession, tables: str, boosting: Boosting = Boosting(), every: int = 100
+) -> DataFrame:
+    """Training and held-out loss along the full default schedule, to see how many rounds are worth paying for."""
+    return model_selection.loss_curve(_split_kernels(spark, tables), FEATURES, boosting, every)
 
 
 def rank_feature_importance(spark: SparkSession, tables: str, boosting: Boosting = SHORT_SCHEDULE) -> DataFrame:

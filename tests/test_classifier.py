@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sievemill.frames import local_frame
 from sievemill.operators.binning import N_BINS, WEIGHT, Binning
-from sievemill.operators.classifier import Classifier
-from sievemill.operators.model_selection import cross_validate, loss_curve
+from sievemill.operators.classifier import Classifier, training_sample
+from sievemill.operators.model_selection import accuracy, cross_validate, loss_curve
+from sievemill.operators.numbering import with_serial_ids
 from sievemill.operators.split import stratified_split
-from sievemill.plans.scoring import PublishError, score_and_log
+from sievemill.plans.scoring import PublishError, log_predictions, score_and_log
 from sievemill.schemas import FEATURES
 from sievemill.sources.tables import ParquetDatabase
 from sievemill.sources.topics import FolderTopic
@@ -40,15 +42,42 @@ def test_probabilities_sum_to_one_and_choose_the_prediction(spark, model):
     assert plan_of(scored.where("chosen")).count("bucketizer_0(") == 1
 
 
-def test_a_saved_model_is_replaced_whole_or_refused(spark, model, model_path, tmp_path):
+def test_a_saved_model_is_replaced_whole_or_not_at_all(spark, model, model_path, tmp_path):
     path = str(shutil.copytree(model_path, tmp_path / "model"))
     one_class = labelled_kernels(spark).where(F.col("target") == LARGE)
     Classifier.fit(one_class, ["area"], QUICK).save(spark, path)
     assert_rows(Classifier.load(spark, path).predict(labelled_kernels(spark)).select("predicted"), [(LARGE,)] * 90)
 
-    model.ensembles[0].write().overwrite().save(f"{path}/ensemble-0")
-    with pytest.raises(ValueError, match="parts of two models"):
-        Classifier.load(spark, path)
+    failing = replace(model, ensembles=(*model.ensembles[:2], Mock(**{"write.side_effect": OSError("disk full")})))
+    with pytest.raises(OSError, match="disk full"):
+        failing.save(spark, path)
+    assert_rows(Classifier.load(spark, path).predict(labelled_kernels(spark)).select("predicted"), [(LARGE,)] * 90)
+
+
+def test_every_node_sees_the_one_informative_feature(spark):
+    noise = {name: F.rand(seed) for seed, name in enumerate(FEATURES) if name != "kernel_width"}
+    model = Classifier.fit(labelled_kernels(spark).withColumns(noise), FEATURES, QUICK)
+    assert model.feature_importance(spark).first() == (1, "kernel_width", pytest.approx(1))
+
+
+def test_a_bounded_fit_keeps_class_shares_and_rare_classes(spark):
+    rows = spark.range(100_000).selectExpr("CASE WHEN id < 9 THEN 3 WHEN id % 4 = 0 THEN 2 ELSE 1 END AS target")
+    sizes, bounded = dict(rows.groupBy("target").count().collect()), replace(QUICK, max_rows=4000)
+    sample = dict(training_sample(rows, "target", sizes, bounded).groupBy("target").count().collect())
+    assert sample == pytest.approx({1: 3000, 2: 1000, 3: 9}, rel=0.1)
+    assert training_sample(rows, "target", sizes, QUICK) is rows
+    rows = rows.withColumn("x", F.col("target").cast("double"))
+    assert accuracy(Classifier.fit(rows, ["x"], bounded), rows) > 0.999
+
+
+def test_the_numbering_passes_of_a_scoring_run_read_only_the_key(spark, model, tmp_path, monkeypatch):
+    numbering = Mock(wraps=with_serial_ids)
+    monkeypatch.setattr("sievemill.plans.scoring.with_serial_ids", numbering)
+    labelled_kernels(spark).write.parquet(str(tmp_path / "kernels.parquet"))
+    database = ParquetDatabase(spark, str(tmp_path))
+    log_predictions(database.table("kernels").read(), model, database.table("log"), Mock())
+    plan = plan_of(numbering.call_args.args[0].select("sample_id"))
+    assert "ReadSchema: struct<sample_id:bigint>" in plan and "UDF" not in plan
 
 
 def test_training_needs_a_labelled_row(spark):

@@ -1,5 +1,6 @@
 """The ready-made queries that fit a model or estimate, against brute force and held-out accuracy."""
 
+import inspect
 import json
 import math
 from collections import Counter
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sievemill.operators.classifier import Boosting
 from sievemill.queries import clustering, monitoring, quality, requests, training, words
 from sievemill.queries.quality_sql import COLUMN_QUALITY_REPORT, QUALITY_GATE_SWEEP
 from sievemill.queries.requests_sql import VALIDATE_REQUESTS
@@ -84,6 +86,22 @@ def test_streamed_centres_fit_the_products_better(spark, tables, points):
     assert by_hand.cost(points, result[list(MEASURES)]) < by_hand.cost(points, saved[list(MEASURES)])
 
 
+def test_smaller_batches_give_the_streamed_centres_more_steps(spark, tables, points, tmp_path):
+    for name, n_files in [("products", 3), ("saved_centres", 1)]:
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(n_files).write.parquet(f"{tmp_path}/{name}.parquet")
+    results = (clustering.stream_update_centres(spark, str(tmp_path), size).toPandas() for size in (1 << 30, 1))
+    one_step, three_steps = (by_hand.cost(points, result[list(MEASURES)]) for result in results)
+    assert three_steps < one_step
+
+
+def test_the_plane_is_that_of_the_singular_vectors(spark, tables, products, points):
+    result = clustering.project_clusters_to_plane(spark, tables).toPandas().set_index("product_id").loc[products.index]
+    directions = np.linalg.svd(points, full_matrices=False).Vh[:2]
+    np.testing.assert_allclose(result[["pc1", "pc2"]], points @ directions.T * np.sign(directions[:, 0]), atol=1e-7)
+    centres = pandas_table(tables, "saved_centres").set_index("cluster_id")[list(MEASURES)]
+    assert list(result.prediction) == list(centres.index[by_hand.squared_distances(points, centres).argmin(axis=1)])
+
+
 def test_the_estimated_gate_is_close_to_the_exact_one(spark, tables):
     exact = run_sql(COLUMN_QUALITY_REPORT, tables).to_pandas()
     both = quality.approx_quality_gate(spark, tables).toPandas().merge(exact, on=["column_name", "n_rows", "n_missing"])
@@ -151,6 +169,13 @@ def test_importances_are_ranked_shares(spark, tables):
     assert result.importance.sum() == pytest.approx(1)
 
 
+def test_the_loss_curve_lists_every_nth_round_and_defaults_to_the_full_schedule(spark, tables):
+    assert inspect.signature(training.boosting_loss_curve).parameters["boosting"].default == Boosting(1000, 5, 0.01)
+    curve = training.boosting_loss_curve(spark, tables, Boosting(rounds=7), every=3).toPandas()
+    assert list(curve.n_rounds) == [1, 3, 6, 7] and (curve.train_loss.diff().dropna() < 0).all()
+    assert list(curve.best) == list(curve.index == curve.held_out_loss.idxmin())
+
+
 def test_every_kernel_is_scored_and_logged(spark, tables, labels):
     result = training.score_and_log_predictions(spark, tables)
     assert_matches_sql(result.drop("id", "result"), "SELECT * EXCLUDE (target) FROM kernels", tables)

@@ -5,6 +5,7 @@ import json
 from sievemill.frames import local_frame
 from sievemill.operators import requests
 from sievemill.plans.scoring import check_model
+from sievemill.sources.folders import new_work_folder
 from tests.kernels import LARGE, MEDIUM, SMALL, body, record
 from tests.support import assert_rows, rows_of, write_files
 
@@ -13,6 +14,9 @@ def test_statuses_and_reasons(spark):
     expected = {
         body(1, 2.5, note="ignored"): (200, None, 2),
         '{"features": null, ' + body(1)[1:]: (200, None, 1),
+        '{"features": 5, ' + body(1)[1:]: (200, None, 1),
+        body(1).replace('"Area"', '"Area": "first", "Area"'): (200, None, 1),
+        body(1)[:-1] + ', "features": 5}': (500, "bad_features", None),
         None: (400, "not_json", None),
         "Area=1": (400, "not_json", None),
         body(1) + " more": (400, "not_json", None),
@@ -64,5 +68,13 @@ def test_a_case_passes_only_on_equal_lists(spark, model_path, tmp_path, caplog):
     }
     folder = write_files(tmp_path, {name: text for name, (text, *_) in cases.items()})
     with caplog.at_level("INFO", "sievemill"):
-        assert_rows(check_model(spark, folder, model_path), [(name, *rest) for name, (_, *rest) in cases.items()])
+        verdicts = check_model(spark, folder, model_path, new_work_folder(spark, "verdicts"))
+        assert_rows(verdicts, [(name, *rest) for name, (_, *rest) in cases.items()])
     assert "1 cases passed and 7 failed" in caplog.text
+
+
+def test_a_repeated_key_in_a_case_counts_with_its_last_value(spark):
+    case = '{"features": [{"Area": 2}, {"Area": "1", "n": 1, "n": 2}, {"Area": [], "Area": 3.5}], '
+    case += '"Type": 1, "Type": [[1]]}'
+    records = requests.case_records(local_frame(spark, [("a.json", case)], "file_name string, body string"))
+    assert_rows(records.select("record_no", "area", "expected"), [(1, 2.0, 1), (2, None, None), (3, 3.5, None)])
