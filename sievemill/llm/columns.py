@@ -23,8 +23,10 @@ def carry(rows: DataFrame, **working: Column) -> DataFrame:
 def release(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that `carry` set aside, then the results. A result replaces a given column of its name."""
     names = (name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED))
-    given = (carried(name).alias(name) for name in names if name.lower() not in results)
-    return rows.select(*given, *named(results))
+    given = [name for name in names if name.lower() not in results]
+    # In two steps, because a name within a lambda would rather mean an alias of the same step than a working column.
+    together = rows.select(*map(carried, given), *(value.alias(_CARRIED + name) for name, value in results.items()))
+    return together.toDF(*given, *results)
 
 
 def carried(name: str) -> Column:

@@ -55,9 +55,11 @@ def remove_repeated_passages(
     undecided = judged.where(F.col("order") == F.col("first_order")).join(contested, "anchor", "left_semi")
 
     rows = carry(docs, **document_key())
-    # Both joins take all columns and are outer joins, so that Spark shuffles the documents once for the two.
-    reread = release(_with_ranges(rows, undecided), **{name: F.col(name) for name in [*KEY, "ranges"]})
-    reread = reread.withColumn("words", F.when(F.col("ranges").isNotNull(), word_hashes))
+    # Both joins are outer joins and touch all columns, so that Spark shuffles the documents once for the two.
+    touch_all = F.array(*(carried(name).isNull() for name in docs.columns)).alias("unused")
+    needed_words = F.when(F.col("ranges").isNotNull(), word_hashes).alias("words")
+    reread = _with_ranges(rows, undecided).withColumn("text", carried("text"))
+    reread = reread.select(*KEY, "ranges", needed_words, touch_all)
     windows = _with_first_order(map_batches(reread, functools.partial(_windows, window_words), _WINDOWS))
 
     repeated = judged.drop("anchor").unionByName(windows).where(F.col("order") > F.col("first_order"))
@@ -149,7 +151,7 @@ def _runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window in the documents' `ranges`, as a run of its own."""
-    for part in _parts(batch.select([*KEY, "ranges", "words"]).drop_null() for batch in batches):
+    for part in _parts(batch.drop_null() for batch in batches):
         words, offsets = flat(part["words"])
         starts, sizes = (values.to_numpy() for values in part["ranges"].flatten().flatten())
         row = np.repeat(np.arange(len(part)), part["ranges"].value_lengths().to_numpy())

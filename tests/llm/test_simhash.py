@@ -38,7 +38,8 @@ def expected_rows(rows: list[tuple]) -> list[tuple]:
 
 def test_near_copies_and_odd_rows(spark):
     long = prose(0, 60_000)
-    texts = [*ODD_TEXTS, "one", "One  TWO", "one two", "a b c d", "É b c", "é b c", long, long + " more", prose(1, 99)]
+    short = ["one", "One  TWO", "one two", "a b c d", "É b c", "é b c"]
+    texts = [*ODD_TEXTS, *short, long, long + " more", prose(1, 99)]
     rows = [*enumerate(texts, 10), (10, "same id"), (10, "same id"), (None, "one"), (None, "no id at all")]
     expected = [(doc_id, signed(value), first) for doc_id, value, first in expected_rows(rows)]
     assert_rows(simhash_groups(with_extra_columns(documents(spark, rows), "fingerprint", "hashes")), expected)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sievemill.llm import queries
 from sievemill.llm.substring_dedup import cut_repeated_passages, estimated_repeated, remove_repeated_passages
+from sievemill.sources.folders import materialize
 from tests.llm.corpus import documents, keeps_extra_columns, prose, random_words, with_extra_columns, words_of
 from tests.support import assert_rows, pandas_table, plan_of, session_settings
 
@@ -70,14 +71,15 @@ def test_the_sketch_keeps_every_repeat_and_few_other_rows(spark):
     assert kept >= set(range(2000)) and len(kept) < 2500
 
 
-def test_cutting_keeps_columns_and_layout_and_shuffles_documents_once(spark):
+def test_cutting_keeps_columns_and_layout_and_shuffles_documents_once(spark, tmp_path):
     rows = [(1, " a b c\n"), (2, "x\n\ny a b c z"), (3, "a b  c"), (4, None)]
     extra = ("order", "ranges", "words", "cut", "kept_text", "n_words", "carried_doc_id", "a.b")
     docs = with_extra_columns(documents(spark, rows).withColumn("n_chars", F.lit(99).cast("bigint")), *extra)
+    docs = materialize(docs, str(tmp_path / "docs"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cut = cut_repeated_passages(docs, window_words=3)
         assert cut.dtypes == docs.dtypes and keeps_extra_columns(cut, *extra)
-        assert "ReusedExchange [carried_" in plan_of(cut)
+        assert cut.collect() and "ReusedExchange [carried_" in plan_of(cut)
     assert_rows(cut.select("doc_id", "text", "n_chars"), [(1, " a b c\n", 99), (2, "x\n\ny z", 6), (4, None, 99)])
 
 

@@ -65,7 +65,8 @@ def test_evidence_blocks_a_host_and_passes_from_its_domain_but_rules_come_first(
         "http://new.example/": ALLOW,
     }
     rules = [Rule(ALLOW, "spam.co.uk", "/ok/"), Rule(ALLOW, "tie.org"), Rule(BLOCK, "tie.org")]
-    assert dict(filter_urls(pages_at(spark, verdicts), rules, reputation).select("url", "verdict").collect()) == verdicts
+    judged = filter_urls(pages_at(spark, verdicts), rules, reputation)
+    assert dict(judged.select("url", "verdict").collect()) == verdicts
 
 
 def test_each_level_is_shrunk_towards_its_parent(reputation):

@@ -30,7 +30,8 @@ def saved(content: bytes) -> list[bytes | tuple[int, int]]:
 @pytest.mark.parametrize("compression", [None, 3])
 def test_pages_come_back_with_large_repeats_as_revisits(spark, tmp_path, compression):
     large, small, nested = "é" * 500, "x" * 999, records_of([b"inner"], None)[0].decode()
-    responses = [(9, large), (9, large), (4, small), (5, small), (6, None), (7, ""), (8, nested), (-1, prose(0, 99_999))]
+    responses = [(9, large), (9, large), (4, small), (5, small), (6, None), (7, ""), (8, nested)]
+    responses += [(-1, prose(0, 99_999))]
     revisits = [(1, large), (1, large), (None, large)]
     urls = itertools.cycle(["http://a.example/WARC/1.1", None, "http://b.example/é \r\nWARC-Type: revisit", ""])
     rows = [(page_id, url, html) for (page_id, html), url in zip(responses + revisits, urls)]
