@@ -20,6 +20,7 @@ from sievemill.functions.names import column
 from sievemill.llm.batches import flat, map_groups, offsets_of, sliced_udf
 from sievemill.llm.columns import KEY, carry, document_key, let, named, once, release
 from sievemill.llm.components import LINKS, connected_components, stars_of
+from sievemill.llm.groups import join_back
 from sievemill.llm.storage import stored
 from sievemill.llm.text import hashed, lower_ascii, matches, shingles, whole_text
 
@@ -99,7 +100,7 @@ def _fingerprints_and_groups(
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance, max_subtrie))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    return prints, rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+    return prints, join_back(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
 
 
 def _majority_bits(hash_lists: pa.ListArray) -> pa.Array:
