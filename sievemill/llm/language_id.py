@@ -40,6 +40,7 @@ _GRAM_BYTES = (2, 3, 4)
 _MULTIPLIER = 2654435761
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 _BYTES_AT_ONCE, _ROWS_AT_ONCE = 1 << 17, 256
+_BYTES_PER_COUNT = 1 << 19
 _EXCERPT_CHARS = 40
 _COST, _EPOCHS = 1.0, 12
 # A text on the margin of a machine gets a confidence of 0.98 from it.
@@ -199,15 +200,17 @@ def _features(texts: pa.Array) -> np.ndarray:
     """Unit vectors of the square roots of hashed n-gram counts. Case is ignored, and ASCII non-letters are a space."""
     space = pa.scalar(" ", texts.type)
     data, offsets = flat_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, space))
-    data = _LETTERS_ONLY[data].astype(np.uint32)
-    # Only n-grams without two spaces in a row count, so none spans two texts.
-    counts_pair = (data[:-1] != 32) | (data[1:] != 32)
-    first_bin = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
-
-    counts, grams, counted = np.zeros(len(texts) << _FEATURE_BITS, np.float32), data, np.ones(len(data), bool)
-    for length in _GRAM_BYTES:
-        grams, counted = grams[:-1] << 8 | data[length - 1 :], counted[:-1] & counts_pair[length - 2 :]
-        bins = first_bin[: len(grams)] + (grams * np.uint32(_MULTIPLIER) >> 32 - _FEATURE_BITS)
-        counts += np.bincount(bins[counted], minlength=len(counts))
+    first_bins = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
+    counts = np.zeros(len(texts) << _FEATURE_BITS, np.float32)
+    for begin in range(0, len(data), _BYTES_PER_COUNT):
+        letters = _LETTERS_ONLY[data[begin : begin + _BYTES_PER_COUNT + max(_GRAM_BYTES)]].astype(np.uint32)
+        first_bin = np.repeat(first_bins, np.diff(offsets.clip(begin, begin + len(letters))))
+        # Only n-grams without two spaces in a row count, so none spans two texts.
+        counts_pair = (letters[:-1] != 32) | (letters[1:] != 32)
+        grams, counted = letters, np.arange(len(letters), dtype=np.int32) < _BYTES_PER_COUNT
+        for length in _GRAM_BYTES:
+            grams, counted = grams[:-1] << 8 | letters[length - 1 :], counted[:-1] & counts_pair[length - 2 :]
+            bins = first_bin[: len(grams)] + (grams * np.uint32(_MULTIPLIER) >> 32 - _FEATURE_BITS)
+            counts += np.bincount(bins[counted], minlength=len(counts))
     counts = counts.reshape(len(texts), -1)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))

@@ -48,11 +48,14 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's predicted language. A fifth of them is held out of the training, to measure accuracy on."""
+    """Each document's predicted language. A fifth of them is held out of the training, to measure accuracy on.
+
+    A document without an id is neither learned from nor counted as held out.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read(spark, tables, "documents")
     predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+    return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "family")
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
