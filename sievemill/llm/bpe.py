@@ -33,7 +33,6 @@ _ID_BITS, _PLACE_BITS = 20, 10
 _RANK_SHIFT = _ID_BITS + _PLACE_BITS
 _NOTHING = (1 << _ID_BITS) - 1
 _PLACE_MASK = (1 << _PLACE_BITS) - 1 << _ID_BITS
-_EMPTY_CELL = _NOTHING << _RANK_SHIFT | _NOTHING
 # Up to this length a step makes one merge, which is cheapest. Beyond it a step makes all merges of the best rank.
 _SHORT_WORD_BYTES = 256
 _MAX_COMMON_WORD_BYTES = 32
@@ -43,7 +42,7 @@ _COUNTS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token by rank, and the rank that each mergeable pair of ranks becomes."""
+    """The bytes of each token by rank, and the rank that each merge makes of a pair of ranks."""
 
     tokens: Mapping[int, bytes]
     merges: Mapping[tuple[int, int], int]
@@ -58,12 +57,7 @@ class Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
         if max(ranks.values()) >= _NOTHING or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{path} must have a token for every byte, and ranks below {_NOTHING}")
-        merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        merges = {_last_merge(token, ranks): rank for token, rank in ranks.items() if len(token) > 1}
         return cls({rank: token for token, rank in ranks.items()}, merges)
 
     def encode_words(self, words: Column) -> Column:
@@ -115,26 +109,27 @@ class _Merger:
             return self._cell(F.shiftleft(at, _ID_BITS), token, F.coalesce(F.get(ids, at + 1), F.lit(_NOTHING)))
 
         def merge(cells: Column, at: Column) -> Column:
-            """Merge cell `at` with the next, rank it and the one before anew, and let the later ones move up."""
+            """Merge cell `at` with the next, and rank it and the one before anew."""
             merged = F.shiftright(cells[at], _RANK_SHIFT)
+            after = F.coalesce(F.get(cells, at + 2), F.lit(_NOTHING)).bitwiseAND(_NOTHING)
 
             def changed(cell: Column, here: Column) -> Column:
-                place, after = cell.bitwiseAND(_PLACE_MASK), F.coalesce(F.get(cells, at + 2), F.lit(_NOTHING))
+                place = cell.bitwiseAND(_PLACE_MASK)
                 return (
-                    F.when(here > at, F.coalesce(F.get(cells, here + 1), F.lit(_EMPTY_CELL)))
-                    .when(here < at - 1, cell)
-                    .when(here < at, self._cell(place, cell.bitwiseAND(_NOTHING), merged))
-                    .otherwise(self._cell(place, merged, after.bitwiseAND(_NOTHING)))
+                    F.when(here > at, cell)
+                    .when(here == at, self._cell(place, merged, after))
+                    .when(here + 1 == at, self._cell(place, cell.bitwiseAND(_NOTHING), merged))
+                    .otherwise(cell)
                 )
 
-            return F.transform(cells, changed)
+            return F.transform(F.array_remove(cells, cells[at + 1]), changed)
 
         def step(cells: Column, _: Column) -> Column:
             best = F.array_min(cells)
             at = F.array_position(cells, best).cast("int") - 1
-            return F.when(best < _NOTHING << _RANK_SHIFT, let(at, functools.partial(merge, cells))).otherwise(cells)
+            return F.when(best < _NOTHING << _RANK_SHIFT, F.aggregate(F.array(at), cells, merge)).otherwise(cells)
 
-        cells = F.filter(F.aggregate(ids, F.transform(ids, first_cell), step), lambda cell: cell != _EMPTY_CELL)
+        cells = F.aggregate(ids, F.transform(ids, first_cell), step)
         return F.transform(cells, lambda cell: cell.bitwiseAND(_NOTHING).cast("int"))
 
     def _fold_by_rank(self, word_ids: Column) -> Column:
@@ -180,7 +175,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
         "found.slots",
         lambda known, slot: F.when(slot.isNull(), F.array(known)).otherwise(F.array(known, F.col("folded")[slot])),
     )
-    return release(rows.withColumn("ids", once(F.flatten(F.flatten(stretches)))), ids=F.col("ids"))
+    return release(rows, ids=F.flatten(F.flatten(stretches)))
+
+
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
+    """The two tokens that a token's bytes merge into last. Within any word, no other pair ever forms it."""
+    parts = [token[at : at + 1] for at in range(len(token))]
+    while len(parts) > 2:
+        pair_ranks = [ranks.get(left + right, _NOTHING) for left, right in itertools.pairwise(parts)]
+        at = pair_ranks.index(min(pair_ranks))
+        if pair_ranks[at] == _NOTHING:
+            raise ValueError(f"no merges lead to the token {token!r}")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]], ranks[parts[1]]
 
 
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
@@ -221,7 +228,8 @@ def _look_up(texts: pa.Array, common: pa.Table) -> pa.StructArray:
     pieces, offsets = _splitter().split(texts)
     coded = pieces.dictionary_encode()
     words, codes = coded.dictionary, coded.indices.to_numpy()
-    word_ids = common["ids"].take(pc.index_in(words, common["word"])).combine_chunks()
+    present = common.filter(pc.is_in(common["word"], words))
+    word_ids = present["ids"].take(pc.index_in(words, present["word"])).combine_chunks()
     ids, id_offsets = flat(word_ids.take(codes))
 
     gaps = np.flatnonzero(word_ids.is_null().to_numpy(zero_copy_only=False)[codes])
