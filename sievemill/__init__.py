@@ -1,3 +1,3 @@
 """Spark jobs that turn wide, dirty tables into model-ready data, clusters and predictions."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
