@@ -2,7 +2,7 @@
 
 Equal vectors are compared once, as one node with a weight. Each node goes to its few nearest cells, so that a pair on
 the border of two cells still meets, and a pair counts only in the first cell that it shares. A cell is cut into blocks
-and every two blocks are one matrix product, so a cell that holds a third of all vectors is many small pieces of work.
+and every two blocks are multiplied in strips, so a cell that holds a third of all vectors is many bounded tasks.
 Tasks return link counts and spanning links, never all pairs.
 """
 
@@ -23,6 +23,7 @@ _CONTENT = ["high", "low"]
 _MIN_SAMPLE_PER_CELL, _FULL_SAMPLE_PER_CELL = 4, 64
 _ITERATIONS = 8
 _SCORES_AT_ONCE = 1 << 22
+_COSINES_AT_ONCE = 1 << 19
 
 
 def embedding_groups(
@@ -30,7 +31,7 @@ def embedding_groups(
     min_cosine: float = 0.95,
     cells_per_vector: int = 4,
     sample_values: int = 1 << 24,
-    block_rows: int = 1024,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """One row of `vec_id`, `n_links`, `component_id` and `kept` for each row of `vectors`, by its `embedding`.
 
@@ -67,7 +68,7 @@ def embedding_groups(
 def fit_centres(nodes: DataFrame, max_cosine: float, cells_per_vector: int, sample_values: int) -> np.ndarray:
     """Unit centres by spherical k-means, on the vectors with the smallest hashes.
 
-    With about `cells_per_vector` times the square root of the vectors as cells, assigning and comparing cost the same.
+    The number of cells grows with the square root of the vectors, which balances assigning against comparing.
     No two centres are as close as `max_cosine`, since such cells would cut through a group of near copies.
     """
     n_nodes, n_dimensions = nodes.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
@@ -145,16 +146,19 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     cells = flat(tile["cells"].combine_chunks())[0].reshape(len(tile), -1)
 
     rows, columns = np.flatnonzero(blocks == left), np.flatnonzero(blocks == right)
-    a, b = np.nonzero(points[rows] @ points[columns].T >= min_cosine)
-    pairs = np.stack([rows[a], columns[b]])[:, (a < b) | (left != right)]
-    for own in cells.T:
-        earlier = np.where(own < cell, own, -1)
-        pairs = pairs[:, (earlier[pairs[0], None] != cells[pairs[1]]).all(axis=1)]
+    others, n_links, stars = points[columns].T, np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
+    for strip in np.array_split(rows, 1 + len(rows) * len(columns) // _COSINES_AT_ONCE):
+        a, b = np.nonzero(points[strip] @ others >= min_cosine)
+        pairs = np.stack([strip[a], columns[b]])
+        pairs = pairs[:, (pairs[0] < pairs[1]) | (left != right)]
+        for own in cells.T:
+            earlier = np.where(own < cell, own, -1)
+            pairs = pairs[:, (earlier[pairs[0], None] != cells[pairs[1]]).all(axis=1)]
+        n_links += np.bincount(pairs.ravel(), weights[pairs[::-1].ravel()], len(tile)).astype(np.int64)
+        stars = stars_of(np.hstack([stars, pairs]))
 
-    n_links = np.bincount(pairs.ravel(), weights[pairs[::-1].ravel()], len(tile)).astype(np.int64)
     roots = np.arange(len(tile))
-    moved, targets = stars_of(pairs)
-    roots[moved] = targets
+    roots[stars[0]] = stars[1]
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
