@@ -7,21 +7,36 @@ folder's manifest, for exactly one attempt per task. So what a lost executor lea
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sievemill.sources.folders import materialize, new_work_folder
 
 MANIFEST = "_manifest"
 _TASKS_PER_CORE = 4
+_SCOPE: ContextVar[str | None] = ContextVar("folder of temporary tables", default=None)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, computed once and kept in the shared folder, where they outlive any executor."""
-    return materialize(rows, new_work_folder(rows.sparkSession, purpose))
+    scope = _SCOPE.get()
+    path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_work_folder(rows.sparkSession, purpose)
+    return materialize(rows, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the work tables that operators stored within it. Write their results before."""
+    with temporary_work_folder(spark, "work-tables") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from sievemill.frames import local_frame
+from sievemill.sources.folders import child_names, shared_folder
 from tests.llm.corpus import keeps_extra_columns, prose, rank_tokenizer, with_extra_columns
 from tests.support import assert_rows
 
@@ -32,5 +33,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
-def test_nothing_to_keep(spark, tmp_path, texts):
+def test_nothing_to_keep_and_no_work_table_left(spark, tmp_path, texts):
+    earlier = set(child_names(spark, shared_folder(spark)))
     assert run_on(spark, tmp_path, texts).collect() == []
+    left = set(child_names(spark, shared_folder(spark))) - earlier
+    assert {name.rpartition("-")[0] for name in left} <= {"corpus-pipeline", "sievemill"}
