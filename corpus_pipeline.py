@@ -13,6 +13,7 @@ from sievemill.llm.decontamination import drop_contaminated
 from sievemill.llm.language_id import LanguageModel, keep_identified
 from sievemill.llm.pieces import tokenizer_file
 from sievemill.llm.simhash import drop_near_duplicates
+from sievemill.llm.storage import temporary_tables
 from sievemill.llm.substring_dedup import cut_repeated_passages
 from sievemill.queries.inputs import read
 from sievemill.sources.folders import materialize, new_work_folder
@@ -59,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read by the next."""
     docs, folder = read(spark, sf_dir, "documents"), new_work_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
