@@ -152,7 +152,13 @@ class _Merger:
             merged = let(ids_in(F.replace(word["text"], pair, token)), with_best_merge)
             return F.when(best["rank"] < _NOTHING, merged).otherwise(word)
 
-        return ids_in(F.aggregate(word_ids, with_best_merge(word_ids), step)["text"]).cast("array<int>")
+        # A fold cannot stop early and copies its word in every step, so the steps are taken in skippable series.
+        series = F.sequence(F.lit(0), F.sqrt(F.size(word_ids)).cast("int"))
+
+        def steps(word: Column, _: Column) -> Column:
+            return F.when(word["best"]["rank"] < _NOTHING, F.aggregate(series, word, step)).otherwise(word)
+
+        return ids_in(F.aggregate(series, with_best_merge(word_ids), steps)["text"]).cast("array<int>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_000) -> DataFrame:

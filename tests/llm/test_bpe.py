@@ -20,7 +20,7 @@ def vocabulary() -> Vocabulary:
 
 @pytest.mark.parametrize(("name", "n_common"), [("byte_bpe_50k.tiktoken", 300), ("byte_bpe_multi_50k.tiktoken", 0)])
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, name, n_common):
-    long_words = ["z" * 100_001, prose(1, 150).replace(" ", "")]
+    long_words = ["z" * 500_001, prose(1, 150).replace(" ", "")]
     texts = [*ODD_TEXTS, *jumbled_texts(300), prose(0, 20_000), *long_words]
     rows = [*enumerate(texts), (1, "same id"), (1, "same id"), (None, "no id")]
     docs = with_extra_columns(documents(spark, rows), "found", "folded", "ids")
