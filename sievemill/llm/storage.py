@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from sievemill.sources.folders import materialize, new_work_folder
+from sievemill.sources.folders import materialize, new_work_folder, temporary_work_folder
 
 MANIFEST = "_manifest"
 _TASKS_PER_CORE = 4
