@@ -55,7 +55,7 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read(spark, tables, "documents")
     predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
-    return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "family")
+    return predicted.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "family")
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
