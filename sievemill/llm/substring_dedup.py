@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sievemill.frames import spread
 from sievemill.llm.batches import expand, flat, map_batches, slices
 from sievemill.llm.columns import KEY, carried, carry, document_key, let, named, once, release
+from sievemill.llm.groups import join_back
 from sievemill.llm.rolling import RollingHash
 from sievemill.llm.storage import stored
 from sievemill.llm.text import WORD, hashed, matches, whole_text
@@ -50,9 +51,9 @@ def remove_repeated_passages(
         runs = materialize(map_batches(texts, functools.partial(_runs, window_words), _RUNS), folder)
         suspects = stored(estimated_repeated(runs, "anchor", sketch_depth, cells_per_run), "repeated-runs")
 
-    judged = _with_first_order(suspects)
+    judged = join_back(suspects, _first_and_last(suspects), _CONTENT)
     contested = suspects.groupBy("anchor").agg((F.min("high") < F.max("high")).alias("differs")).where("differs")
-    undecided = judged.where(F.col("order") == F.col("first_order")).join(contested, "anchor", "left_semi")
+    undecided = join_back(judged.where(F.col("order") == F.col("first_order")), contested, ["anchor"], "left_semi")
 
     rows = carry(docs, **document_key())
     # Both joins are outer joins and touch all columns, so that Spark shuffles the documents once for the two.
@@ -60,7 +61,8 @@ def remove_repeated_passages(
     needed_words = F.when(F.col("ranges").isNotNull(), word_hashes).alias("words")
     reread = _with_ranges(rows, undecided).withColumn("text", carried("text"))
     reread = reread.select(*KEY, "ranges", needed_words, touch_all)
-    windows = _with_first_order(map_batches(reread, functools.partial(_windows, window_words), _WINDOWS))
+    windows = map_batches(reread, functools.partial(_windows, window_words), _WINDOWS)
+    windows = join_back(windows, _first_and_last(windows).where("first_order < last_order"), _CONTENT)
 
     repeated = judged.drop("anchor").unionByName(windows).where(F.col("order") > F.col("first_order"))
     marked = release(_with_ranges(rows, repeated), kept_spans=F.col("ranges"))
@@ -97,14 +99,14 @@ def estimated_repeated(rows: DataFrame, key: str, depth: int, cells_per_row: flo
     return rows
 
 
-def _with_first_order(runs: DataFrame) -> DataFrame:
-    return runs.join(runs.groupBy(*_CONTENT).agg(F.min("order").alias("first_order")), _CONTENT)
+def _first_and_last(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_CONTENT).agg(F.min("order").alias("first_order"), F.max("order").alias("last_order"))
 
 
 def _with_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the `ranges` of a document's window starts in order, or null. They are fewer than its words."""
     ranges = F.sort_array(F.collect_set(F.struct("start", "n_windows"))).alias("ranges")
-    return rows.join(runs.groupBy(*KEY).agg(ranges), KEY, "left")
+    return join_back(rows, runs.groupBy(*KEY).agg(ranges), KEY, "left")
 
 
 def _cut(ranges: Column, window_words: int) -> Column:
