@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievemill.frames import local_frame, spread
+from sievemill.functions.literals import constant_map
 from sievemill.llm.batches import flat_bytes, map_groups, sliced_udf, slices
 from sievemill.llm.columns import carry, once, release
 from sievemill.llm.text import valid_text, whole_text
@@ -145,15 +146,19 @@ def has_letter() -> Column:
 
 
 def _sample(docs: DataFrame, n: int) -> DataFrame:
-    """Per language, the `n` distinct texts with the smallest hashes, and their `rank`. Only hashes are shuffled."""
+    """Per language, the `n` distinct texts with the smallest hashes, and their `rank`.
+
+    A first scan estimates how small such a hash is, so that only a few times `n` texts are shuffled and ranked.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & has_letter())
     texts = labelled.select(F.col("lang").cast("string"), F.xxhash64("text").alias("hash"), "text")
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
-    smallest = texts.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= n)
-    if labelled.select("lang").distinct().limit(MAX_MACHINES + 1).count() > MAX_MACHINES:
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("hash")).take(MAX_MACHINES + 1)
+    if len(sizes) > MAX_MACHINES:
         raise ValueError(f"lang has more than {MAX_MACHINES} values")
-    chosen = texts.join(F.broadcast(smallest), ["lang", "hash"]).dropDuplicates(["lang", "rank"])
-    return chosen.select("lang", "rank", F.make_valid_utf8("text").alias("text"))
+    shares = constant_map({language: (2 * n + 100) / size for language, size in sizes}, "string", "double")
+    likely = texts.where(F.col("hash") / 2.0**64 + 0.5 <= shares[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return likely.select("lang", rank.alias("rank"), valid_text().alias("text")).where(F.col("rank") <= n)
 
 
 def _train(sample: DataFrame, contests: list[dict[str, list[str]]], texts_per_class: int) -> list[Tournament]:
