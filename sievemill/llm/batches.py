@@ -50,7 +50,9 @@ def sliced_udf(
     _supply_package(spark)
 
     def on_batch(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(values[part]) for part in slices(values, max_size, max_rows)])
+        result = pa.concat_arrays([work(values[part]) for part in slices(values, max_size, max_rows)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, result_type)
 

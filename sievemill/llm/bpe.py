@@ -24,8 +24,8 @@ from sievemill.functions.literals import constant_array
 from sievemill.llm.batches import flat, flat_bytes, lists_of, map_batches, offsets_of, sliced_udf, slices
 from sievemill.llm.columns import carry, let, once, release
 from sievemill.llm.pieces import Kind, PieceSplitter
+from sievemill.llm.storage import stored, temporary_tables
 from sievemill.llm.text import valid_text
-from sievemill.sources.folders import materialize, temporary_work_folder
 
 # A cell of a word is one number: the rank of merging it with the next cell, its place, and its token. So the smallest
 # cell is the leftmost of the best merges.
@@ -36,7 +36,7 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1 << _ID_BITS
 # Up to this length a step makes one merge, which is cheapest. Beyond it a step makes all merges of the best rank.
 _SHORT_WORD_BYTES = 256
 _MAX_COMMON_WORD_BYTES = 32
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _COUNTS_AT_ONCE = 1 << 20
 
 
@@ -169,7 +169,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
     the result.
     """
     spark = docs.sparkSession
-    rows = carry(spread(docs), text=valid_text())
+    rows = carry(_spread_beforehand(docs), text=valid_text())
     common = spark.sparkContext.broadcast(_common_words(rows.select("text"), vocabulary, max_common_words))
     result_type = "known array<array<int>>, slots array<int>, rare array<array<smallint>>"
     look_up = sliced_udf(spark, lambda texts: _look_up(texts, common.value), result_type, _BYTES_AT_ONCE)
@@ -184,6 +184,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
     return release(rows, ids=F.flatten(F.flatten(stretches)))
 
 
+def _spread_beforehand(rows: DataFrame) -> DataFrame:
+    """`spread`, in a job of its own. Spark prints a plan with a shuffle anew at every stage, the rank map included."""
+    dealt = spread(rows)
+    return rows if dealt is rows else stored(dealt, "spread-rows")
+
+
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     """The two tokens that a token's bytes merge into last. Within any word, no other pair ever forms it."""
     parts = [token[at : at + 1] for at in range(len(token))]
@@ -199,14 +205,14 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
     """Each `word` with its `ids`, down to the lowest frequency at which there are at most `max_words` of them."""
     partial_counts = map_batches(texts, _count_words, "word binary, n bigint")
-    with temporary_work_folder(texts.sparkSession, "word-counts") as folder:
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), folder)
+    with temporary_tables(texts.sparkSession):
+        counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         # A corpus of N words has fewer than the square root of 2N different frequencies.
         at_least = counts.groupBy("n").count().withColumn("n_words", F.sum("count").over(Window.orderBy(F.desc("n"))))
         (lowest,) = at_least.where(F.col("n_words") <= max_words).agg(F.min("n")).first()
         places = F.sequence(F.lit(1), F.length("word"))
         word_bytes = F.transform(places, lambda at: F.conv(F.hex(F.substring("word", at, 1)), 16, 10).cast("int"))
-        chosen = spread(counts.where(F.col("n") >= F.lit(lowest)))
+        chosen = _spread_beforehand(counts.where(F.col("n") >= F.lit(lowest)))
         ids = F.explode(vocabulary.encode_words(F.array(word_bytes))).alias("ids")
         return chosen.select("word", ids).toArrow().combine_chunks()
 

@@ -6,7 +6,6 @@ into one block more than the budget, linked fingerprints agree on a whole block.
 that block on top, and the subtries below it are joined with themselves only, each in one task.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -92,8 +91,8 @@ def _fingerprints_and_groups(
     docs: DataFrame, shingle_words: int, max_distance: int, max_subtrie: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint; and for each distinct fingerprint the `root` and the `first` document of its group."""
-    printed = with_fingerprints(spread(docs.select("doc_id", "text")), shingle_words)
-    prints = stored(printed.select("doc_id", *named(document_key()), "fingerprint"), "simhash")
+    keyed = spread(docs.select("doc_id", "text")).select("*", *named(document_key()))
+    prints = stored(with_fingerprints(keyed, shingle_words).drop("text"), "simhash")
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
     distinct = stored(firsts, "simhash-distinct")
 
