@@ -4,23 +4,33 @@ Equal vectors are compared once, as one node with a weight. Each node goes to it
 the border of two cells still meets, and a pair counts only in the first cell that it shares. A cell is cut into blocks
 and every two blocks are multiplied in strips, so a cell that holds a third of all vectors is many bounded tasks.
 Tasks return link counts and spanning links, never all pairs.
+
+The first centres are a bounded number, so their cells grow with the table. A cell of many blocks is therefore clustered
+again, level by level, wherever that saves comparisons. Those centres are fitted and used in tasks only.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievemill.frames import spread
-from sievemill.llm.batches import expand, flat, lists_of, map_groups, sliced_udf
+from sievemill.frames import spread, union_of
+from sievemill.llm.batches import expand, flat, lists_of, map_cogroups, map_groups, sliced_udf
 from sievemill.llm.components import LINKS, connected_components, stars_of
 from sievemill.llm.groups import join_back
 from sievemill.llm.storage import stored
 
 _CONTENT = ["high", "low"]
 _MIN_SAMPLE_PER_CELL, _FULL_SAMPLE_PER_CELL = 4, 64
+_SAMPLE_PER_SUBCELL = 16
+# A cell is divided only if its subcells together hold at most this share of its pairs.
+_MAX_PAIRS_LEFT = 0.5
+_MAX_BROADCAST_CELLS = 1 << 20
+_NO_CELL = -1
 _ITERATIONS = 8
 _SCORES_AT_ONCE = 1 << 22
 _COSINES_AT_ONCE = 1 << 19
@@ -32,6 +42,7 @@ def embedding_groups(
     cells_per_vector: int = 4,
     sample_values: int = 1 << 24,
     block_rows: int = 8192,
+    max_blocks: int = 8,
 ) -> DataFrame:
     """One row of `vec_id`, `n_links`, `component_id` and `kept` for each row of `vectors`, by its `embedding`.
 
@@ -41,7 +52,9 @@ def embedding_groups(
     nothing, and neither do vectors of different lengths. Rows with a repeated id are separate vectors. A null id names
     no component, and is kept only in a group without any id.
 
-    The centres are fitted on a sample of at most `sample_values` numbers. Every vector is assigned and compared.
+    The first centres are fitted on a sample of at most `sample_values` numbers. A cell of more than `max_blocks` blocks
+    of `block_rows` vectors gets subcells, fitted on one of its blocks, and its pairs must then meet in one of those.
+    Every vector is assigned and compared.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"the cosine must be above 0 and at most 1, not {min_cosine}")
@@ -52,7 +65,8 @@ def embedding_groups(
     nodes = stored(copies.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     centres = fit_centres(nodes, min_cosine, cells_per_vector, sample_values)
-    found = stored(_compare_in_cells(nodes, centres, min_cosine, cells_per_vector, block_rows), "vector-links")
+    levels = _Cells(min_cosine, cells_per_vector, block_rows, max_blocks).levels(nodes, centres)
+    found = stored(union_of(_compare_in_cells(members, min_cosine) for members in levels), "vector-links")
     roots = connected_components(found.where(F.col("node") != F.col("root")))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
 
@@ -80,6 +94,81 @@ def fit_centres(nodes: DataFrame, max_cosine: float, cells_per_vector: int, samp
     # The filter leaves a few times the rows needed, so that the sort stays small.
     likely = nodes.where(F.col("high") / 2.0**64 + 0.5 <= (2 * n_rows + 100) / n_nodes)
     sample = likely.orderBy("high").limit(n_rows).select("embedding").toArrow()["embedding"].combine_chunks()
+    return _spherical_k_means(sample, n_dimensions, n_cells, max_cosine)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Deals nodes to cells. A member is a node in one `cell`, with the `earlier` cells that it also went to."""
+
+    max_cosine: float
+    per_vector: int
+    block_rows: int
+    max_blocks: int
+
+    def levels(self, nodes: DataFrame, centres: np.ndarray) -> Iterator[DataFrame]:
+        """Per level, the members of the cells that are not divided further, each in one `block` of `n_blocks`."""
+        members = self._first_members(nodes, centres)
+        while True:
+            n_blocks = F.ceil(F.count("*") / self.block_rows).alias("n_blocks")
+            sizes = stored(members.groupBy("cell").agg(n_blocks), "cell-sizes")
+            n_cells, n_large = sizes.agg(F.count("*"), F.count_if(F.col("n_blocks") > self.max_blocks)).first()
+            strategy = "broadcast" if n_cells <= _MAX_BROADCAST_CELLS else "merge"
+            members = members.join(sizes.hint(strategy), "cell").withColumn("block", F.pmod("low", "n_blocks"))
+            if not n_large:
+                yield members
+                return
+            samples = members.where((F.col("n_blocks") > self.max_blocks) & (F.col("block") == 0))
+            fitted = map_groups(samples, ["cell"], self._fit, "cell bigint, n_blocks bigint, centre array<float>")
+            subcells = stored(fitted.withColumn("subcell", F.monotonically_increasing_id()), "subcell-centres")
+            divided = stored(subcells.select("cell").distinct(), "divided-cells").hint(strategy)
+            yield members.join(divided, "cell", "left_anti")
+            members = self._next_members(members.join(divided, "cell", "left_semi"), subcells)
+
+    def _first_members(self, nodes: DataFrame, centres: np.ndarray) -> DataFrame:
+        shared = nodes.sparkSession.sparkContext.broadcast(centres)
+        nearest = sliced_udf(
+            nodes.sparkSession,
+            lambda vectors: _as_lists(_nearest_cells(vectors, shared.value, self.per_vector)),
+            "array<bigint>",
+        )
+        vectors = spread(nodes.select("node", "weight", "low", "embedding"))
+        members = stored(vectors.withColumn("cells", nearest(F.col("embedding"))), "vector-cells")
+        earlier = F.transform("cells", lambda other: F.when(other < F.col("cell"), other).otherwise(_NO_CELL))
+        return members.withColumn("cell", F.explode("cells")).withColumn("earlier", earlier).drop("cells")
+
+    def _next_members(self, members: DataFrame, subcells: DataFrame) -> DataFrame:
+        per_block = subcells.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        embedding = members.schema["embedding"].dataType.simpleString()
+        schema = f"node bigint, weight bigint, low bigint, embedding {embedding}, cell bigint, earlier array<bigint>"
+        return stored(map_cogroups(members, per_block, ["cell", "block"], self._assign, schema), "vector-subcells")
+
+    def _fit(self, block: pa.Table) -> pa.Table:
+        """The centres within a cell; none if they would save little, as in one great group of near copies."""
+        sample = block.sort_by("low")["embedding"].combine_chunks()
+        n_dimensions = np.bincount(sample.value_lengths()).argmax()
+        n_subcells = math.ceil(len(sample) / _SAMPLE_PER_SUBCELL)
+        centres = _spherical_k_means(sample, n_dimensions, n_subcells, self.max_cosine)
+        shares = np.bincount(_nearest_cells(sample, centres, self.per_vector).ravel()) / len(sample)
+        if shares @ shares > _MAX_PAIRS_LEFT:
+            centres = centres[:0]
+        return block.select(["cell", "n_blocks"])[: len(centres)].append_column("centre", _as_lists(centres))
+
+    def _assign(self, block: pa.Table, subcells: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        subcells = subcells.sort_by("subcell")
+        nearest = _nearest_cells(block["embedding"].combine_chunks(), _as_matrix(subcells["centre"]), self.per_vector)
+        rows, chosen = np.repeat(np.arange(len(block)), nearest.shape[1]), nearest.ravel()
+        above = _as_matrix(block["earlier"])[rows]
+        # The list grows with every level, so its length keeps the cell numbers of the levels apart.
+        here = np.where(nearest[rows] < chosen[:, None], above.shape[1] << 32 | nearest[rows], _NO_CELL)
+        members = block.select(["node", "weight", "low", "embedding"]).take(rows)
+        members = members.append_column("cell", subcells["subcell"].take(chosen))
+        return members.append_column("earlier", _as_lists(np.hstack([above, here])))
+
+
+def _spherical_k_means(sample: pa.ListArray, n_dimensions: int, n_cells: int, max_cosine: float) -> np.ndarray:
     step = max(1, _SCORES_AT_ONCE // max(n_cells, n_dimensions))
     parts = [_unit_rows(sample[at : at + step], n_dimensions).astype(np.float32) for at in range(0, len(sample), step)]
 
@@ -104,46 +193,34 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _compare_in_cells(
-    nodes: DataFrame, centres: np.ndarray, min_cosine: float, cells_per_vector: int, block_rows: int
-) -> DataFrame:
+def _compare_in_cells(members: DataFrame, min_cosine: float) -> DataFrame:
     """For each pair of blocks, its linked nodes with their `root` and `n_links` there."""
-    shared = nodes.sparkSession.sparkContext.broadcast(centres)
-    nearest = sliced_udf(
-        nodes.sparkSession,
-        lambda vectors: _nearest_cells(vectors, shared.value, cells_per_vector),
-        "array<int>",
-        max_rows=max(1, _SCORES_AT_ONCE // len(centres)),
-    )
-    assigned = spread(nodes.select("node", "weight", "embedding")).withColumn("cells", nearest(F.col("embedding")))
-    members = stored(assigned, "vector-cells").withColumn("cell", F.explode("cells"))
-    # One row per centre.
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-
     tiles = (
-        members.join(F.broadcast(sizes), "cell")
-        .withColumns({"block": F.pmod(F.xxhash64("node"), "n_blocks"), "length": F.size("embedding")})
+        members.withColumn("length", F.size("embedding"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("low", "n_blocks", "other")
     )
     keys = ["cell", "length", "left", "right"]
     return map_groups(tiles, keys, lambda tile: _compare(tile, min_cosine), f"{LINKS}, n_links bigint")
 
 
-def _nearest_cells(vectors: pa.ListArray, centres: np.ndarray, n: int) -> pa.ListArray:
-    n = min(n, len(centres))
-    scores = _unit_rows(vectors, centres.shape[1]).astype(np.float32) @ centres.T
-    cells = np.argpartition(scores, -n, axis=1)[:, -n:].astype(np.int32)
-    return lists_of(cells.ravel(), np.arange(len(vectors) + 1) * n)
+def _nearest_cells(vectors: pa.ListArray, centres: np.ndarray, n: int) -> np.ndarray:
+    """A row of the numbers of its `n` nearest centres for each vector."""
+    n, step = min(n, len(centres)), max(1, _SCORES_AT_ONCE // max(centres.shape))
+    nearest = np.empty((len(vectors), n), np.int64)
+    for at in range(0, len(vectors), step):
+        scores = _unit_rows(vectors[at : at + step], centres.shape[1]).astype(np.float32) @ centres.T
+        nearest[at : at + step] = np.argpartition(scores, -n, axis=1)[:, -n:]
+    return nearest
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
-    cell, length, left, right = (tile[name][0].as_py() for name in ("cell", "length", "left", "right"))
+    length, left, right = (tile[name][0].as_py() for name in ("length", "left", "right"))
     points = _unit_rows(tile["embedding"].combine_chunks(), length)
-    cells = flat(tile["cells"].combine_chunks())[0].reshape(len(tile), -1)
+    earlier = _as_matrix(tile["earlier"])
 
     rows, columns = np.flatnonzero(blocks == left), np.flatnonzero(blocks == right)
     others, n_links, stars = points[columns].T, np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
@@ -151,9 +228,8 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
         a, b = np.nonzero(points[strip] @ others >= min_cosine)
         pairs = np.stack([strip[a], columns[b]])
         pairs = pairs[:, (pairs[0] < pairs[1]) | (left != right)]
-        for own in cells.T:
-            earlier = np.where(own < cell, own, -1)
-            pairs = pairs[:, (earlier[pairs[0], None] != cells[pairs[1]]).all(axis=1)]
+        for own in earlier.T:
+            pairs = pairs[:, (own[pairs[0]] == _NO_CELL) | (own[pairs[0], None] != earlier[pairs[1]]).all(axis=1)]
         n_links += np.bincount(pairs.ravel(), weights[pairs[::-1].ravel()], len(tile)).astype(np.int64)
         stars = stars_of(np.hstack([stars, pairs]))
 
@@ -162,6 +238,14 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return flat(lists.combine_chunks())[0].reshape(len(lists), -1)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def _unit_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
     """The vectors as rows of unit length in double precision, cut or padded to `length` values."""
     values, offsets = flat(vectors)
