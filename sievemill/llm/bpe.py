@@ -3,6 +3,7 @@
 A word is encoded by folding the ranked merges over the array of its bytes, with the ranks as a literal in the plan.
 Only distinct words are folded. The corpus's frequent words, a bounded number, are folded once and broadcast. The others
 hardly repeat, so they are folded where they stand, once per document. That way no text and no token is shuffled.
+A fold costs a word's length times its merges, so long words are first cut at their seams, where no merge can cross.
 """
 
 import base64
@@ -21,7 +22,17 @@ from pyspark.sql import functions as F
 
 from sievemill.frames import spread
 from sievemill.functions.literals import constant_array
-from sievemill.llm.batches import flat, flat_bytes, lists_of, map_batches, offsets_of, sliced_udf, slices
+from sievemill.llm.batches import (
+    binaries_of,
+    expand,
+    flat,
+    flat_bytes,
+    lists_of,
+    map_batches,
+    offsets_of,
+    sliced_udf,
+    slices,
+)
 from sievemill.llm.columns import carry, let, once, release
 from sievemill.llm.pieces import Kind, PieceSplitter
 from sievemill.llm.storage import stored, temporary_tables
@@ -75,6 +86,13 @@ class Vocabulary:
         # Joining is linear where repeated `concat` is not. The casts leave bytes as they are, valid UTF-8 or not.
         return F.array_join(F.transform(ids, lambda rank: F.get(pieces.cast("array<string>"), rank)), "").cast("binary")
 
+    def seams(self) -> np.ndarray:
+        """For every two bytes, whether they are never side by side within a token."""
+        is_seam = np.ones((256, 256), bool)
+        for left, right in self.merges:
+            is_seam[self.tokens[left][-1], self.tokens[right][0]] = False
+        return is_seam
+
     @functools.cached_property
     def _rank_map(self) -> tuple[Column, int]:
         """Spark searches a map entry by entry, so the literal is cut into a prime number of small maps by the pair."""
@@ -172,7 +190,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
     rows = carry(_spread_beforehand(docs), text=valid_text())
     common = spark.sparkContext.broadcast(_common_words(rows.select("text"), vocabulary, max_common_words))
     result_type = "known array<array<int>>, slots array<int>, rare array<array<smallint>>"
-    look_up = sliced_udf(spark, lambda texts: _look_up(texts, common.value), result_type, _BYTES_AT_ONCE)
+    seams = vocabulary.seams()
+    look_up = sliced_udf(spark, lambda texts: _look_up(texts, common.value, seams), result_type, _BYTES_AT_ONCE)
 
     rows = rows.withColumn("found", once(look_up(F.col("text"))))
     rows = rows.withColumn("folded", once(vocabulary.encode_words(F.col("found.rare"))))
@@ -235,9 +254,21 @@ def _repeated_words(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return totals.filter(wanted).select(["values", "counts_sum"]).rename_columns(["word", "n"]).to_batches()
 
 
-def _look_up(texts: pa.Array, common: pa.Table) -> pa.StructArray:
+def _cut_at_seams(words: pa.Array, offsets: np.ndarray, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words with the long ones in parts that encode to the same ids, and the texts' `offsets` among those."""
+    data, starts = flat_bytes(words)
+    long = np.flatnonzero(np.diff(starts) > _MAX_COMMON_WORD_BYTES)
+    _, inner = expand(starts[long] + 1, starts[long + 1] - starts[long] - 1)
+    cuts = inner[seams[data[inner - 1], data[inner]]]
+    if not len(cuts):
+        return words, offsets
+    parts = binaries_of(data, np.insert(starts, np.searchsorted(starts, cuts), cuts))
+    return parts, offsets + np.searchsorted(cuts, starts[offsets])
+
+
+def _look_up(texts: pa.Array, common: pa.Table, seams: np.ndarray) -> pa.StructArray:
     """Per text: its distinct `rare` words, the `known` ids around their occurrences, and which fills each slot."""
-    pieces, offsets = _splitter().split(texts)
+    pieces, offsets = _cut_at_seams(*_splitter().split(texts), seams)
     coded = pieces.dictionary_encode()
     words, codes = coded.dictionary, coded.indices.to_numpy()
     present = common.filter(pc.is_in(common["word"], words))

@@ -1,6 +1,8 @@
 """BPE by Spark expressions against the tiktoken library."""
 
 import hashlib
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,17 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, name, n_common):
     assert_rows(encoded, expected)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_very_long_words_of_many_different_merges(spark, name):
+    # Made up: random characters of one script each, without any break.
+    scripts = [range(0x4E00, 0x5600), range(0x0E01, 0x0E2F), range(0x0430, 0x0450), range(0x1F600, 0x1F640)]
+    alphabets = [string.ascii_lowercase, string.punctuation, *([*map(chr, script)] for script in scripts)]
+    words = ["".join(random.Random(0).choices(alphabet, k=20_000)) for alphabet in alphabets]
+    texts = [text for word in words for text in (word, "", f"a {word[:33]} b {word[:300]}")]
+    encoded = encode(documents(spark, [*enumerate(texts)]), Vocabulary.read(tokenizer_file(name)))
+    assert_rows(encoded.select("doc_id", "ids"), [*enumerate(map(rank_tokenizer(name).encode_ordinary, texts))])
+
+
 def test_decoding_keeps_partial_characters_and_skips_unknown_ids(spark, vocabulary):
     first_of_emoji = rank_tokenizer().encode_ordinary("🙂")[:1]
     ids = local_frame(spark, [[first_of_emoji], [[64, None, -1, 10**6, 65]], [[]], [None]], "ids array<int>")
