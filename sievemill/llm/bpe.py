@@ -38,12 +38,10 @@ from sievemill.llm.pieces import Kind, PieceSplitter
 from sievemill.llm.storage import stored, temporary_tables
 from sievemill.llm.text import valid_text
 
-# A cell of a word is one number: the rank of merging it with the next cell, its place, and its token. So the smallest
-# cell is the leftmost of the best merges.
-_ID_BITS, _PLACE_BITS = 20, 10
-_RANK_SHIFT = _ID_BITS + _PLACE_BITS
+# A cell of a word is one number: the rank of merging it with the next cell, and its token. So the first of the
+# smallest cells is the leftmost of the best merges.
+_ID_BITS = 20
 _NOTHING = (1 << _ID_BITS) - 1
-_PLACE_MASK = (1 << _PLACE_BITS) - 1 << _ID_BITS
 # Up to this length a step makes one merge, which is cheapest. Beyond it a step makes all merges of the best rank.
 _SHORT_WORD_BYTES = 256
 _MAX_COMMON_WORD_BYTES = 32
@@ -84,7 +82,8 @@ class Vocabulary:
         in_order = (self.tokens.get(rank, b"") for rank in range(max(self.tokens) + 1))
         pieces = constant_array([base64.b64encode(token).decode() for token in in_order], "binary")
         # Joining is linear where repeated `concat` is not. The casts leave bytes as they are, valid UTF-8 or not.
-        return F.array_join(F.transform(ids, lambda rank: F.get(pieces.cast("array<string>"), rank)), "").cast("binary")
+        joined = F.concat_ws("", F.transform(ids, lambda rank: F.get(pieces.cast("array<string>"), rank)))
+        return F.when(ids.isNotNull(), joined.cast("binary"))
 
     def seams(self) -> np.ndarray:
         """For every two bytes, whether they are never side by side within a token."""
@@ -114,47 +113,37 @@ class _Merger:
     def fold(self, ids: Column) -> Column:
         return F.when(F.size(ids) <= _SHORT_WORD_BYTES, self._fold_singly(ids)).otherwise(self._fold_by_rank(ids))
 
-    def _rank(self, left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+    def _rank(self, pair: Column) -> Column:
         return F.coalesce(self.buckets[pair % self.n_buckets][pair], F.lit(_NOTHING))
 
-    def _cell(self, place: Column, token: Column, following: Column) -> Column:
-        rank = F.shiftleft(self._rank(token, following), _RANK_SHIFT)
-        return rank.bitwiseOR(place).bitwiseOR(token)
+    def _cell(self, pair: Column) -> Column:
+        return _packed(self._rank(pair), F.shiftright(pair, _ID_BITS))
 
     def _fold_singly(self, ids: Column) -> Column:
-        def first_cell(token: Column, at: Column) -> Column:
-            return self._cell(F.shiftleft(at, _ID_BITS), token, F.coalesce(F.get(ids, at + 1), F.lit(_NOTHING)))
-
         def merge(cells: Column, at: Column) -> Column:
-            """Merge cell `at` with the next, and rank it and the one before anew."""
-            merged = F.shiftright(cells[at], _RANK_SHIFT)
-            after = F.coalesce(F.get(cells, at + 2), F.lit(_NOTHING)).bitwiseAND(_NOTHING)
-
-            def changed(cell: Column, here: Column) -> Column:
-                place = cell.bitwiseAND(_PLACE_MASK)
-                return (
-                    F.when(here > at, cell)
-                    .when(here == at, self._cell(place, merged, after))
-                    .when(here + 1 == at, self._cell(place, cell.bitwiseAND(_NOTHING), merged))
-                    .otherwise(cell)
-                )
-
-            return F.transform(F.array_remove(cells, cells[at + 1]), changed)
+            """Merge cell `at`, counted from 1, with the next. Only it and the one before are ranked anew."""
+            before, after = (cells[at + offset].bitwiseAND(_NOTHING) for offset in (-2, 1))
+            merged = F.shiftright(cells[at - 1], _ID_BITS)
+            changed = F.transform(F.array(_packed(before, merged), _packed(merged, after)), self._cell)
+            return F.concat(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, _SHORT_WORD_BYTES))
 
         def step(cells: Column, _: Column) -> Column:
             best = F.array_min(cells)
-            at = F.array_position(cells, best).cast("int") - 1
-            return F.when(best < _NOTHING << _RANK_SHIFT, F.aggregate(F.array(at), cells, merge)).otherwise(cells)
+            at = F.array_position(cells, best).cast("int")
+            return F.when(best < _NOTHING << _ID_BITS, F.aggregate(F.array(at), cells, merge)).otherwise(cells)
 
-        cells = F.aggregate(ids, F.transform(ids, first_cell), step)
+        # A cell that merges with nothing stands at either end, so that every merge has both neighbours.
+        end = F.array(F.lit(_NOTHING).cast("bigint"))
+        pairs = F.zip_with(F.concat(end, ids, end), F.concat(ids, end, end), _packed)
+        cells = F.aggregate(ids, F.transform(pairs, self._cell), step, lambda last: F.slice(last, 2, F.size(last) - 2))
         return F.transform(cells, lambda cell: cell.bitwiseAND(_NOTHING).cast("int"))
 
     def _fold_by_rank(self, word_ids: Column) -> Column:
         def with_best_merge(ids: Column) -> Column:
             def described(left: Column, at: Column) -> Column:
                 right = F.coalesce(F.get(ids, at + 1), F.lit(_NOTHING))
-                return F.struct(self._rank(left, right).alias("rank"), left.alias("left"), right.alias("right"))
+                rank = self._rank(_packed(left, right))
+                return F.struct(rank.alias("rank"), left.alias("left"), right.alias("right"))
 
             best = F.array_min(F.transform(ids, described)).alias("best")
             return F.struct(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")).alias("text"), best)
@@ -203,6 +192,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
     return release(rows, ids=F.flatten(F.flatten(stretches)))
 
 
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, _ID_BITS).bitwiseOR(low)
+
+
 def _spread_beforehand(rows: DataFrame) -> DataFrame:
     """`spread`, in a job of its own. Spark prints a plan with a shuffle anew at every stage, the rank map included."""
     dealt = spread(rows)

@@ -75,10 +75,12 @@ def simhash_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
+    # The JSON writer prints the numbers without making a string of each, as a cast would.
+    spaced_ids = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return bpe.encode(read(spark, tables, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 
