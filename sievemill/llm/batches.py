@@ -39,18 +39,6 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.T
     return rows.groupBy(*keys).applyInArrow(on_group, schema)
 
 
-def map_cogroups(
-    left: DataFrame, right: DataFrame, keys: list[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """`map_groups` for the groups that two tables have under the same keys."""
-    _supply_package(left.sparkSession)
-
-    def on_groups(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
-        return work(left_group, right_group)
-
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(on_groups, schema)
-
-
 def sliced_udf(
     spark: SparkSession,
     work: Callable[[pa.Array], pa.Array],

@@ -1,12 +1,10 @@
 """Embedding groups against the cosines of all pairs."""
 
 import math
-from unittest import mock
 
 import numpy as np
 
 from sievemill.frames import local_frame
-from sievemill.llm import embedding_dedup
 from sievemill.llm.embedding_dedup import embedding_groups
 from tests.llm.corpus import components_of, with_extra_columns
 from tests.support import assert_rows
@@ -57,22 +55,31 @@ def test_large_cells_are_divided_and_a_pair_still_counts_once(spark):
     points = unit(random.normal(size=(2500, 64)))
     points = np.vstack([points, turned(points, 0.9501, random), turned(np.repeat(points[:1], 100, 0), 0.99, random)])
     vectors = local_frame(spark, enumerate(points.tolist()), SCHEMA)
-    with mock.patch.object(embedding_dedup, "_compare_in_cells", wraps=embedding_dedup._compare_in_cells) as compare:
-        groups = embedding_groups(vectors, sample_values=64 * 24, block_rows=1500, max_blocks=1)
-    first_level, second_level = (call.args[0].count() for call in compare.call_args_list[:2])
-    assert (first_level, second_level) == (0, 4 * 4 * len(points))
+    groups = embedding_groups(vectors, sample_values=64 * 24, block_rows=1500)
+    assert_rows(groups, [tuple(row) for row in embedding_groups(vectors, sample_values=64 * 24).collect()])
     found, expected = groups.toPandas().sort_values("vec_id").n_links, (points @ points.T >= 0.95).sum(axis=1) - 1
     assert (found.to_numpy() <= expected).all()
     assert found.iloc[1:5000].sum() >= 0.99 * expected[1:5000].sum()
     assert found.sum() >= 0.99 * expected.sum()
 
 
+def test_a_topic_that_fills_a_cell_of_many_blocks_loses_no_link(spark):
+    random, n_pairs = np.random.default_rng(4), 10_000
+    topic = turned(np.repeat(unit(random.normal(size=(1, 64))), n_pairs, axis=0), 0.83, random)
+    points = np.vstack([topic, turned(topic, 0.9501, random)])
+    vectors = local_frame(spark, enumerate(points.tolist()), SCHEMA)
+    # So small a sample gives one cell. Each vector's only link is to its turned twin.
+    groups = embedding_groups(vectors, sample_values=64 * 4, block_rows=2400)
+    assert groups.where("n_links = 1").count() == len(points)
+    assert_rows(groups, [(at, 1, at % n_pairs, at < n_pairs) for at in range(len(points))])
+
+
 def test_a_large_cell_of_near_copies_is_compared_in_full(spark):
     random = np.random.default_rng(3)
     lone = unit(random.normal(size=(20, 16)))
     points = np.vstack([lone, turned(np.repeat(lone[:1], 300, axis=0), 0.999, random)])
     vectors = local_frame(spark, enumerate(points.tolist()), SCHEMA)
-    assert_rows(embedding_groups(vectors, block_rows=100, max_blocks=1), all_pairs(points))
+    assert_rows(embedding_groups(vectors, block_rows=100), all_pairs(points))
 
 
 def test_odd_vectors_and_ids(spark):
