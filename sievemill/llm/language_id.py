@@ -2,6 +2,9 @@
 
 Both steps are tournaments of one-versus-one linear support vector machines over hashed byte n-grams. A machine for
 two close languages is trained on those two alone, so its weights go to what tells them apart.
+
+A tournament has a winner even for noise. So each language also has a profile of its n-grams, which tells whether a text
+resembles it at all.
 """
 
 import itertools
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievemill.frames import local_frame, spread
@@ -46,6 +49,13 @@ _EXCERPT_CHARS = 40
 _COST, _EPOCHS = 1.0, 12
 # A text on the margin of a machine gets a confidence of 0.98 from it.
 _CONFIDENCE_SLOPE = 4.0
+# The shares of arbitrary n-grams that a profile may allow for. A smaller sample needs a larger one.
+_NOISE_SHARES = (0.01, 0.03, 0.1, 0.3, 0.6, 1.0)
+# Names, numbers and quotations lower the fit of a text, so it needs only this share of the usual one.
+_SHARE_OF_USUAL_FIT = 0.25
+# Stray letters fit a mixture better than any one language, while a text of several languages loses nothing by it.
+_SHARE_OF_MIXED_FIT = 0.75
+_STANDARD_ERRORS = 3.0
 
 
 @dataclass(frozen=True)
@@ -67,12 +77,33 @@ class Tournament:
         return np.array(self.classes, object)[winners], closest[winners, np.arange(len(features))]
 
 
+@dataclass(frozen=True)
+class Profiles:
+    """Per language, and last for their mixture, the log odds of each hashed n-gram against noise.
+
+    The fit of a text is the mean over its n-grams. The `bars` that it must reach, and its `deviations` per n-gram, come
+    from held-out texts. The `unproven` languages have too few texts to be told from noise.
+    """
+
+    log_odds: np.ndarray
+    bars: np.ndarray
+    deviations: np.ndarray
+    unproven: tuple[str, ...]
+
+    def admit(self, features: np.ndarray, n_bytes: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """Per row, whether it fits some profile. The shorter a text is, the further it may miss the bar by chance."""
+        doubt = _STANDARD_ERRORS * self.deviations / np.sqrt(np.maximum(n_bytes, 1))[:, None]
+        fits = np.square(features) @ self.log_odds.T + doubt >= self.bars
+        return (fits & (self.bars > 0)).any(axis=1) | np.isin(languages, self.unproven)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament between the families, and one within each."""
+    """A tournament between the families, one within each, and the profiles of the languages."""
 
     between: Tournament
     within: Mapping[str, Tournament]
+    profiles: Profiles
 
     @classmethod
     def fit(
@@ -92,7 +123,8 @@ class LanguageModel:
                 members.setdefault(family_of.get(language, language), []).append(language)
             contests = [members, *({name: [name] for name in languages} for languages in members.values())]
             between, *within = _train(sample, contests, texts_per_class)
-        return cls(between, dict(zip(members, within)))
+            profiles = _learn_profiles(sample, list(itertools.chain(*members.values())), texts_per_class)
+        return cls(between, dict(zip(members, within)), profiles)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `family`, `lang_pred` and `score`, judged from the whole of `text` alone.
@@ -103,21 +135,15 @@ class LanguageModel:
         if not self.within:
             no_family = F.lit(None).cast("string")
             return release(carry(docs), family=no_family, lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        result_type = "family string, language string, score double"
-        judge = sliced_udf(
-            docs.sparkSession, lambda texts: shared.value.judge(texts), result_type, _BYTES_AT_ONCE, _ROWS_AT_ONCE
-        )
-        verdict = F.when(has_letter(), judge(valid_text()))
         return release(
-            carry(spread(docs), verdict=once(verdict)),
+            carry(spread(docs), verdict=_verdict(docs.sparkSession, self)),
             family=F.col("verdict.family"),
             lang_pred=F.coalesce("verdict.language", F.lit(UNDETERMINED)),
             score=F.coalesce("verdict.score", F.lit(0.0)),
         )
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        """The family, language and score of some texts."""
+        """The family, language and score of some texts, and whether they resemble what was learned."""
         features = _features(texts)
         families, scores = self.between.decide(features)
         languages = np.empty(len(texts), object)
@@ -125,19 +151,22 @@ class LanguageModel:
             chosen = families == family
             languages[chosen], confidence = self.within[family].decide(features[chosen])
             scores[chosen] *= confidence
-        return pa.StructArray.from_arrays([families, languages, scores], ["family", "language", "score"])
+        familiar = self.profiles.admit(features, pc.binary_length(texts).to_numpy(), languages)
+        names = ["family", "language", "score", "familiar"]
+        return pa.StructArray.from_arrays([families, languages, scores, familiar], names)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, whose language the model can tell.
 
-    Texts without a letter go. So do those below `min_score`; two tosses of a coin would score 0.25. A model that has
-    learned no language cannot object to any text that has a letter.
+    Texts without a letter go, and those that resemble no learned language, such as noise or an unknown script. So do
+    those below `min_score`; two tosses of a coin would score 0.25. A model that has learned no language cannot object
+    to any text that has a letter.
     """
     if not model.within:
         return docs.where(has_letter())
-    judged = model.predict(carry(docs, text=F.col("text")))
-    return release(judged.where(F.col("family").isNotNull() & (F.col("score") >= min_score)))
+    judged = carry(spread(docs), verdict=_verdict(docs.sparkSession, model))
+    return release(judged.where(F.col("verdict.familiar") & (F.col("verdict.score") >= min_score)))
 
 
 def has_letter() -> Column:
@@ -145,6 +174,14 @@ def has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
+def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+    """What `judge` says of `text`, computed once; null if that has no letter."""
+    shared = spark.sparkContext.broadcast(model)
+    result_type = "family string, language string, score double, familiar boolean"
+    judge = sliced_udf(spark, lambda texts: shared.value.judge(texts), result_type, _BYTES_AT_ONCE, _ROWS_AT_ONCE)
+    return once(F.when(has_letter(), judge(valid_text())))
+
+
 def _sample(docs: DataFrame, n: int) -> DataFrame:
     """Per language, the `n` distinct texts with the smallest hashes, and their `rank`.
 
@@ -201,6 +238,43 @@ def _train_duel(rows: pa.Table) -> pa.Table:
     return pa.table({"duel": rows["duel"][:1], "weights": [weights]})
 
 
+def _learn_profiles(sample: DataFrame, languages: list[str], texts_per_class: int) -> Profiles:
+    """Each profile is learned in a task of its own."""
+    roles = [
+        (profile, language, -(-texts_per_class // len(group)))
+        for profile, group in enumerate([*([language] for language in languages), languages])
+        for language in group
+    ]
+    cast = sample.join(local_frame(sample.sparkSession, roles, "profile int, lang string, share int"), "lang")
+    schema = "profile int, log_odds array<float>, bar double, deviation double"
+    learned = map_groups(cast.where("rank <= share"), ["profile"], _learn_profile, schema).toArrow().sort_by("profile")
+    log_odds = pc.list_flatten(learned["log_odds"]).to_numpy().reshape(len(learned), 1 << _FEATURE_BITS)
+    bars, deviations = learned["bar"].to_numpy(), learned["deviation"].to_numpy()
+    return Profiles(log_odds, bars, deviations, tuple(itertools.compress(languages, bars <= 0)))
+
+
+def _learn_profile(rows: pa.Table) -> pa.Table:
+    """Average the texts' n-gram shares. To set the bar, each text is held out in turn and judged by the others."""
+    texts = rows.sort_by([("rank", "ascending"), ("lang", "ascending")])["text"].combine_chunks()
+    shares = np.vstack([np.square(_features(texts[part])) for part in slices(texts, _BYTES_AT_ONCE, _ROWS_AT_ONCE)])
+    total = shares.sum(axis=0, dtype=np.float64)
+
+    def log_odds(sums: np.ndarray, n_texts: int, noise: float) -> np.ndarray:
+        return np.log((1 - noise) * sums / max(n_texts, 1) * len(total) + noise)
+
+    def held_out(own: np.ndarray, noise: float) -> tuple[float, float]:
+        used = np.flatnonzero(own)
+        odds = log_odds(total[used] - own[used], len(shares) - 1, noise)
+        fit = own[used] @ odds
+        return fit, np.sqrt(own[used] @ np.square(odds - fit))
+
+    trials = ((*np.median([held_out(own, noise) for own in shares], axis=0), noise) for noise in _NOISE_SHARES)
+    usual_fit, deviation, noise = max(trials)
+    bar = usual_fit * (_SHARE_OF_MIXED_FIT if len(rows["lang"].unique()) > 1 else _SHARE_OF_USUAL_FIT)
+    odds = log_odds(total, len(shares), noise).astype(np.float32)
+    return pa.table({"profile": rows["profile"][:1], "log_odds": [odds], "bar": [bar], "deviation": [deviation]})
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     """Unit vectors of the square roots of hashed n-gram counts. Case is ignored, and ASCII non-letters are a space."""
     space = pa.scalar(" ", texts.type)

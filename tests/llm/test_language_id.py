@@ -28,6 +28,16 @@ def text_in(language: str, seed: int, n_words: int = 40) -> str:
     return " ".join("".join(chooser.choices(SYLLABLES[language].split(), k=3)) for _ in range(n_words))
 
 
+def noise_texts() -> list[str]:
+    # Made up for the test: Cyrillic, Han, Latin and hexadecimal characters at random.
+    alphabets = [[*map(chr, range(*ends))] for ends in ((0x430, 0x450), (0x4E00, 0x9FA0), (0x61, 0x7B))]
+    chooser = random.Random(0)
+    return [
+        " ".join("".join(chooser.choices(alphabet, k=6)) for _ in range(150))
+        for alphabet in [*alphabets, "0123456789abcdef"] * 10
+    ]
+
+
 @pytest.fixture(scope="module")
 def language_model(spark) -> LanguageModel:
     rows = [(at, text_in(language, at), language) for language in SYLLABLES for at in range(60)]
@@ -65,6 +75,17 @@ def test_a_text_in_an_unknown_script_is_rejected(spark, language_model):
     assert keep_identified(documents(spark, [(1, "語")]), language_model).count() == 0
 
 
+@pytest.mark.parametrize("languages", [["da"], ["da", "es"], ["da", "sv", "es", "pt"]])
+def test_long_noise_is_rejected_and_short_or_mixed_clean_texts_stay(spark, languages):
+    rows = [(at, text_in(language, at), language) for language in languages for at in range(60)]
+    model, noise = LanguageModel.fit(local_frame(spark, rows, SCHEMA)), noise_texts()
+    clean = [text_in(language, at, n) for language in languages for at in range(100, 105) for n in (1, 2, 5, 150)]
+    clean.append(f"{text_in(languages[0], 100, 90)} {text_in(languages[-1], 100, 60)}")
+    clean += [f"{text_in('da', 100, 150)} {text[:100]}" for text in noise[:4]]
+    kept = keep_identified(documents(spark, list(enumerate(clean + noise))), model)
+    assert sorted(doc_id for (doc_id,) in kept.select("doc_id").collect()) == list(range(len(clean)))
+
+
 @pytest.mark.parametrize(("labels", "answer"), [([], "und"), (["de"], "de")])
 def test_fewer_than_two_languages(spark, labels, answer):
     model = LanguageModel.fit(local_frame(spark, [(1, "text", label) for label in labels], SCHEMA))
@@ -74,6 +95,13 @@ def test_fewer_than_two_languages(spark, labels, answer):
     assert model.predict(documents(spark, [])).collect() == []
 
 
+def test_the_profiles_of_the_standard_table_reject_noise_and_none_of_its_documents(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    model = LanguageModel.fit(docs)
+    assert keep_identified(documents(spark, list(enumerate(noise_texts()))), model).count() == 0
+    assert keep_identified(docs, model).count() == model.predict(docs).where("score >= 0.3").count()
+
+
 def test_held_out_accuracy_on_the_standard_table(spark, tables):
     result = queries.language_id(spark, tables).toPandas().merge(pandas_table(tables, "documents"), validate="1:1")
     assert list(result.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in result.doc_id]
