@@ -1,8 +1,6 @@
 """CSV folders, whole-file documents and streams of arriving files."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -12,6 +10,7 @@ from sievemill.sources.folders import file_sizes, read_bytes
 
 BATCH_BYTES = 128 << 30
 MAX_HIDDEN_BYTES = 64 << 20
+_NAMES_PER_TASK = 5000
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values when writing.
 _CSV_OPTIONS = {
@@ -51,7 +50,7 @@ def read_documents(spark: SparkSession, folder: str, suffix: str = ".json") -> D
     Spark cannot read the hidden ones, and beyond `MAX_HIDDEN_BYTES` of them this raises ValueError.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    name = _file_name(F.col("_metadata.file_name"))
     documents = [files.select(name, F.col("content").cast("string").alias("body"))]
 
     hidden = file_sizes(spark, f"{folder}/[_.]*{suffix}")
@@ -61,9 +60,28 @@ def read_documents(spark: SparkSession, folder: str, suffix: str = ".json") -> D
         bodies = ((path.rpartition("/")[2], read_bytes(spark, path).decode(errors="replace")) for path in hidden)
         documents.append(local_frame(spark, bodies, "file_name string, body string"))
 
-    # Only if the listing is longer than the scan do its names have to be fetched.
+    # Only if the listing is longer than the scan are there empty files to look for.
     if len(files._jdf.inputFiles()) > files.count():
-        names = ((unquote(uri.rpartition("/")[2]), "") for uri in files.inputFiles())
-        listed = local_frame(spark, names, "file_name string, body string")
-        documents.append(listed.join(files.select(name), "file_name", "left_anti"))
+        # A broadcast join would gather all names in one place.
+        empty = _listed_names(files).join(files.select(name).hint("merge"), "file_name", "left_anti")
+        documents.append(empty.withColumn("body", F.lit("")))
     return union_of(documents)
+
+
+def _listed_names(files: DataFrame) -> DataFrame:
+    """The `file_name` of every file that a scan has listed, empty ones included.
+
+    The JVM deals its listing straight to tasks, so the names are neither in Python nor in the plan.
+    """
+    spark = files.sparkSession
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    n_tasks = max(spark.sparkContext.defaultParallelism, uris.size() // _NAMES_PER_TASK)
+    dealt = spark._jsc.sc().parallelize(uris, n_tasks, strings.clsTag())
+    listed = DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark)
+    return listed.select(_file_name(F.substring_index("value", "/", -1)))
+
+
+def _file_name(encoded: Column) -> Column:
+    """Undo the encoding of a URI's last part, in which '+' stands for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -54,6 +54,14 @@ def test_every_json_file_is_one_document(spark, tmp_path):
     assert_rows(read_documents(spark, folder), list(wanted.items()))
 
 
+def test_empty_documents_are_found_without_gathering_the_names(spark, tmp_path, monkeypatch):
+    wanted = {f"{at}.json": "{}" if at % 9 else "" for at in range(40)} | {"no 5%+é,[a].json": "", "%41.json": ""}
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", Mock(side_effect=AssertionError("names came to Python")))
+    documents = read_documents(spark, write_files(tmp_path, wanted | {"empty.txt": ""}))
+    assert not re.search("LocalTable|Broadcast", plan_of(documents))
+    assert_rows(documents, list(wanted.items()))
+
+
 def test_ordinary_documents_are_a_plain_scan_and_too_many_hidden_ones_are_named(spark, tmp_path, monkeypatch):
     ordinary = read_documents(spark, write_files(tmp_path, {"a.json": "1"}))
     assert not re.search("Join|Union|LocalTable", plan_of(ordinary))
