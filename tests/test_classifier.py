@@ -7,11 +7,12 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from sievemill.frames import local_frame
 from sievemill.operators.binning import N_BINS, WEIGHT, Binning
-from sievemill.operators.classifier import Classifier, training_sample
+from sievemill.operators.classifier import Classifier, tasks_per_pass, training_sample
 from sievemill.operators.model_selection import accuracy, cross_validate, loss_curve
 from sievemill.operators.numbering import with_serial_ids
 from sievemill.operators.split import stratified_split
@@ -23,6 +24,28 @@ from tests.kernels import LARGE, MEDIUM, QUICK, SMALL, labelled_kernels, record
 from tests.support import assert_rows, plan_of, rows_of
 
 
+@pytest.fixture
+def scattered_kernels(spark):
+    """Kernels of two varieties that only their area tells apart. Nearly every one has a cell of its own."""
+    features = (F.rand(100 * at).alias(name) for at, name in enumerate(FEATURES))
+    rows = spark.range(80_000, numPartitions=4).select(F.col("id").alias("sample_id"), *features)
+    return rows.withColumn("target", F.when(F.col("area") < 0.5, SMALL).otherwise(LARGE))
+
+
+@pytest.fixture
+def tasks_on_four_cores(spark, monkeypatch):
+    """For each ensemble that is fitted, the number of tasks in one of its passes."""
+    found, fit = [], GBTClassifier.fit
+
+    def counting_fit(estimator, cells):
+        found.append(cells.rdd.getNumPartitions())
+        return fit(estimator, cells)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(GBTClassifier, "fit", counting_fit)
+    return found
+
+
 def test_cells_are_few_and_account_for_every_row(spark):
     rows = spark.range(100_000).selectExpr("id % 2 AS target", "sqrt(nullif(id, 5)) AS x", "double('nan') AS void")
     weights = [weight for (weight,) in rows_of(Binning.fit(rows, ["x", "void"]).cells(rows, "target").select(WEIGHT))]
@@ -98,6 +121,20 @@ def test_the_loss_curve_starts_at_the_loss_of_one_perfect_tree_and_falls(spark):
     assert (last[0], last[3]) == (2, True) and last[1] < first[1]
 
 
+def test_the_classes_of_a_loss_curve_share_the_cores(scattered_kernels, tasks_on_four_cores):
+    first, last = rows_of(loss_curve(stratified_split(scattered_kernels, "sample_id"), FEATURES, QUICK))
+    assert tasks_on_four_cores == [2, 2]
+    assert last[2] < first[2] < 0.2
+
+
+@pytest.mark.parametrize(
+    ("n_cells", "n_cores", "n_tasks"),
+    [(1, 12, 1), (300_000, 12, 4), (2_000_000, 12, 4), (2_000_000, 600, 80), (20_000_000, 12, 40)],
+)
+def test_a_pass_follows_the_cores_with_tasks_neither_tiny_nor_huge(n_cells, n_cores, n_tasks):
+    assert tasks_per_pass(n_cells, 3, n_cores) == n_tasks
+
+
 def test_every_run_is_stored_and_then_announced(spark, model_path, tmp_path):
     table, topic = ParquetDatabase(spark, str(tmp_path)).table("log"), FolderTopic(str(tmp_path / "topic"))
     rows = labelled_kernels(spark).where("sample_id < 3")
