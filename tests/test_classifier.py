@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sievemill.frames import local_frame
 from sievemill.operators.binning import N_BINS, WEIGHT, Binning
 from sievemill.operators.classifier import Classifier, tasks_per_pass, training_sample
-from sievemill.operators.model_selection import accuracy, cross_validate, loss_curve
+from sievemill.operators.model_selection import accuracy, cross_validate, loss_curve, tune
 from sievemill.operators.numbering import with_serial_ids
 from sievemill.operators.split import stratified_split
 from sievemill.plans.scoring import PublishError, log_predictions, score_and_log
@@ -127,6 +127,12 @@ def test_the_classes_of_a_loss_curve_share_the_cores(scattered_kernels, tasks_on
     assert last[2] < first[2] < 0.2
 
 
+def test_the_schedules_of_a_tuning_run_share_the_cores(scattered_kernels, tasks_on_four_cores):
+    _, report = tune(stratified_split(scattered_kernels, "sample_id"), FEATURES, [QUICK, replace(QUICK, depth=1)])
+    assert tasks_on_four_cores == [1] * 4
+    assert_rows(report.selectExpr("n_train", "n_held_out", "accuracy > 0.95"), [(64_000, 16_000, True)] * 2)
+
+
 @pytest.mark.parametrize(
     ("n_cells", "n_cores", "n_tasks"),
     [(1, 12, 1), (300_000, 12, 4), (2_000_000, 12, 4), (2_000_000, 600, 80), (20_000_000, 12, 40)],
