@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+import time
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -114,6 +115,22 @@ def test_no_fold_is_predicted_by_a_model_that_saw_it(spark):
     assert_rows(cross_validate(rows, "id", ["x"], QUICK, n_folds=2).select("predicted"), [(1,)] * 6)
 
 
+def test_only_two_folds_are_fitted_at_a_time(spark, model, monkeypatch):
+    running, n_running = [], []
+
+    def slow_fit(*_):
+        running.append(None)
+        n_running.append(len(running))
+        time.sleep(0.5)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(Classifier, "fit", slow_fit)
+    predicted = cross_validate(labelled_kernels(spark), "sample_id", FEATURES, QUICK)
+    assert len(n_running) == 5 and max(n_running) <= 2
+    assert_rows(predicted.where("predicted = target").groupBy("fold").count(), [(fold, 18) for fold in range(1, 6)])
+
+
 def test_the_loss_curve_starts_at_the_loss_of_one_perfect_tree_and_falls(spark):
     first, last = rows_of(loss_curve(stratified_split(labelled_kernels(spark), "sample_id"), FEATURES, QUICK))
     one_tree = pytest.approx(math.log(1 + math.exp(-2)))
